@@ -2,9 +2,9 @@
 
 Every routed human or bot row becomes one JSON object line: the 17 edit
 fields (nulls written as null, times as ISO-8601 UTC text) and ``route``.
-Lines are stored as text under ``ds`` (the run's window date), ``run_id``
-(derived from the run's window and load time) and ``load_id`` (the load
-that wrote them), so rewriting a load replaces exactly its lines.
+Lines are stored as text under ``load_id`` (the load that wrote them), then
+``ds`` (the run's window date) and ``run_id`` (derived from the run's window
+and load time), so rewriting a load replaces exactly its lines.
 Replaying the archive rebuilds both edit tables.
 """
 
@@ -37,11 +37,19 @@ def archive_lines(routed_edits: DataFrame) -> DataFrame:
 
 
 def write_archive(routed: DataFrame, path: str, load_id: str) -> None:
-    """Archive the human and bot rows of a routed batch; runs without edits write nothing."""
+    """Archive the human and bot rows of a routed batch; runs without edits write nothing.
+
+    The load's lines live under ``<path>/load_id=<load_id>/ds=.../run_id=...``;
+    writing the same load again replaces that folder as a whole.
+    """
     edits = routed.filter(F.col("route").isin("human", "bot"))
-    lines = archive_lines(edits).withColumn("load_id", F.lit(load_id))
-    (lines.select("line", "ds", "run_id", "load_id").write.mode("overwrite")
-     .partitionBy("ds", "run_id", "load_id").text(path))
+    lines = archive_lines(edits)
+    # Each run's lines go to one writer task (one file per run folder); the
+    # explicit count keeps the runs spread over all tasks.
+    tasks = int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (lines.repartition(tasks, "ds", "run_id").select("line", "ds", "run_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("ds", "run_id").text(f"{path}/load_id={load_id}"))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ A ``Warehouse`` keeps the tables the load jobs write:
 * ``dead_letters`` is partitioned by ``load_id``: the unit of work that
   wrote it.  Rewriting a load replaces its rows, so replayed loads never
   duplicate dead letters.
-* ``archive`` holds JSON lines under ``ds``/``run_id``/``load_id``.
+* ``archive`` holds JSON lines under ``load_id``/``ds``/``run_id``.
 
 Writes use dynamic partition overwrite; data to be written over a table it
 was read from is first checkpointed to cut the lineage.
@@ -153,7 +153,7 @@ class Warehouse:
         dead = read_table(self.spark, tables_dir, "dead_letters").withColumn("load_id", F.lit("imported"))
         dead.write.mode("overwrite").partitionBy("load_id").parquet(self.path("dead_letters"))
         if archive:
-            lines = read_table(self.spark, tables_dir, "archive_lines").withColumn("load_id", F.lit("imported"))
-            (lines.select("line", "ds", "run_id", "load_id").write.mode("overwrite")
-             .partitionBy("ds", "run_id", "load_id").text(self.path("archive")))
+            lines = read_table(self.spark, tables_dir, "archive_lines")
+            (lines.select("line", "ds", "run_id").write.mode("overwrite")
+             .partitionBy("ds", "run_id").text(self.path("archive") + "/load_id=imported"))
         return self
