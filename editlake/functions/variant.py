@@ -27,8 +27,9 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.startswith(json_type(v), F.lit("OBJECT")), F.lit(False))
+def is_object(v: Column, type_name: Column | None = None) -> Column:
+    t = json_type(v) if type_name is None else type_name
+    return F.coalesce(F.startswith(t, F.lit("OBJECT")), F.lit(False))
 
 
 def is_present(sub: Column) -> Column:
@@ -41,12 +42,14 @@ def has_value(sub: Column) -> Column:
     return sub.isNotNull() & ~F.is_variant_null(sub)
 
 
-def is_string(sub: Column) -> Column:
-    return json_type(sub) == F.lit("STRING")
+def is_string(sub: Column, type_name: Column | None = None) -> Column:
+    t = json_type(sub) if type_name is None else type_name
+    return t == F.lit("STRING")
 
 
-def is_integer(sub: Column) -> Column:
-    return json_type(sub).isin(*_INTEGER_TYPES)
+def is_integer(sub: Column, type_name: Column | None = None) -> Column:
+    t = json_type(sub) if type_name is None else type_name
+    return t.isin(*_INTEGER_TYPES)
 
 
 def as_string(sub: Column) -> Column:
@@ -57,13 +60,14 @@ def as_long(sub: Column) -> Column:
     return F.try_variant_get(sub, "$", "bigint")
 
 
-def truthy(sub: Column) -> Column:
+def truthy(sub: Column, type_name: Column | None = None) -> Column:
     """Python-style truthiness of a JSON value; absent and null are false.
 
     Empty strings, zero, false, empty lists and empty objects are false;
-    every other value is true.
+    every other value is true.  ``type_name`` may pass a precomputed
+    ``schema_of_variant`` of ``sub``.
     """
-    t = json_type(sub)
+    t = json_type(sub) if type_name is None else type_name
     return F.coalesce(
         F.when(~has_value(sub), F.lit(False))
         .when(t == "STRING", F.length(as_string(sub)) > 0)

@@ -28,6 +28,10 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.spread(_t(spark, tables_dir, "raw_changes"))
+
+
 def _human(spark, d):
     return _t(spark, d, "human_edits")
 
@@ -186,36 +190,36 @@ def deduped_editor_segments(spark, d):
 # -------------------------------------------------------- change handling
 
 def change_validation(spark, d):
-    return C.validate_changes(_t(spark, d, "raw_changes"))
+    return C.validate_changes(_raw(spark, d))
 
 
 def change_enrichment(spark, d):
-    raw = _t(spark, d, "raw_changes")
+    raw = _raw(spark, d)
     return C.enrich_changes(C.validate_changes(raw).filter(F.col("error").isNull()).drop("error"))
 
 
 def bot_classification(spark, d):
-    return C.classify_bots(_t(spark, d, "raw_changes"))
+    return C.classify_bots(_raw(spark, d))
 
 
 def change_routing(spark, d):
-    return C.route_changes(_t(spark, d, "raw_changes"))
+    return C.route_changes(_raw(spark, d))
 
 
 def route_counts(spark, d):
-    return C.route_counts(_t(spark, d, "raw_changes"))
+    return C.route_counts(_raw(spark, d))
 
 
 def window_select(spark, d):
-    return C.select_window(_t(spark, d, "raw_changes"))
+    return C.select_window(_raw(spark, d))
 
 
 def route_rule_impact(spark, d):
-    return checks.route_rule_impact(_t(spark, d, "raw_changes"))
+    return checks.route_rule_impact(_raw(spark, d))
 
 
 def feed_vandalism_alerts(spark, d):
-    return checks.feed_vandalism_alerts(_t(spark, d, "raw_changes"))
+    return checks.feed_vandalism_alerts(_raw(spark, d))
 
 
 def feed_page_explode(spark, d):
@@ -230,7 +234,7 @@ def window_cap(spark, d):
 
 def hourly_ingest(spark, d):
     """Load the newest hour window found in raw_changes."""
-    raw = _t(spark, d, "raw_changes")
+    raw = _raw(spark, d)
     wh = _warehouse(spark, d, "hourly-ingest")
     window = raw.agg(F.max("window_start")).first()[0]
     return loads.hourly_ingest(raw, wh, window)
@@ -238,7 +242,7 @@ def hourly_ingest(spark, d):
 
 def backfill_ingest(spark, d):
     wh = _warehouse(spark, d, "backfill-ingest")
-    return loads.backfill_ingest(_t(spark, d, "raw_changes"), wh)
+    return loads.backfill_ingest(_raw(spark, d), wh)
 
 
 def feed_page_ingest(spark, d):
@@ -248,7 +252,7 @@ def feed_page_ingest(spark, d):
 
 def edit_table_upsert(spark, d):
     wh = _warehouse(spark, d, "edit-table-upsert")
-    return loads.edit_table_upsert(_t(spark, d, "raw_changes"), wh)
+    return loads.edit_table_upsert(_raw(spark, d), wh)
 
 
 def dead_letter_reprocess(spark, d):
@@ -259,7 +263,7 @@ def dead_letter_reprocess(spark, d):
 def archive_write(spark, d):
     apply_job_conf(spark)
     wh = Warehouse(spark, new_work_dir(spark, "archive-write"))
-    return loads.archive_runs(_t(spark, d, "raw_changes"), wh)
+    return loads.archive_runs(_raw(spark, d), wh)
 
 
 def archive_replay(spark, d):

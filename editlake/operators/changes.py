@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from editlake.functions import variant as V
 from editlake.functions.text import strip_ws
 from editlake.schemas import EDIT_COLUMNS, ROUTED_COLUMNS
+from editlake.session import checkpoint_root
 
 #: Constants stamped on every edit row of the wiki this deployment loads.
 DEFAULT_WIKI = "lorewiki"
@@ -25,6 +26,8 @@ STRING_KEYS = ("title", "user", "comment", "timestamp")
 INTEGER_KEYS = ("rcid", "revid", "ns", "userid", "oldlen", "newlen")
 #: Keys read from a record.
 RECORD_KEYS = STRING_KEYS + INTEGER_KEYS + ("type", "minor", "bot")
+#: Keys whose JSON type is tested.
+TYPED_KEYS = STRING_KEYS + INTEGER_KEYS + ("bot",)
 
 #: An ISO-8601 UTC instant such as 2026-01-01T10:15:00Z.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
@@ -41,6 +44,10 @@ def _k(name: str) -> str:
     return f"_k_{name}"
 
 
+def _t(name: str) -> str:
+    return f"_t_{name}"
+
+
 def with_parsed(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Parse the payload once and expose each record key as a sub-variant.
 
@@ -49,11 +56,14 @@ def with_parsed(df: DataFrame, payload: str = "payload") -> DataFrame:
     """
     v = V.parse(F.col(payload))
     df = df.withColumn("_v", v)
-    return df.withColumns({_k(name): V.key(F.col("_v"), name) for name in RECORD_KEYS})
+    df = df.withColumns({_k(name): V.key(F.col("_v"), name) for name in RECORD_KEYS})
+    # The JSON type name of each tested key, computed once per row.
+    return df.withColumns({"_t_record": V.json_type(F.col("_v")),
+                           **{_t(name): V.json_type(F.col(_k(name))) for name in TYPED_KEYS}})
 
 
 def drop_parsed(df: DataFrame) -> DataFrame:
-    return df.drop("_v", *[_k(n) for n in RECORD_KEYS])
+    return df.drop("_v", "_t_record", *[_k(n) for n in RECORD_KEYS], *[_t(n) for n in TYPED_KEYS])
 
 
 def parse_event_time(text: Column) -> Column:
@@ -63,16 +73,17 @@ def parse_event_time(text: Column) -> Column:
 def error_column() -> Column:
     """The first reason a parsed record cannot load, or null when it can."""
     k = {name: F.col(_k(name)) for name in RECORD_KEYS}
-    expr = F.when(~V.is_object(F.col("_v")), F.lit(ERR_NOT_OBJECT))
+    t = {name: F.col(_t(name)) for name in TYPED_KEYS}
+    expr = F.when(~V.is_object(F.col("_v"), F.col("_t_record")), F.lit(ERR_NOT_OBJECT))
     required = None
     for name in REQUIRED_KEYS:
-        ok = V.truthy(k[name])
+        ok = V.truthy(k[name], t[name])
         required = ok if required is None else (required & ok)
     expr = expr.when(~required, F.lit(ERR_MISSING_FIELDS))
     for name in STRING_KEYS:
-        expr = expr.when(V.has_value(k[name]) & ~V.is_string(k[name]), F.lit(f"invalid type: {name}"))
+        expr = expr.when(V.has_value(k[name]) & ~V.is_string(k[name], t[name]), F.lit(f"invalid type: {name}"))
     for name in INTEGER_KEYS:
-        expr = expr.when(V.has_value(k[name]) & ~V.is_integer(k[name]), F.lit(f"invalid type: {name}"))
+        expr = expr.when(V.has_value(k[name]) & ~V.is_integer(k[name], t[name]), F.lit(f"invalid type: {name}"))
     expr = expr.when(~V.has_value(k["rcid"]), F.lit(ERR_MISSING_ID))
     expr = expr.when(parse_event_time(V.as_string(k["timestamp"])).isNull(), F.lit(ERR_BAD_TIMESTAMP))
     return expr
@@ -115,7 +126,7 @@ def bot_column(bot_flag: str = "truthy") -> Column:
     if bot_flag not in BOT_FLAG_MODES:
         raise ValueError(f"bot_flag must be one of {BOT_FLAG_MODES}, got {bot_flag!r}")
     flag = F.col(_k("bot"))
-    counts = V.truthy(flag) if bot_flag == "truthy" else V.is_present(flag)
+    counts = V.truthy(flag, F.col(_t("bot"))) if bot_flag == "truthy" else V.is_present(flag)
     name_says = F.coalesce(F.lower(V.as_string(F.col(_k("user")))).contains("bot"), F.lit(False))
     return name_says | counts
 
@@ -197,13 +208,38 @@ def select_window(raw: DataFrame, types: tuple[str, ...] = ("edit", "new")) -> D
     ts = parse_event_time(V.as_string(F.col(_k("timestamp"))))
     kind = F.when(V.is_string(F.col(_k("type"))), V.as_string(F.col(_k("type"))))
     end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-    keep = (V.is_object(F.col("_v")) & kind.isin(*types)
+    keep = (V.is_object(F.col("_v"), F.col("_t_record")) & kind.isin(*types)
             & (ts >= F.col("window_start")) & (ts <= end))
     return df.filter(F.coalesce(keep, F.lit(False))).select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than cores over all of them.
+
+    Parsing dominates the load path; a table held in a few unsplittable files
+    would otherwise be parsed by a few tasks.  The spread rows are
+    checkpointed: predicates on parsed fields cannot be pushed below a
+    checkpoint, so the parsing really runs on the spread partitions.  A scan
+    that already has enough partitions (any large table) is left alone.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    checkpoint_root(spark)
+    return df.repartition(cores).checkpoint(eager=True)
+
+
+def routed_edits(raw: DataFrame, route: str, wiki: str = DEFAULT_WIKI, server_name: str = DEFAULT_SERVER_NAME,
+                 bot_flag: str = "truthy") -> DataFrame:
+    """The 17 edit columns of the raw records sent to ``route`` ('human' or 'bot')."""
+    cols = edit_columns(wiki, server_name)
+    return (with_route(raw, bot_flag).filter(F.col("route") == route)
+            .select(*[cols[c].alias(c) for c in EDIT_COLUMNS]))
+
+
 def edit_rows(routed: DataFrame, route: str) -> DataFrame:
-    """The 17 edit columns of the routed rows sent to ``route``."""
+    """The 17 edit columns of already routed rows sent to ``route``."""
     return routed.filter(F.col("route") == route).select(*EDIT_COLUMNS)
 
 
@@ -213,6 +249,6 @@ def dead_letter_rows(routed: DataFrame) -> DataFrame:
 
 __all__ = [
     "DEFAULT_WIKI", "DEFAULT_SERVER_NAME", "validate_changes", "enrich_changes", "classify_bots",
-    "route_changes", "route_counts", "select_window", "edit_rows", "dead_letter_rows",
-    "with_route", "routed_columns", "ROUTED_COLUMNS",
+    "route_changes", "route_counts", "select_window", "edit_rows", "routed_edits", "dead_letter_rows",
+    "with_route", "routed_columns", "spread", "ROUTED_COLUMNS",
 ]

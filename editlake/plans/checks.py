@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editlake.functions import variant as V
-from editlake.operators.changes import (DEFAULT_SERVER_NAME, DEFAULT_WIKI, bot_column, edit_rows,
-                                        loadable_changes, route_changes)
+from editlake.operators.changes import (DEFAULT_SERVER_NAME, DEFAULT_WIKI, bot_column, loadable_changes,
+                                        routed_edits)
 from editlake.operators.dedupe import dedupe_latest
 from editlake.plans.reports import RISK_COLUMNS, scored_deletions
 
@@ -36,7 +36,7 @@ def feed_vandalism_alerts(raw: DataFrame, wiki: str = DEFAULT_WIKI, server_name:
     The human-routed changes are reduced to the latest row per event, then
     scored like the vandalism report; every qualifying change is returned.
     """
-    human = dedupe_latest(edit_rows(route_changes(raw, wiki, server_name, bot_flag), "human"))
+    human = dedupe_latest(routed_edits(raw, "human", wiki, server_name, bot_flag))
     scored = scored_deletions(human, min_score)
     return scored.select("window_start", *RISK_COLUMNS).orderBy(
         F.col("risk_score").desc(), F.col("byte_delta").asc(), F.col("event_id").asc_nulls_last())

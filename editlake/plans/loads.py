@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editlake.operators.changes import (DEFAULT_SERVER_NAME, DEFAULT_WIKI, dead_letter_rows, edit_rows,
-                                        route_changes)
+                                        route_changes, routed_edits)
 from editlake.operators.dedupe import dedupe_latest, dedupe_tables
 from editlake.schemas import EDIT_COLUMNS, ROUTED_COLUMNS
 from editlake.sources.archive import archive_lines, parse_archive_lines, read_archive, replay_archive, write_archive
@@ -93,8 +93,7 @@ def feed_page_ingest(pages: DataFrame, wh: Warehouse, wiki: str = DEFAULT_WIKI,
 def edit_table_upsert(raw: DataFrame, wh: Warehouse, wiki: str = DEFAULT_WIKI,
                       server_name: str = DEFAULT_SERVER_NAME, bot_flag: str = "truthy") -> DataFrame:
     """Merge the human-routed records of ``raw`` into the human table; returns the table."""
-    routed = route_changes(raw, wiki, server_name, bot_flag)
-    wh.merge_edits("human_edits", edit_rows(routed, "human"))
+    wh.merge_edits("human_edits", routed_edits(raw, "human", wiki, server_name, bot_flag))
     return wh.edits("human_edits")
 
 
