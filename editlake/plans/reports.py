@@ -104,10 +104,13 @@ def editor_segments(edits: DataFrame, limit: int | None = 50) -> DataFrame:
     editors = editor_activity(edits)
     if limit is None:
         ranked = global_ranked(editors, editor_order())
+        n_editors = ranked.count()
     else:
+        # The editor count is one number, computed once and used as a literal
+        # (a scalar subquery would be planned once per reference).
+        n_editors = editors.count()
         ranked = top_ranked(editors, editor_order(), limit)
-    n_editors = editors.agg(F.count(F.lit(1))).scalar()
-    out = ranked.withColumn("editor_segment", quartile_label(ntile_of(F.col("rank"), n_editors)))
+    out = ranked.withColumn("editor_segment", quartile_label(ntile_of(F.col("rank"), F.lit(n_editors))))
     return out.select("rank", "user", "total_edits", "unique_articles", "net_bytes_contributed",
                       "minor_edits", "large_deletions", "large_additions", "editor_segment") \
         .orderBy("rank")
