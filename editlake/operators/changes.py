@@ -201,6 +201,11 @@ def route_counts(raw: DataFrame, bot_flag: str = "truthy") -> DataFrame:
                  F.count_if(F.col("route") == "dead_letter").alias("dead_letter")))
 
 
+def assign_window(df: DataFrame, logical_time) -> DataFrame:
+    """Stamp rows with the run's hour: ``window_start`` is the logical time floored to the hour."""
+    return df.withColumn("window_start", F.date_trunc("hour", F.lit(logical_time).cast("timestamp")))
+
+
 def select_window(raw: DataFrame, types: tuple[str, ...] = ("edit", "new")) -> DataFrame:
     """Records of an allowed type whose time lies inside their run's hour (both ends)."""
     cols = raw.columns

@@ -18,7 +18,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from editlake.operators.changes import (DEFAULT_SERVER_NAME, DEFAULT_WIKI, dead_letter_rows, edit_rows,
@@ -45,7 +45,15 @@ def ingest_batch(raw: DataFrame, wh: Warehouse, load_id: str, wiki: str = DEFAUL
     ``raw`` has ``payload``, ``window_start`` and ``ingested_at`` (plus any
     ``keep`` columns to carry into the result).  An empty batch writes nothing.
     """
-    routed = route_changes(raw, wiki, server_name, bot_flag, keep=keep).checkpoint(eager=True)
+    observation = Observation(f"load_{load_id}")
+    counted = route_changes(raw, wiki, server_name, bot_flag, keep=keep).observe(
+        observation,
+        F.count(F.lit(1)).alias("fetched"),
+        F.count_if(F.col("route") == "human").alias("human"),
+        F.count_if(F.col("route") == "bot").alias("bot"),
+        F.count_if(F.col("route") == "dead_letter").alias("dead_letter"))
+    routed = counted.checkpoint(eager=True)
+    log.info("load %s routed %s", load_id, observation.get)
     if routed.isEmpty():
         return routed
     write_archive(routed, wh.path("archive"), load_id)

@@ -49,6 +49,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df if schema is None else df.select(*schema.fieldNames())
 
 
+def register_views(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = tuple(TABLE_SCHEMAS)) -> None:
+    """Expose the given tables as temporary views for ad-hoc ``spark.sql``."""
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+
+
 def id_block(event_id: Column, block_size: int = DEFAULT_ID_BLOCK) -> Column:
     """Layout block of an event id: numeric ids by range, all others together."""
     numeric = event_id.rlike("^[0-9]{1,18}$")
@@ -140,6 +146,17 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path("dead_letters"))
 
+    def create_tables(self) -> "Warehouse":
+        """Create the empty edit and dead-letter tables from their declared schemas."""
+        for name in ("human_edits", "bot_edits"):
+            if not self._exists(name):
+                self.with_block(self.spark.createDataFrame([], EDIT_SCHEMA)).write.mode("overwrite") \
+                    .partitionBy("id_block").parquet(self.path(name))
+        if not self._exists("dead_letters"):
+            empty = self.spark.createDataFrame([], _with_field(DEAD_LETTER_SCHEMA, "load_id"))
+            empty.write.mode("overwrite").partitionBy("load_id").parquet(self.path("dead_letters"))
+        return self
+
     # ------------------------------------------------------------ import
     def import_tables(self, tables_dir: str, archive: bool = True) -> "Warehouse":
         """Start the warehouse from given tables.

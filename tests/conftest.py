@@ -31,7 +31,8 @@ def sf001(data_dir):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_dir):
-    return f"{os.path.dirname(data_dir.rstrip('/'))}/odd" if not os.path.isdir(f"{data_dir}/odd") else f"{data_dir}/odd"
+    """The small tables with nulls, repeated rows and repeated keys."""
+    return f"{data_dir}/odd"
 
 
 @pytest.fixture()

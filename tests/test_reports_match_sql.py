@@ -12,15 +12,19 @@ SQL = oracle_queries()
 TIED_AT_CUT = {"vandalism_risk": ["risk_score", "byte_delta"], "vandalism_risk_brief": ["risk_score", "byte_delta"]}
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def connect(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return connect(sf001)
+
+
 def test_every_sql_file_names_a_job():
     assert SQL, "no reference SQL found"
     for name in SQL:
@@ -29,7 +33,16 @@ def test_every_sql_file_names_a_job():
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_report_matches_sql(name, spark, duck, sf001):
-    got = getattr(jobs, name)(spark, sf001).toPandas()
+    check(name, spark, duck, sf001)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_report_matches_sql_on_odd_rows(name, spark, odd_dir):
+    check(name, spark, connect(odd_dir), odd_dir)
+
+
+def check(name, spark, duck, folder):
+    got = getattr(jobs, name)(spark, folder).toPandas()
     expected = duck.execute(SQL[name]).df()
     assert list(got.columns) == list(expected.columns)
     assert len(got) == len(expected)
