@@ -33,6 +33,8 @@ from editlake.session import checkpoint_root
 #: Event ids per block of the edit-table layout.
 DEFAULT_ID_BLOCK = 100_000
 OTHER_BLOCK = "other"
+#: Touched blocks listed as a partition filter; larger loads join on the block.
+MAX_LISTED_BLOCKS = 10_000
 
 
 def _with_field(schema: T.StructType, name: str) -> T.StructType:
@@ -120,11 +122,18 @@ class Warehouse:
             (self.with_block(dedupe_latest(batch.drop("id_block"))).repartition("id_block")
              .write.mode("overwrite").partitionBy("id_block").parquet(self.path(name)))
             return
-        # One small row per touched block: a bounded list on the driver.
-        blocks = [r[0] for r in batch.select("id_block").distinct().collect()]
-        if not blocks:
+        touched = batch.select("id_block").distinct()
+        # At most MAX_LISTED_BLOCKS small rows reach the driver; they become a
+        # partition filter, so only those block folders are read.  A larger
+        # load (a bulk backfill touching most blocks) joins on the block instead.
+        listed = [r[0] for r in touched.limit(MAX_LISTED_BLOCKS + 1).collect()]
+        if not listed:
             return
-        current = self._read_edits_layout(name).filter(F.col("id_block").isin(blocks))
+        current = self._read_edits_layout(name)
+        if len(listed) <= MAX_LISTED_BLOCKS:
+            current = current.filter(F.col("id_block").isin(listed))
+        else:
+            current = current.join(touched, "id_block", "left_semi")
         merged = dedupe_latest(current.select(*EDIT_COLUMNS).unionByName(batch.select(*EDIT_COLUMNS)))
         merged = self.with_block(merged).repartition("id_block").checkpoint(eager=True)
         merged.write.mode("overwrite").partitionBy("id_block").parquet(self.path(name))

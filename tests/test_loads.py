@@ -152,3 +152,15 @@ def test_archive_consistency_reports_differences(spark):
     assert [(r["table_name"], r["event_id"], r["differing_columns"]) for r in out] == \
         [("human_edits", "1", ["title"])]
     assert loads.archive_consistency(lines, edits_frame(spark, [base]), empty).count() == 0
+
+
+def test_merge_of_many_blocks_joins_on_the_block(spark, work_dir, monkeypatch):
+    from editlake.sources import tables
+    monkeypatch.setattr(tables, "MAX_LISTED_BLOCKS", 1)
+    wh = Warehouse(spark, work_dir, block_size=10)
+    wh.merge_edits("human_edits", edits_frame(spark, [edit(event_id=str(i), title="a") for i in range(0, 50, 7)]))
+    later = T0 + datetime.timedelta(hours=2)
+    wh.merge_edits("human_edits", edits_frame(spark, [edit(event_id="7", title="b", ingested_at=later),
+                                                      edit(event_id="35", title="c", ingested_at=later)]))
+    got = {r["event_id"]: r["title"] for r in wh.edits("human_edits").collect()}
+    assert got == {"0": "a", "7": "b", "14": "a", "21": "a", "28": "a", "35": "c", "42": "a", "49": "a"}
