@@ -39,11 +39,13 @@ def _token(value) -> str:
 
 def ingest_batch(raw: DataFrame, wh: Warehouse, load_id: str, wiki: str = DEFAULT_WIKI,
                  server_name: str = DEFAULT_SERVER_NAME, bot_flag: str = "truthy",
-                 keep: tuple[str, ...] = ()) -> DataFrame:
+                 keep: tuple[str, ...] = (), run=None) -> DataFrame:
     """Route, archive and load one batch of raw records; returns the routed rows.
 
     ``raw`` has ``payload``, ``window_start`` and ``ingested_at`` (plus any
-    ``keep`` columns to carry into the result).  An empty batch writes nothing.
+    ``keep`` columns to carry into the result).  The batch is one run of the
+    loader, archived under the run name ``run`` (default: the load id), by
+    window date.  An empty batch writes nothing.
     """
     observation = Observation(f"load_{load_id}")
     counted = route_changes(raw, wiki, server_name, bot_flag, keep=keep).observe(
@@ -56,7 +58,7 @@ def ingest_batch(raw: DataFrame, wh: Warehouse, load_id: str, wiki: str = DEFAUL
     log.info("load %s routed %s", load_id, observation.get)
     if routed.isEmpty():
         return routed
-    write_archive(routed, wh.path("archive"), load_id)
+    write_archive(routed, wh.path("archive"), load_id, load_id if run is None else run)
     wh.write_dead_letters(dead_letter_rows(routed), load_id)
     for route, table in (("human", "human_edits"), ("bot", "bot_edits")):
         wh.merge_edits(table, edit_rows(routed, route))
@@ -95,7 +97,12 @@ def feed_page_ingest(pages: DataFrame, wh: Warehouse, wiki: str = DEFAULT_WIKI,
                      max_pages: int | None = None, load_id: str = "pages") -> DataFrame:
     """Unpack landed pages and load their records; returns landing_id plus the routed rows."""
     return ingest_batch(landed_changes(pages, max_pages), wh, load_id, wiki, server_name, bot_flag,
-                        keep=("landing_id",))
+                        keep=("landing_id",), run=landing_run())
+
+
+def landing_run():
+    """Run name of landed pages: each landing (one fetch of one window) is a run."""
+    return F.concat(F.lit("landing__"), F.col("landing_id").cast("string"))
 
 
 def edit_table_upsert(raw: DataFrame, wh: Warehouse, wiki: str = DEFAULT_WIKI,
@@ -119,7 +126,7 @@ def dead_letter_reprocess(wh: Warehouse, wiki: str = DEFAULT_WIKI, server_name:
         .checkpoint(eager=True)
     for route, table in (("human", "human_edits"), ("bot", "bot_edits")):
         wh.merge_edits(table, edit_rows(routed, route))
-    write_archive(routed, wh.path("archive"), "reprocess")
+    write_archive(routed, wh.path("archive"), "reprocess", "reprocess")
     still_dead = routed.filter(F.col("route") == "dead_letter").select("raw_payload", "error", "ingested_at",
                                                                      "load_id")
     untouched = stored.filter(F.col("raw_payload").isNull())

@@ -26,24 +26,31 @@ def run_id(window_start: Column, ingested_at: Column) -> Column:
                     F.lit("__"), run_token(ingested_at))
 
 
-def archive_lines(routed_edits: DataFrame) -> DataFrame:
-    """Archive lines (``ds``, ``run_id``, ``line``) of routed human and bot rows."""
+def archive_lines(routed_edits: DataFrame, run: Column | None = None) -> DataFrame:
+    """Archive lines (``ds``, ``run_id``, ``line``) of routed human and bot rows.
+
+    ``run`` names each row's run; by default a run is one
+    (window_start, ingested_at) pair.
+    """
     fields = [iso_utc(F.col(c)).alias(c) if c in _TIME_COLUMNS else F.col(c) for c in EDIT_COLUMNS]
     line = F.to_json(F.struct(*fields, F.col("route")), {"ignoreNullFields": "false"})
+    run = run_id(F.col("window_start"), F.col("ingested_at")) if run is None else run
     return routed_edits.select(
         F.date_format("window_start", "yyyy-MM-dd").alias("ds"),
-        run_id(F.col("window_start"), F.col("ingested_at")).alias("run_id"),
+        F.translate(run, ":+", "__").alias("run_id"),
         line.alias("line"))
 
 
-def write_archive(routed: DataFrame, path: str, load_id: str) -> None:
+def write_archive(routed: DataFrame, path: str, load_id: str, run: Column | str | None = None) -> None:
     """Archive the human and bot rows of a routed batch; runs without edits write nothing.
 
     The load's lines live under ``<path>/load_id=<load_id>/ds=.../run_id=...``;
-    writing the same load again replaces that folder as a whole.
+    writing the same load again replaces that folder as a whole.  ``run``
+    names the run of each row (a column or one name for the whole load); by
+    default each (window_start, ingested_at) pair is its own run.
     """
     edits = routed.filter(F.col("route").isin("human", "bot"))
-    lines = archive_lines(edits)
+    lines = archive_lines(edits, F.lit(run) if isinstance(run, str) else run)
     # Each run's lines go to one writer task (one file per run folder); the
     # explicit count keeps the runs spread over all tasks.
     tasks = int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions"))

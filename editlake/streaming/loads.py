@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from editlake.operators.changes import DEFAULT_SERVER_NAME, DEFAULT_WIKI
-from editlake.plans.loads import edit_tables, ingest_batch, landed_changes
+from editlake.plans.loads import edit_tables, ingest_batch, landed_changes, landing_run
 from editlake.schemas import FEED_PAGE_SCHEMA, RAW_CHANGE_SCHEMA, ROUTED_COLUMNS
 from editlake.sources.feed import explode_pages, page_records
 from editlake.sources.tables import Warehouse
@@ -95,7 +95,7 @@ def stream_page_ingest(wh: Warehouse, source: str, checkpoint: str, wiki: str =
             return
         load_id = f"stream_pages__{batch_id:010d}"
         routed = ingest_batch(landed_changes(pages, max_pages), wh, load_id, wiki, server_name, bot_flag,
-                              keep=("landing_id",))
+                              keep=("landing_id",), run=landing_run())
         (routed.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
          .partitionBy("load_id").parquet(routed_path))
         mark_loaded(pages, wh, batch_id)
