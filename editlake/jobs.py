@@ -17,7 +17,6 @@ from editlake.operators.dedupe import dedupe_latest, dedupe_tables
 from editlake.plans import checks, loads
 from editlake.plans import reports as R
 from editlake.plans import heavy_hitters
-from editlake.schemas import EDIT_COLUMNS
 from editlake.session import apply_job_conf, new_work_dir
 from editlake.sources import feed
 from editlake.sources.tables import Warehouse, read_table
@@ -147,6 +146,14 @@ def missing_windows(spark, d):
     return R.missing_windows(_human(spark, d), _bots(spark, d), _t(spark, d, "raw_changes"))
 
 
+def load_latency(spark, d):
+    return R.load_latency(_human(spark, d))
+
+
+def title_padding_audit(spark, d):
+    return R.title_padding_audit(_human(spark, d))
+
+
 # ------------------------------------------------------- approximate reports
 
 def approx_bot_vs_human(spark, d):

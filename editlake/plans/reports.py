@@ -446,3 +446,44 @@ def dlq_errors(dead_letters: DataFrame) -> DataFrame:
     return (g.select("error", "occurrences", "first_seen", "last_seen",
                      percent(F.col("occurrences"), total, 2).alias("pct_of_errors"))
             .orderBy(F.col("occurrences").desc(), F.col("error").asc_nulls_last()))
+
+
+# ------------------------------------------------------------- freshness
+
+def load_latency(edits: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long edits take to reach the table, per UTC event date.
+
+    For rows with both times: rows, median and 95th-percentile minutes from
+    ``event_timestamp`` to ``ingested_at`` (approximate percentiles, relative
+    rank error ``1 / accuracy``), the longest delay, and rows loaded more than
+    a day after the edit.
+    """
+    minutes = (F.unix_seconds(F.col("ingested_at")) - F.unix_seconds(F.col("event_timestamp"))) / F.lit(60.0)
+    timed = edits.filter(F.col("event_timestamp").isNotNull() & F.col("ingested_at").isNotNull()) \
+        .select(F.to_date("event_timestamp").alias("event_date"), minutes.alias("_m"))
+    return (timed.groupBy("event_date")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 round_half_away(F.percentile_approx("_m", 0.5, accuracy), 1).alias("median_minutes"),
+                 round_half_away(F.percentile_approx("_m", 0.95, accuracy), 1).alias("p95_minutes"),
+                 round_half_away(F.max("_m"), 1).alias("max_minutes"),
+                 F.count_if(F.col("_m") > 24 * 60).alias("loaded_after_a_day"))
+            .orderBy("event_date"))
+
+
+def title_padding_audit(edits: DataFrame, project_label: str = DEFAULT_PROJECT_LABEL) -> DataFrame:
+    """Per namespace: stored titles that carry outer whitespace, and how they split groupings.
+
+    Reports group by the title as stored, so ``"\\tAlpha "`` and ``"Alpha"``
+    count as two pages.  ``split_pages`` is how many more distinct titles
+    there are than distinct normalised titles.
+    """
+    padded = F.col("title") != F.col("normalized_title")
+    g = (edits.groupBy("namespace")
+         .agg(F.count(F.lit(1)).alias("total_edits"),
+              F.count_if(padded).alias("padded_edits"),
+              F.count_distinct("title").alias("distinct_titles"),
+              F.count_distinct("normalized_title").alias("distinct_normalized_titles")))
+    return (g.select("namespace", namespace_label(F.col("namespace"), project_label).alias("namespace_name"),
+                     "total_edits", "padded_edits", "distinct_titles", "distinct_normalized_titles",
+                     (F.col("distinct_titles") - F.col("distinct_normalized_titles")).alias("split_pages"))
+            .orderBy(F.col("padded_edits").desc(), F.col("namespace").asc_nulls_first()))

@@ -176,3 +176,20 @@ def test_daily_bot_share(spark):
     bots = edits_frame(spark, [edit()])
     r = R.daily_bot_share(human, bots).collect()[0]
     assert (r["human_edits"], r["bot_edits"], r["bot_pct"]) == (2, 1, 33.33)
+
+
+def test_load_latency(spark):
+    rows = [edit(event_timestamp=T0, ingested_at=T0 + datetime.timedelta(minutes=m)) for m in (10, 20, 30, 40, 2000)]
+    rows.append(edit(event_timestamp=None))
+    r = R.load_latency(edits_frame(spark, rows)).collect()
+    assert len(r) == 1
+    assert (r[0]["rows"], r[0]["median_minutes"], r[0]["max_minutes"], r[0]["loaded_after_a_day"]) == (5, 30.0, 2000.0, 1)
+    assert r[0]["p95_minutes"] == 2000.0
+
+
+def test_title_padding_audit(spark):
+    rows = [edit(title="\tAlpha ", normalized_title="Alpha"), edit(title="Alpha", normalized_title="Alpha"),
+            edit(title="Beta", normalized_title="Beta", namespace=1)]
+    got = {r["namespace"]: (r["padded_edits"], r["distinct_titles"], r["distinct_normalized_titles"], r["split_pages"])
+           for r in R.title_padding_audit(edits_frame(spark, rows)).collect()}
+    assert got == {0: (1, 2, 1, 1), 1: (0, 1, 1, 0)}
