@@ -134,3 +134,15 @@ def test_page_ingest_waits_for_complete_landings(spark, sf001, work_dir, split_p
     exploded = SL.stream_page_explode(Warehouse(spark, f"{work_dir}/explode"), landing, f"{work_dir}/ckpt2")
     from editlake.sources.feed import explode_pages
     assert rows(exploded) == rows(explode_pages(pages))
+
+
+def test_replayed_batch_writes_nothing_twice(spark, sf001, work_dir):
+    from editlake.sources.archive import read_archive
+    raw = read_table(spark, sf001, "raw_changes").limit(400)
+    wh = Warehouse(spark, work_dir)
+    loads.ingest_batch(raw, wh, "stream__0000000003")
+    state = (rows(wh.dead_letters()), rows(loads.edit_tables(wh)), read_archive(spark, wh.path("archive")).count())
+    loads.ingest_batch(raw, wh, "stream__0000000003")
+    again = (rows(wh.dead_letters()), rows(loads.edit_tables(wh)), read_archive(spark, wh.path("archive")).count())
+    assert state == again
+    assert state[2] > 0 and len(state[0]) > 0
