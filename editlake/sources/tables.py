@@ -138,6 +138,12 @@ class Warehouse:
         merged = self.with_block(merged).repartition("id_block").checkpoint(eager=True)
         merged.write.mode("overwrite").partitionBy("id_block").parquet(self.path(name))
 
+    def append_rows(self, rows: DataFrame, name: str) -> None:
+        """Append rows to a plain Parquet table of the warehouse; empty input writes nothing."""
+        if rows.isEmpty():
+            return
+        rows.write.mode("append").parquet(self.path(name))
+
     def write_dead_letters(self, rows: DataFrame, load_id: str) -> None:
         """Store a load's dead letters, replacing what that load wrote before."""
         out = rows.select(*DEAD_LETTER_COLUMNS).withColumn("load_id", F.lit(load_id))
