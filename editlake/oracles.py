@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+"""Expected-result SQL (DuckDB dialect) for the queries whose result SQL can state.
 
 Each ``<query>.sql`` file sits beside the module that implements the query
 and reads the tables as views under their own names.

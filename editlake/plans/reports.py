@@ -107,7 +107,7 @@ def editor_segments(edits: DataFrame, limit: int | None = 50) -> DataFrame:
         n_editors = ranked.count()
     else:
         # The editor count is one number, computed once and used as a literal
-        # (a scalar subquery would be planned once per reference).
+        # (a scalar subquery would be planned once for each use).
         n_editors = editors.count()
         ranked = top_ranked(editors, editor_order(), limit)
     out = ranked.withColumn("editor_segment", quartile_label(ntile_of(F.col("rank"), F.lit(n_editors))))

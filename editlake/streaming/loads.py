@@ -68,6 +68,7 @@ def newly_complete_pages(batch: DataFrame, wh: Warehouse, batch_id: int) -> Data
         earlier = (spark.read.schema(_LOADED_SCHEMA).parquet(loaded_path)
                    .filter((F.col("_batch") < batch_id) & F.col("landing_id").isin(touched)))
         complete = complete.join(earlier, "landing_id", "left_anti")
+    # Completed landings among those touched: bounded like the list above.
     ids = [r[0] for r in complete.select("landing_id").collect()]
     if not ids:
         return None

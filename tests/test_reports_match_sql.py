@@ -1,4 +1,4 @@
-"""Each report with reference SQL returns what DuckDB computes from that SQL."""
+"""Each report with an expected-result SQL file returns what DuckDB computes from that SQL."""
 
 import duckdb
 import pytest
@@ -26,7 +26,7 @@ def duck(sf001):
 
 
 def test_every_sql_file_names_a_job():
-    assert SQL, "no reference SQL found"
+    assert SQL, "no expected-result SQL found"
     for name in SQL:
         assert hasattr(jobs, name), name
 
