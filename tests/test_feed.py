@@ -3,8 +3,11 @@
 import datetime
 import json
 
+import pytest
+
 from editlake.schemas import FEED_PAGE_SCHEMA
 from editlake.sources import feed
+from editlake.sources.tables import read_table
 
 W = datetime.datetime(2026, 2, 1, 10, 0)
 
@@ -71,3 +74,27 @@ def test_window_cap_flags_cut_landings(spark):
     assert len(by_landing[2]) == 2 and not any(r["truncated"] for r in by_landing[2])
     assert all(r["truncated"] for r in by_landing[3])
     assert max(r["page_no"] for r in out) == 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_explode_matches_python_on_landed_pages(spark, data_dir, folder):
+    pages = read_table(spark, f"{data_dir}/{folder}", "feed_pages")
+    rows = pages.collect()
+    first_fetch = {}
+    for r in rows:
+        first_fetch[r["landing_id"]] = min(first_fetch.get(r["landing_id"], r["fetched_at"]), r["fetched_at"])
+    want = []
+    for r in rows:
+        try:
+            doc = json.loads(r["body"])
+        except ValueError:
+            continue
+        changes = doc.get("query", {}).get("recentchanges") if isinstance(doc, dict) else None
+        if not isinstance(changes, list):
+            continue
+        for pos, element in enumerate(changes):
+            want.append((r["landing_id"], r["page_no"], pos, json.dumps(element, sort_keys=True),
+                         first_fetch[r["landing_id"]]))
+    got = [(r["landing_id"], r["page_no"], r["position"], json.dumps(json.loads(r["payload"]), sort_keys=True),
+            r["ingested_at"]) for r in feed.explode_pages(pages).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
