@@ -129,3 +129,19 @@ def test_present_flag_matches_python(spark, raw_rows):
     want = sorted((str(parse(r["payload"])["rcid"]), py_bot(parse(r["payload"]), "present"))
                   for r in rows if py_error(r["payload"]) is None)
     assert got == want
+
+
+def test_route_rule_impact_matches_python(spark, raw_rows):
+    from editlake.plans.checks import route_rule_impact
+    raw, rows = raw_rows
+    moved = {}
+    for r in rows:
+        if py_error(r["payload"]) is not None:
+            continue
+        obj = parse(r["payload"])
+        if not py_bot(obj, "truthy") and py_bot(obj, "present"):
+            n, flags = moved.get(obj["user"], (0, set()))
+            moved[obj["user"]] = (n + 1, flags | {json.dumps(obj["bot"])})
+    want = sorted((u, n, sorted(f)) for u, (n, f) in moved.items())
+    got = sorted((r["user"], r["moved"], list(r["flag_values"])) for r in route_rule_impact(raw).collect())
+    assert got == want
