@@ -145,3 +145,35 @@ def test_route_rule_impact_matches_python(spark, raw_rows):
     want = sorted((u, n, sorted(f)) for u, (n, f) in moved.items())
     got = sorted((r["user"], r["moved"], list(r["flag_values"])) for r in route_rule_impact(raw).collect())
     assert got == want
+
+
+def test_route_counts_match_python(spark, raw_rows):
+    raw, rows = raw_rows
+    want = {}
+    for r in rows:
+        key = (r["window_start"], r["ingested_at"])
+        counts = want.setdefault(key, [0, 0, 0, 0])
+        counts[0] += 1
+        if py_error(r["payload"]) is not None:
+            counts[3] += 1
+        elif py_bot(parse(r["payload"]), "truthy"):
+            counts[2] += 1
+        else:
+            counts[1] += 1
+    got = {(r["window_start"], r["ingested_at"]): [r["fetched"], r["human"], r["bot"], r["dead_letter"]]
+           for r in C.route_counts(raw).collect()}
+    assert got == want
+
+
+def test_window_select_matches_python(spark, raw_rows):
+    raw, rows = raw_rows
+    want = []
+    for r in rows:
+        obj = parse(r["payload"])
+        if obj is None or obj.get("type") not in ("edit", "new") or not isinstance(obj.get("type"), str):
+            continue
+        t = event_time(obj.get("timestamp"))
+        if t is not None and r["window_start"] <= t <= r["window_start"] + datetime.timedelta(hours=1):
+            want.append((r["payload"], r["window_start"], r["ingested_at"]))
+    got = [tuple(r) for r in C.select_window(raw).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
