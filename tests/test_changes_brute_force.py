@@ -7,6 +7,7 @@ import re
 import pytest
 
 from editlake.operators import changes as C
+from editlake.schemas import EDIT_COLUMNS
 from editlake.sources.tables import read_table
 
 STRING_KEYS = ("title", "user", "comment", "timestamp")
@@ -177,3 +178,33 @@ def test_window_select_matches_python(spark, raw_rows):
             want.append((r["payload"], r["window_start"], r["ingested_at"]))
     got = [tuple(r) for r in C.select_window(raw).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_feed_vandalism_alerts_match_python(spark, raw_rows):
+    from editlake.plans.checks import feed_vandalism_alerts
+    from test_dedupe_ranking import brute_latest
+    raw, rows = raw_rows
+    human = []
+    for r in rows:
+        if py_error(r["payload"]) is not None:
+            continue
+        obj = parse(r["payload"])
+        if py_bot(obj, "truthy"):
+            continue
+        e = py_enrich(obj)
+        full = dict(e, wiki=C.DEFAULT_WIKI, server_name=C.DEFAULT_SERVER_NAME, publisher_ts=r["ingested_at"],
+                    ingested_at=r["ingested_at"], window_start=r["window_start"])
+        human.append(tuple(full[c] for c in EDIT_COLUMNS))
+    want = []
+    for row in brute_latest(human):
+        d = dict(zip(EDIT_COLUMNS, row))
+        delta = d["byte_delta"]
+        if delta >= -500:
+            continue
+        score = (3 if delta < -5000 else 0) + (2 if d["is_minor"] and delta < -1000 else 0) \
+            + (2 if d["user_is_anon"] else 0) + (1 if d["comment"].strip() == "" else 0)
+        if score >= 2:
+            want.append((d["window_start"], d["event_id"], delta, score))
+    got = [(r["window_start"], r["event_id"], r["byte_delta"], r["risk_score"])
+           for r in feed_vandalism_alerts(raw).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
