@@ -296,5 +296,3 @@ def archive_replay(spark, d):
 def archive_consistency(spark, d):
     return loads.archive_consistency(_t(spark, d, "archive_lines"), _human(spark, d), _bots(spark, d))
 
-
-__all__ = [name for name in dir() if not name.startswith("_")]

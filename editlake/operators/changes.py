@@ -228,8 +228,13 @@ def spread(df: DataFrame) -> DataFrame:
     that already has enough partitions (any large table) is left alone.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (a remote client) keep the scan as it is.
+        return df
+    if partitions >= cores:
         return df
     checkpoint_root(spark)
     return df.repartition(cores).checkpoint(eager=True)
