@@ -146,3 +146,45 @@ def test_replayed_batch_writes_nothing_twice(spark, sf001, work_dir):
     again = (rows(wh.dead_letters()), rows(loads.edit_tables(wh)), read_archive(spark, wh.path("archive")).count())
     assert state == again
     assert state[2] > 0 and len(state[0]) > 0
+
+
+def test_landing_loads_once_when_its_pages_arrive_out_of_order(spark, work_dir):
+    import datetime
+    import json
+    import pandas as pd
+    import pyarrow as pa
+
+    window = datetime.datetime(2026, 2, 1, 10)
+
+    def page(no, token):
+        # Made-up feed page: one change per page.
+        doc = {"query": {"recentchanges": [{"rcid": 100 + no, "title": f"P{no}", "user": "Ada", "type": "edit",
+                                             "timestamp": "2026-02-01T10:30:00Z"}]}}
+        if token:
+            doc["continue"] = {"rccontinue": token}
+        return json.dumps(doc)
+
+    pages = {n: (7, window, n, window + datetime.timedelta(minutes=60 + n), page(n, f"t{n}" if n < 3 else None))
+             for n in (1, 2, 3)}
+    landing = f"{work_dir}/pages"
+    os.makedirs(landing)
+    schema = pa.schema([("landing_id", pa.int64()), ("window_start", pa.timestamp("us", tz="UTC")),
+                        ("page_no", pa.int32()), ("fetched_at", pa.timestamp("us", tz="UTC")), ("body", pa.string())])
+
+    def drop(n):
+        frame = pd.DataFrame([pages[n]], columns=schema.names)
+        for c in ("window_start", "fetched_at"):
+            frame[c] = frame[c].dt.tz_localize("UTC")
+        pq.write_table(pa.Table.from_pandas(frame, schema=schema, preserve_index=False), f"{landing}/p{n}.parquet")
+
+    wh = Warehouse(spark, f"{work_dir}/wh")
+    loaded = []
+    for n in (3, 1, 2):
+        drop(n)
+        out = SL.stream_page_ingest(wh, landing, f"{work_dir}/ckpt")
+        loaded.append(out.count())
+    assert loaded == [0, 0, 3]
+    assert sorted(r["event_id"] for r in wh.edits("human_edits").collect()) == ["101", "102", "103"]
+    assert {r["ingested_at"] for r in wh.edits("human_edits").collect()} == {window + datetime.timedelta(minutes=61)}
+    SL.stream_page_ingest(wh, landing, f"{work_dir}/ckpt")
+    assert wh.edits("human_edits").count() == 3
