@@ -20,7 +20,7 @@ def close(approx, exact, rel):
     return abs(approx - exact) <= rel * exact
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_estimates(spark, data_dir, folder):
     d = f"{data_dir}/{folder}"
     pairs = [
