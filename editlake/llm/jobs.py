@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editlake.llm.decontamination import find_leaks
 from editlake.llm.html_text import extract_text
+from editlake.llm.language_model import score_texts
 from editlake.llm.near_duplicates import join_similar
 from editlake.llm.packing import pack_documents, piece_digests
 from editlake.llm.quality import score_quality
 from editlake.llm.repeats import remove_repeats, text_digests
 from editlake.llm.token_counts import count_tokens
+from editlake.llm.vectors import link_vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +59,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens."""
     return piece_digests(pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json")))
+
+
+def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings with the same label."""
+    return link_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document under a language model of the corpus."""
+    return score_texts(_table(spark, tables_dir, "documents"))
