@@ -24,7 +24,7 @@ SHINGLE = 5
 SIMILAR_PERCENT = 75
 ORDERS, GROUPS = 3, 48
 #: Documents compared with each other in one task are at most about two blocks.
-BLOCK_DOCS = 256
+BLOCK_DOCS = 512
 _COLUMNS = 2048
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, ORDERS * GROUPS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ROW_BITS = 12
@@ -107,7 +107,8 @@ def _links(codes: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.nda
 
 def _compare(group: pa.Table) -> pa.Table:
     """Compare two blocks of a cluster, or one with itself: each set's links and one set it is connected to."""
-    group = group.combine_chunks()
+    # rows that repeat a document bring its set several times
+    group = group.take(np.unique(group["set_hash"].to_numpy(), return_index=True)[1]).combine_chunks()
     node, block = group["set_hash"].to_numpy(), group["block"].to_numpy()
     copies = group["copies"].to_numpy()
     codes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"]])
@@ -160,7 +161,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     )
     sets = sets.withColumn("block", F.pmod(F.xxhash64("set_hash"), "n_blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     sets = sets.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other", "n_blocks")
-    compared = sets.dropDuplicates(["set_hash", "low", "high"]).groupBy("cluster", "low", "high").applyInArrow(_compare, "set_hash long, linked_to long, n_links long").checkpoint()
+    compared = sets.groupBy("cluster", "low", "high").applyInArrow(_compare, "set_hash long, linked_to long, n_links long").checkpoint()
     components = connected_components(compared.select("set_hash", "linked_to")).withColumnRenamed("node", "set_hash")
     counts = compared.groupBy("set_hash").agg(F.sum("n_links").alias("n_links"))
     # name each component by its smallest document instead of its smallest set
