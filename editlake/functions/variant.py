@@ -1,21 +1,32 @@
 """Typed access to loosely typed JSON held as Spark VARIANT values.
 
-A change record is parsed once with ``try_parse_json`` (null for invalid JSON
-and for objects that repeat a key).  Each key is then read as a sub-variant so
+A change record is parsed once with ``with_json`` (null for invalid JSON and for
+objects that repeat a key).  Each key is then read as a sub-variant so
 that an absent key (SQL null), a JSON null (variant null) and a typed value
 can be told apart; ``schema_of_variant`` names the JSON type of a value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+def with_json(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the column ``name`` with the parsed JSON of the column ``text``; null unless it is one JSON value.
+
+    The parser ignores what follows a complete value.  The text is therefore
+    parsed inside an object that ends with the text's own checksum, which is
+    only read when nothing in the text closed the object early.  ``explode``
+    keeps Spark from copying the parse into later filters and columns.
+    """
+    wrapped = F.concat(F.lit('{"v":['), F.col(text), F.lit('],"end":'), F.crc32(F.col(text)).cast("string"), F.lit("}"))
+    whole = df.select("*", F.explode(F.array(F.try_parse_json(wrapped))).alias("_whole"))
+    alone = ((F.try_variant_get("_whole", "$.end", "bigint") == F.crc32(F.col(text)))
+             & F.try_variant_get("_whole", "$.v[1]", "variant").isNull())
+    return whole.withColumn(name, F.when(alone, F.try_variant_get("_whole", "$.v[0]", "variant"))).drop("_whole")
 
 
 def key(v: Column, name: str) -> Column:

@@ -28,7 +28,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.spread(_t(spark, tables_dir, "raw_changes"))
+    return _t(spark, tables_dir, "raw_changes")
 
 
 def _human(spark, d):
@@ -237,21 +237,6 @@ def window_cap(spark, d):
     return feed.cap_window(_t(spark, d, "feed_pages"), feed.MAX_PAGES)
 
 
-def feed_backfill_fetch(spark, d):
-    """Fetch every landed hour again through the paged fetch path.
-
-    The transport replays each hour's first landing from feed_pages, so the
-    paging, continuation and page-cap logic run without the live service.
-    """
-    from editlake.sources.feed_api import read_feed, recorded_transport
-    pages = _t(spark, d, "feed_pages")
-    # One row per landed hour: a bounded list on the driver.
-    hours = sorted(r[0] for r in pages.select("window_start").distinct().collect())
-    return read_feed(spark, recorded_transport(f"{d.rstrip('/')}/feed_pages.parquet"), hours)
-
-
-# ------------------------------------------------------------------ loads
-
 def hourly_ingest(spark, d):
     """Load the newest hour window found in raw_changes."""
     raw = _raw(spark, d)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from editlake.functions import variant as V
 from editlake.functions.text import strip_ws
 from editlake.schemas import EDIT_COLUMNS, ROUTED_COLUMNS
-from editlake.session import checkpoint_root
 
 #: Constants stamped on every edit row of the wiki this deployment loads.
 DEFAULT_WIKI = "lorewiki"
@@ -54,12 +53,16 @@ def with_parsed(df: DataFrame, payload: str = "payload") -> DataFrame:
     Adds ``_v`` (the record) and ``_k_<key>`` columns; the helpers below read
     them.  ``drop_parsed`` removes them again.
     """
-    v = V.parse(F.col(payload))
-    df = df.withColumn("_v", v)
-    df = df.withColumns({_k(name): V.key(F.col("_v"), name) for name in RECORD_KEYS})
-    # The JSON type name of each tested key, computed once per row.
-    return df.withColumns({"_t_record": V.json_type(F.col("_v")),
-                           **{_t(name): V.json_type(F.col(_k(name))) for name in TYPED_KEYS}})
+    df = _once(V.with_json(df, payload, "_v"), {_k(name): V.key(F.col("_v"), name) for name in RECORD_KEYS})
+    # The JSON type name of each tested key.
+    return _once(df, {"_t_record": V.json_type(F.col("_v")),
+                      **{_t(name): V.json_type(F.col(_k(name))) for name in TYPED_KEYS}})
+
+
+def _once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns behind ``explode``, so that later filters and columns read them instead of copies."""
+    made = F.explode(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))).alias("_made")
+    return df.select("*", made).select(*df.columns, "_made.*")
 
 
 def drop_parsed(df: DataFrame) -> DataFrame:
@@ -218,28 +221,6 @@ def select_window(raw: DataFrame, types: tuple[str, ...] = ("edit", "new")) -> D
     return df.filter(F.coalesce(keep, F.lit(False))).select(*cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than cores over all of them.
-
-    Parsing dominates the load path; a table held in a few unsplittable files
-    would otherwise be parsed by a few tasks.  The spread rows are
-    checkpointed: predicates on parsed fields cannot be pushed below a
-    checkpoint, so the parsing really runs on the spread partitions.  A scan
-    that already has enough partitions (any large table) is left alone.
-    """
-    spark = df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (a remote client) keep the scan as it is.
-        return df
-    if partitions >= cores:
-        return df
-    checkpoint_root(spark)
-    return df.repartition(cores).checkpoint(eager=True)
-
-
 def routed_edits(raw: DataFrame, route: str, wiki: str = DEFAULT_WIKI, server_name: str = DEFAULT_SERVER_NAME,
                  bot_flag: str = "truthy") -> DataFrame:
     """The 17 edit columns of the raw records sent to ``route`` ('human' or 'bot')."""
@@ -260,5 +241,5 @@ def dead_letter_rows(routed: DataFrame) -> DataFrame:
 __all__ = [
     "DEFAULT_WIKI", "DEFAULT_SERVER_NAME", "validate_changes", "enrich_changes", "classify_bots",
     "route_changes", "route_counts", "select_window", "edit_rows", "routed_edits", "dead_letter_rows",
-    "with_route", "routed_columns", "spread", "ROUTED_COLUMNS",
+    "with_route", "routed_columns", "ROUTED_COLUMNS",
 ]

@@ -1,94 +1,23 @@
-"""Most edited titles without counting every title: a count-min sketch.
+"""Most edited titles without counting every title.
 
-Counting every distinct title exactly shuffles one row per title per
-partition.  Here only fixed-size data moves:
-
-1. A count-min sketch (``depth`` rows of ``width`` counters) is built per
-   partition with numpy and summed: at most ``depth * width`` cells, a bound
-   set by the parameters, not by the data.  An estimate is never below the
-   true count and, with probability ``1 - exp(-depth)`` per title, at most
-   ``e / width`` of all rows above it.
-2. Each partition keeps its ``limit`` distinct titles with the largest
-   estimate (estimate descending, then title).  A title in the global top
-   ``limit`` under that order is in the local top ``limit`` of every partition
-   holding it, so the union of local lists (``limit`` rows per partition)
-   contains the answer.
-3. The ``limit`` candidates are recounted exactly with a broadcast semi-join,
-   so the reported counts carry no sketch error at all.
+``approx_top_k`` keeps a bounded number of titles per task, so no more than that is shuffled.  Its best
+candidates are then counted exactly, so that the reported counts carry no sketch error.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEPTH = 8
-WIDTH = 4096
-
-
-def _bucket_columns(title, depth: int, width: int):
-    return [F.pmod(F.xxhash64(F.lit(r), title), F.lit(width)).cast("int").alias(f"_b{r}") for r in range(depth)]
 
+#: Titles tracked per task; a title with more than about this share of all edits is never missed.
+TRACKED = 1 << 15
 
-def count_min_sketch(keys: DataFrame, depth: int = DEPTH, width: int = WIDTH) -> np.ndarray:
-    """Summed sketch of the ``_b*`` bucket columns as a ``depth x width`` array."""
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros((depth, width), dtype=np.int64)
-        for batch in batches:
-            for r in range(depth):
-                idx = batch.column(f"_b{r}").to_numpy(zero_copy_only=False)
-                cells[r] += np.bincount(idx, minlength=width)
-        rows, cols = np.nonzero(cells)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(rows, pa.int32()), pa.array(cols, pa.int32()), pa.array(cells[rows, cols], pa.int64())],
-            names=["r", "b", "n"])
-
-    schema = T.StructType([T.StructField("r", T.IntegerType()), T.StructField("b", T.IntegerType()),
-                           T.StructField("n", T.LongType())])
-    summed = keys.mapInArrow(partial, schema).groupBy("r", "b").agg(F.sum("n").alias("n"))
-    sketch = np.zeros((depth, width), dtype=np.int64)
-    # At most depth * width rows: bounded by the parameters.
-    for row in summed.collect():
-        sketch[row["r"], row["b"]] = row["n"]
-    return sketch
-
-
-def approx_top_articles(edits: DataFrame, limit: int = 20, depth: int = DEPTH, width: int = WIDTH) -> DataFrame:
+def approx_top_articles(edits: DataFrame, limit: int = 20, tracked: int = TRACKED) -> DataFrame:
     """Most edited namespace-0 titles: ``title``, ``total_edits``, by edits then title."""
-    spark = edits.sparkSession
-    titles = edits.filter(F.col("namespace") == 0).select("title")
-    keyed = titles.select("title", *_bucket_columns(F.col("title"), depth, width))
-    sketch = spark.sparkContext.broadcast(count_min_sketch(keyed, depth, width))
-
-    def local_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = sketch.value
-        best = pd.DataFrame({"title": pd.Series([], dtype=object), "estimate": pd.Series([], dtype=np.int64)})
-        for batch in batches:
-            est = None
-            for r in range(depth):
-                idx = batch.column(f"_b{r}").to_numpy(zero_copy_only=False)
-                row_est = cells[r][idx]
-                est = row_est if est is None else np.minimum(est, row_est)
-            part = pd.DataFrame({"title": batch.column("title").to_pandas(), "estimate": est})
-            part = part.dropna(subset=["title"]).drop_duplicates("title")
-            part = part.nlargest(limit, "estimate", keep="all")
-            best = pd.concat([best, part]).drop_duplicates("title")
-            best = best.nlargest(limit, "estimate", keep="all")
-        best = best.sort_values(["estimate", "title"], ascending=[False, True]).head(limit)
-        yield pa.RecordBatch.from_pandas(best.reset_index(drop=True), preserve_index=False)
-
-    local_schema = T.StructType([T.StructField("title", T.StringType()), T.StructField("estimate", T.LongType())])
-    candidates = (keyed.mapInArrow(local_top, local_schema)
-                  .groupBy("title").agg(F.max("estimate").alias("estimate"))
-                  .orderBy(F.col("estimate").desc(), F.col("title").asc()).limit(limit))
-    # ``limit`` rows: a proven bound for the broadcast.
-    exact = titles.join(F.broadcast(candidates.select("title")), "title", "left_semi") \
-        .groupBy("title").agg(F.count(F.lit(1)).alias("total_edits"))
-    return exact.orderBy(F.col("total_edits").desc(), F.col("title").asc())
+    titles = edits.filter((F.col("namespace") == 0) & F.col("title").isNotNull()).select("title")
+    # a few candidates more than asked for, so that ties at the end are settled by exact counts
+    top = titles.agg(F.expr(f"approx_top_k(title, {2 * limit}, {tracked})").alias("top"))
+    candidates = top.select(F.explode("top.item").alias("title"))
+    exact = titles.join(F.broadcast(candidates), "title", "left_semi").groupBy("title").agg(F.count(F.lit(1)).alias("total_edits"))
+    return exact.orderBy(F.col("total_edits").desc(), F.col("title").asc()).limit(limit)

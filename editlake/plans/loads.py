@@ -37,6 +37,12 @@ def _token(value) -> str:
     return text.replace(":", "_").replace("+", "_")
 
 
+def span_id(kind: str, rows: DataFrame, column: str) -> str:
+    """A load id from the range that a batch covers: the same batch replaces itself, others are kept."""
+    low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return _token(f"{kind}__{low}__{high}".replace(" ", "T"))
+
+
 def ingest_batch(raw: DataFrame, wh: Warehouse, load_id: str, wiki: str = DEFAULT_WIKI,
                  server_name: str = DEFAULT_SERVER_NAME, bot_flag: str = "truthy",
                  keep: tuple[str, ...] = (), run=None) -> DataFrame:
@@ -80,9 +86,9 @@ def edit_tables(wh: Warehouse) -> DataFrame:
 
 def backfill_ingest(raw: DataFrame, wh: Warehouse, wiki: str = DEFAULT_WIKI,
                     server_name: str = DEFAULT_SERVER_NAME, bot_flag: str = "truthy",
-                    load_id: str = "backfill") -> DataFrame:
+                    load_id: str | None = None) -> DataFrame:
     """Load every window of ``raw`` at once; returns the edit tables afterwards."""
-    ingest_batch(raw, wh, load_id, wiki, server_name, bot_flag)
+    ingest_batch(raw, wh, load_id or span_id("backfill", raw, "window_start"), wiki, server_name, bot_flag)
     return edit_tables(wh)
 
 
@@ -94,8 +100,9 @@ def landed_changes(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
 
 def feed_page_ingest(pages: DataFrame, wh: Warehouse, wiki: str = DEFAULT_WIKI,
                      server_name: str = DEFAULT_SERVER_NAME, bot_flag: str = "truthy",
-                     max_pages: int | None = None, load_id: str = "pages") -> DataFrame:
+                     max_pages: int | None = None, load_id: str | None = None) -> DataFrame:
     """Unpack landed pages and load their records; returns landing_id plus the routed rows."""
+    load_id = load_id or span_id("pages", pages, "landing_id")
     return ingest_batch(landed_changes(pages, max_pages), wh, load_id, wiki, server_name, bot_flag,
                         keep=("landing_id",), run=landing_run())
 
@@ -126,7 +133,8 @@ def dead_letter_reprocess(wh: Warehouse, wiki: str = DEFAULT_WIKI, server_name:
         .checkpoint(eager=True)
     for route, table in (("human", "human_edits"), ("bot", "bot_edits")):
         wh.merge_edits(table, edit_rows(routed, route))
-    write_archive(routed, wh.path("archive"), "reprocess", "reprocess")
+    run = span_id("reprocess", routed, "ingested_at")
+    write_archive(routed, wh.path("archive"), run, run)
     still_dead = routed.filter(F.col("route") == "dead_letter").select("raw_payload", "error", "ingested_at",
                                                                      "load_id")
     untouched = stored.filter(F.col("raw_payload").isNull())
@@ -135,10 +143,10 @@ def dead_letter_reprocess(wh: Warehouse, wiki: str = DEFAULT_WIKI, server_name:
 
 
 def archive_runs(raw: DataFrame, wh: Warehouse, wiki: str = DEFAULT_WIKI, server_name: str = DEFAULT_SERVER_NAME,
-                 bot_flag: str = "truthy", load_id: str = "archive") -> DataFrame:
+                 bot_flag: str = "truthy", load_id: str | None = None) -> DataFrame:
     """Archive the human and bot rows of every run in ``raw``; returns the archive read back."""
     routed = route_changes(raw, wiki, server_name, bot_flag)
-    write_archive(routed, wh.path("archive"), load_id)
+    write_archive(routed, wh.path("archive"), load_id or span_id("archive", raw, "window_start"))
     lines = read_archive(wh.spark, wh.path("archive"))
     parsed = parse_archive_lines(lines)
     return parsed.filter("_ok").select("ds", "run_id", "route", *EDIT_COLUMNS)

@@ -22,15 +22,16 @@ from editlake.functions.text import is_blank
 from editlake.operators.ranking import global_ranked, ntile_of, top_ranked
 
 #: Precision (log2 of the sketch size) of approximate distinct counts:
-#: about 0.8% relative standard error, exact for small counts.
-HLL_LG_K = 14
+#: about 0.3% relative standard error, exact for small counts.
+HLL_LG_K = 17
 
 
 def _distinct(col: Column, approx: bool) -> Column:
     """Distinct non-null values: exact, or from an HLL sketch when ``approx``."""
     if not approx:
         return F.count_distinct(col)
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K))
+    # sketches skip empty strings, so hashes of the values are counted
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(col.isNotNull(), F.xxhash64(col)), HLL_LG_K))
 
 
 def _whole_frame() -> Window:
@@ -442,7 +443,7 @@ def dlq_errors(dead_letters: DataFrame) -> DataFrame:
          .agg(F.count(F.lit(1)).alias("occurrences"),
               F.min("ingested_at").alias("first_seen"),
               F.max("ingested_at").alias("last_seen")))
-    total = F.sum("occurrences").over(_whole_frame())
+    total = dead_letters.agg(F.count(F.lit(1))).scalar()
     return (g.select("error", "occurrences", "first_seen", "last_seen",
                      percent(F.col("occurrences"), total, 2).alias("pct_of_errors"))
             .orderBy(F.col("occurrences").desc(), F.col("error").asc_nulls_last()))

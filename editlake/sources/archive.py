@@ -76,7 +76,7 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
         else:
             value = F.try_variant_get(sub, "$", field.dataType.simpleString())
         typed.append(value.alias(field.name))
-    parsed = lines.withColumn("_v", V.parse(F.col("line")))
+    parsed = V.with_json(lines, "line", "_v")
     return parsed.select(
         "ds", "run_id", V.is_object(v).alias("_ok"),
         V.as_string(V.key(v, "route")).alias("route"), *typed)

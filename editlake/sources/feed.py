@@ -24,10 +24,13 @@ _TEXT_SCHEMA = "struct<query: struct<recentchanges: array<string>>>"
 
 def page_records(pages: DataFrame) -> DataFrame:
     """Per page: landing_id, window_start, page_no, fetched_at, payload texts, has_continue."""
-    v = V.parse(F.col("body"))
+    pages = V.with_json(pages, "body", "_v")
+    v = F.col("_v")
     as_variant = F.transform(F.try_variant_get(v, "$.query.recentchanges", "array<variant>"),
                              lambda e: F.to_json(e))
-    as_text = F.from_json(F.col("body"), _TEXT_SCHEMA)["query"]["recentchanges"]
+    # a body that repeats a key is still one JSON value, and can be followed by another one in a list
+    valid = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(",0]"))) == 2
+    as_text = F.when(valid, F.from_json(F.col("body"), _TEXT_SCHEMA)["query"]["recentchanges"])
     records = F.when(v.isNotNull(), as_variant).otherwise(as_text)
     cont = F.when(v.isNotNull(), V.has_value(V.key(v, "continue"))) \
         .otherwise(F.get_json_object(F.col("body"), "$.continue").isNotNull())

@@ -24,7 +24,6 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from editlake.sources.feed import MAX_PAGES
 
 PAGE_SCHEMA = ("landing_id bigint, window_start timestamp, page_no int, fetched_at timestamp, body string, "
                "truncated boolean")
@@ -49,14 +48,14 @@ def landing_id(window_start: dt.datetime, fetched_at: dt.datetime) -> int:
     return int(window_start.timestamp()) // 3600 * 100_000 + zlib.crc32(key) % 100_000
 
 
-def fetch_hour(fetch: Transport, window_start: dt.datetime, max_pages: int,
+def fetch_hour(fetch: Transport, window_start: dt.datetime, max_pages: int | None,
                clock: Callable[[], dt.datetime]) -> list[tuple]:
-    """Every page of one hour, following continuation tokens up to ``max_pages``."""
+    """Every page of one hour, following continuation tokens to the last one, or up to ``max_pages``."""
     window_end = window_start + dt.timedelta(hours=1)
     first_fetch = clock()
     lid = landing_id(window_start, first_fetch)
     pages, token, page_no = [], None, 0
-    while page_no < max_pages:
+    while max_pages is None or page_no < max_pages:
         fetched_at = clock() if page_no else first_fetch
         body = fetch(window_start, window_end, token)
         page_no += 1
@@ -76,7 +75,7 @@ def make_feed_source(fetch: Transport, clock: Callable[[], dt.datetime] = _utc_n
     """A data source class bound to ``fetch``; register it, then read format ``edit_feed``.
 
     Options: ``hours`` (comma-separated ISO hour starts), ``max_pages``
-    (default 20) and ``parallelism`` (hours fetched at once; default: one
+    (default: all) and ``parallelism`` (hours fetched at once; default: one
     task per hour).
     """
 
@@ -88,7 +87,7 @@ def make_feed_source(fetch: Transport, clock: Callable[[], dt.datetime] = _utc_n
     class FeedReader(DataSourceReader):
         def __init__(self, options: dict):
             self.hours = [h for h in options.get("hours", "").split(",") if h]
-            self.max_pages = int(options.get("max_pages", MAX_PAGES))
+            self.max_pages = int(options["max_pages"]) if "max_pages" in options else None
             self.parallelism = int(options.get("parallelism", len(self.hours) or 1))
 
         def partitions(self):
@@ -114,47 +113,14 @@ def make_feed_source(fetch: Transport, clock: Callable[[], dt.datetime] = _utc_n
     return FeedSource
 
 
-def read_feed(spark: SparkSession, fetch: Transport, hours: list[dt.datetime], max_pages: int = MAX_PAGES,
+def read_feed(spark: SparkSession, fetch: Transport, hours: list[dt.datetime], max_pages: int | None = None,
               parallelism: int | None = None, clock: Callable[[], dt.datetime] = _utc_now) -> DataFrame:
     """Landed pages of the given hours, fetched in parallel across hours."""
     spark.dataSource.register(make_feed_source(fetch, clock))
     reader = (spark.read.format("edit_feed")
-              .option("hours", ",".join(h.strftime("%Y-%m-%dT%H:%M:%S") for h in hours))
-              .option("max_pages", str(max_pages)))
+              .option("hours", ",".join(h.strftime("%Y-%m-%dT%H:%M:%S") for h in hours)))
+    if max_pages is not None:
+        reader = reader.option("max_pages", str(max_pages))
     if parallelism:
         reader = reader.option("parallelism", str(parallelism))
     return reader.load()
-
-
-def recorded_transport(pages_path: str) -> Transport:
-    """A transport that answers from landed pages stored as Parquet at ``pages_path``.
-
-    The first request of an hour gets page 1 of the hour's first landing; a
-    request with a token gets the page after the one that offered it.  Each
-    task reads only its hour's pages (a filtered Arrow scan).  Used to replay
-    landed pages through the fetch path without the live service.
-    """
-    cache: dict[dt.datetime, list[str]] = {}
-
-    def bodies_for(window_start: dt.datetime) -> list[str]:
-        if window_start not in cache:
-            import pandas as pd
-            import pyarrow.parquet as pq
-            when = pd.Timestamp(window_start).tz_localize("UTC")
-            table = pq.read_table(pages_path, columns=["landing_id", "page_no", "body"],
-                                  filters=[("window_start", "=", when)]).to_pandas()
-            if len(table):
-                table = table[table["landing_id"] == table["landing_id"].min()].sort_values("page_no")
-            cache[window_start] = list(table["body"])
-        return cache[window_start]
-
-    def fetch(window_start: dt.datetime, window_end: dt.datetime, token: str | None) -> str:
-        bodies = bodies_for(window_start)
-        if token is None:
-            return bodies[0] if bodies else json.dumps({"batchcomplete": "", "query": {"recentchanges": []}})
-        for i, body in enumerate(bodies[:-1]):
-            if continuation(body) == token:
-                return bodies[i + 1]
-        raise LookupError(f"no recorded page follows token {token!r} for {window_start}")
-
-    return fetch

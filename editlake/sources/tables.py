@@ -33,8 +33,6 @@ from editlake.session import checkpoint_root
 #: Event ids per block of the edit-table layout.
 DEFAULT_ID_BLOCK = 100_000
 OTHER_BLOCK = "other"
-#: Touched blocks listed as a partition filter; larger loads join on the block.
-MAX_LISTED_BLOCKS = 10_000
 
 
 def _with_field(schema: T.StructType, name: str) -> T.StructType:
@@ -120,23 +118,13 @@ class Warehouse:
         batch = self.with_block(batch.select(*EDIT_COLUMNS))
         if not self._exists(name):
             (self.with_block(dedupe_latest(batch.drop("id_block"))).repartition("id_block")
-             .write.mode("overwrite").partitionBy("id_block").parquet(self.path(name)))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(self.path(name)))
             return
         touched = batch.select("id_block").distinct()
-        # At most MAX_LISTED_BLOCKS small rows reach the driver; they become a
-        # partition filter, so only those block folders are read.  A larger
-        # load (a bulk backfill touching most blocks) joins on the block instead.
-        listed = [r[0] for r in touched.limit(MAX_LISTED_BLOCKS + 1).collect()]
-        if not listed:
-            return
-        current = self._read_edits_layout(name)
-        if len(listed) <= MAX_LISTED_BLOCKS:
-            current = current.filter(F.col("id_block").isin(listed))
-        else:
-            current = current.join(touched, "id_block", "left_semi")
+        current = self._read_edits_layout(name).join(touched, "id_block", "left_semi")
         merged = dedupe_latest(current.select(*EDIT_COLUMNS).unionByName(batch.select(*EDIT_COLUMNS)))
         merged = self.with_block(merged).repartition("id_block").checkpoint(eager=True)
-        merged.write.mode("overwrite").partitionBy("id_block").parquet(self.path(name))
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(self.path(name))
 
     def append_rows(self, rows: DataFrame, name: str) -> None:
         """Append rows to a plain Parquet table of the warehouse; empty input writes nothing."""
@@ -147,7 +135,7 @@ class Warehouse:
     def write_dead_letters(self, rows: DataFrame, load_id: str) -> None:
         """Store a load's dead letters, replacing what that load wrote before."""
         out = rows.select(*DEAD_LETTER_COLUMNS).withColumn("load_id", F.lit(load_id))
-        out.write.mode("overwrite").partitionBy("load_id").parquet(self.path("dead_letters"))
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(self.path("dead_letters"))
 
     def replace_dead_letters(self, rows: DataFrame) -> None:
         """Rewrite the whole dead-letter table from ``rows`` (with ``load_id``)."""
@@ -165,11 +153,11 @@ class Warehouse:
         """Create the empty edit and dead-letter tables from their declared schemas."""
         for name in ("human_edits", "bot_edits"):
             if not self._exists(name):
-                self.with_block(self.spark.createDataFrame([], EDIT_SCHEMA)).write.mode("overwrite") \
+                self.with_block(self.spark.createDataFrame([], EDIT_SCHEMA)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                     .partitionBy("id_block").parquet(self.path(name))
         if not self._exists("dead_letters"):
             empty = self.spark.createDataFrame([], _with_field(DEAD_LETTER_SCHEMA, "load_id"))
-            empty.write.mode("overwrite").partitionBy("load_id").parquet(self.path("dead_letters"))
+            empty.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(self.path("dead_letters"))
         return self
 
     # ------------------------------------------------------------ import
@@ -183,9 +171,9 @@ class Warehouse:
         for name in ("human_edits", "bot_edits"):
             self.replace_edits(name, read_table(self.spark, tables_dir, name))
         dead = read_table(self.spark, tables_dir, "dead_letters").withColumn("load_id", F.lit("imported"))
-        dead.write.mode("overwrite").partitionBy("load_id").parquet(self.path("dead_letters"))
+        dead.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(self.path("dead_letters"))
         if archive:
             lines = read_table(self.spark, tables_dir, "archive_lines")
-            (lines.select("line", "ds", "run_id").write.mode("overwrite")
+            (lines.select("line", "ds", "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("ds", "run_id").text(self.path("archive") + "/load_id=imported"))
         return self

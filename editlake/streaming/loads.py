@@ -50,7 +50,7 @@ def newly_complete_pages(batch: DataFrame, wh: Warehouse, batch_id: int) -> Data
     """
     spark = wh.spark
     pending_path, loaded_path = wh.path("pending_pages"), wh.path("loaded_landings")
-    (batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+    (batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("landing_id", "_batch").parquet(pending_path))
     # One row per landing in this batch: a bounded list.
     touched = [r[0] for r in batch.select("landing_id").distinct().collect()]
@@ -77,7 +77,7 @@ def newly_complete_pages(batch: DataFrame, wh: Warehouse, batch_id: int) -> Data
 
 def mark_loaded(pages: DataFrame, wh: Warehouse, batch_id: int) -> None:
     (pages.select("landing_id").distinct().withColumn("_batch", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").partitionBy("_batch").parquet(wh.path("loaded_landings")))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(wh.path("loaded_landings")))
 
 
 def stream_page_ingest(wh: Warehouse, source: str, checkpoint: str, wiki: str = DEFAULT_WIKI,
@@ -97,7 +97,7 @@ def stream_page_ingest(wh: Warehouse, source: str, checkpoint: str, wiki: str =
         load_id = f"stream_pages__{batch_id:010d}"
         routed = ingest_batch(landed_changes(pages, max_pages), wh, load_id, wiki, server_name, bot_flag,
                               keep=("landing_id",), run=landing_run())
-        (routed.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
+        (routed.withColumn("load_id", F.lit(load_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(routed_path))
         mark_loaded(pages, wh, batch_id)
 
@@ -118,7 +118,7 @@ def stream_page_explode(wh: Warehouse, source: str, checkpoint: str,
         pages = newly_complete_pages(batch, wh, batch_id)
         if pages is None:
             return
-        (explode_pages(pages).withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+        (explode_pages(pages).withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_batch").parquet(out_path))
         mark_loaded(pages, wh, batch_id)
 

@@ -57,7 +57,7 @@ def test_top_articles_guarantees(spark, data_dir):
 def test_heavy_hitters_with_a_hot_title(spark):
     rows = [edit(title="hot") for _ in range(300)] + [edit(title=f"t{i}") for i in range(200)]
     rows += [edit(title="warm") for _ in range(20)]
-    got = heavy_hitters.approx_top_articles(edits_frame(spark, rows), limit=2, width=64).collect()
+    got = heavy_hitters.approx_top_articles(edits_frame(spark, rows), limit=2).collect()
     assert [(r["title"], r["total_edits"]) for r in got] == [("hot", 300), ("warm", 20)]
 
 

@@ -42,3 +42,10 @@ def test_dedupe_combines_before_the_shuffle(spark, sf001):
 def test_top_editors_use_distributed_top_k(spark, sf001):
     plan = plan_of(jobs.editor_segments(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("name", ["feed_vandalism_alerts", "bot_classification", "change_enrichment", "route_rule_impact"])
+def test_records_are_parsed_once(spark, sf001, name):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # enrichment validates the records first, which parses them for itself
+    assert plan.count("parseJson") == (2 if name == "change_enrichment" else 1)
