@@ -67,7 +67,7 @@ def _steps(letters: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray,
         letter = letters[on, place]
         node = np.ones(len(on), np.uint64)
         for bit in range(7, -1, -1):
-            slots = (mix(contexts + node * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+            slots = ((contexts + node * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
             value = (letter >> np.uint64(bit)) & np.uint64(1)
             yield on, slots, value.astype(np.int64), min(place, 7) * 8 + bit
             node = node * np.uint64(2) + value
@@ -146,16 +146,17 @@ def _bit_counts(vocabulary: DataFrame) -> np.ndarray:
     """How often each slot of each predictor saw a zero and a one, over all training words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((PREDICTORS, SLOTS, 2), np.float32)
+        tables = np.zeros((PREDICTORS, SLOTS * 2))
         for batch in batches:
             for at in range(0, batch.num_rows, 8192):
                 part = batch.slice(at, 8192)
                 # a word's weight grows slowly with its count, so that frequent words don't hide how others are spelt
                 weight = np.log2(1 + part.column("n").to_numpy())
-                for on, slots, bit, _ in _steps(*_letters(part.column("word"))):
-                    for table, slot in zip(tables, slots, strict=True):
-                        np.add.at(table, (slot, bit), weight[on])
-        chunks = tables.reshape(-1, _CHUNK)
+                seen = [(slots * 2 + bit, weight[on]) for on, slots, bit, _ in _steps(*_letters(part.column("word")))]
+                weights = np.concatenate([w for _, w in seen])
+                for table, slots in zip(tables, np.concatenate([s for s, _ in seen], axis=1), strict=True):
+                    table += np.bincount(slots, weights, SLOTS * 2)
+        chunks = tables.astype(np.float32).reshape(-1, _CHUNK)
         used = np.flatnonzero(chunks.any(1))
         yield pa.record_batch([pa.array(used, pa.int64()), pa.array([chunks[i].tobytes() for i in used], pa.binary())], ["chunk", "counts"])
 
