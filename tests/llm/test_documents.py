@@ -65,7 +65,7 @@ def similar_by_force(rows):
 
 
 def test_similar_documents_match_brute_force(spark, copies):
-    found = join_similar(spark.createDataFrame(copies, SCHEMA).withColumnRenamed("doc_id", "doc_id"))
+    found = join_similar(spark.createDataFrame(copies, SCHEMA))
     assert sorted(map(tuple, found.collect())) == similar_by_force(copies)
 
 
