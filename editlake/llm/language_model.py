@@ -5,10 +5,11 @@ context: the last one to four letters, or the whole word so far, each hashed int
 set of weights, chosen by the place in the word, adds the guesses up in the logistic domain; it learns
 online, bit by bit, and a last table corrects the mixed guess by how such guesses turned out. Words that
 the corpus has are also known by their counts: a text's probability is the product, over its words and its
-end, of a mean of both, weighted by how often a new word is to be expected.
+end, of a mean of both, weighted by how often a new word is to be expected. Where the word before it is often
+followed by the same word, the pair's count raises the probability, and that of other followers falls.
 
 The vocabulary with its counts grows with the corpus. It is kept in Spark and joined; only the most frequent
-words, a bounded number, are sent to the tasks.
+words and pairs, a bounded number, are sent to the tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from editlake.llm.words import Words, hash_words, mix, slices
@@ -29,6 +30,10 @@ SLOTS = 1 << SLOT_BITS
 _CHUNK = 1 << 12
 #: Words that are sent to every task, the most frequent ones; the others are joined.
 FREQUENT_WORDS = 200_000
+#: Pairs of consecutive frequent words that the model knows at most, the most frequent ones.
+FREQUENT_PAIRS = 1_000_000
+#: What a pair's count is lowered by, in favour of followers not seen yet.
+PAIR_DISCOUNT = 0.7
 #: Different words that the mixing weights learn from at most; those with the smallest hash.
 WEIGHT_WORDS = 60_000
 #: Letters of a word that are spelt; each one after these costs as much as a random byte.
@@ -171,6 +176,45 @@ def _bit_counts(vocabulary: DataFrame) -> np.ndarray:
     return counts
 
 
+def _most_frequent(counted: DataFrame, size: int) -> DataFrame:
+    """The rows with the highest ``n``, at most ``size`` of them, found without a sort: ``n`` is cut where a
+    histogram of it says."""
+    level = F.floor(8 * F.log2(F.col("n") + 1))
+    levels = counted.groupBy(level.alias("level")).count().toArrow().sort_by([("level", "descending")])
+    fits = np.cumsum(levels["count"].to_numpy()) <= size
+    return counted.where(level >= (levels["level"][int(fits.sum()) - 1].as_py() if fits.any() else 1 << 10))
+
+
+def _find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value in the sorted ``values``, or -1."""
+    if not len(values):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return np.where(values[at] == wanted, at, -1)
+
+
+def _pairs(places: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Each word and end with the word before it (the first one with an end) as one number; -1 if one of them
+    has no place among the frequent words. A row has one entry more than it has words."""
+    after = np.insert(places, rows[1:], FREQUENT_WORDS)
+    before = np.append(FREQUENT_WORDS, after[:-1])
+    return np.where((before >= 0) & (after >= 0), before * (FREQUENT_WORDS + 1) + after, -1)
+
+
+def _frequent_pairs(texts: DataFrame, frequent: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent pairs in training texts, sorted, and their counts. Pairs seen once tell too little."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", 1 << 22):
+            words = hash_words(part.column("text"), lower=True)
+            pairs, n = np.unique(_pairs(_find(frequent.value[0], words.hashes.view(np.int64)), words.rows), return_counts=True)
+            yield pa.record_batch([pa.array(pairs[pairs >= 0]), pa.array(n[pairs >= 0])], ["pair", "n"])
+
+    counted = texts.where("not held_out").select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    found = _most_frequent(counted.where("n > 1").checkpoint(), FREQUENT_PAIRS).toArrow().sort_by("pair")
+    return found["pair"].to_numpy(), found["n"].to_numpy()
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """The log10 probability of every text of ``docs`` (``doc_id``, ``text``).
 
@@ -198,23 +242,35 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 spelt = np.exp2(-spell_bits(part.column("word"), model))
                 # far below the smallest double, the bits themselves are the better measure
                 score = np.log10(np.maximum((1 - new_share) * n / max(total, 1) + new_share * spelt, 1e-300))
-                yield pa.record_batch([part.column("hash"), pa.array(n > 0), pa.array(np.log10((n + 1) / (total + distinct + 1))), pa.array(score)], ["hash", "known", "base", "score"])
-
-    priced = vocabulary.mapInArrow(probabilities, "hash long, known boolean, base double, score double").checkpoint()
-    top = priced.orderBy(F.desc("base"), "hash").limit(FREQUENT_WORDS).toArrow().sort_by("hash")
-    frequent = [top[c].to_numpy() for c in ("hash", "known", "base", "score")]
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent)
-    end = (int(ends > 0), float(np.log10((ends + 1) / (total + distinct + 1))), float(np.log10(max((1 - new_share) * ends / max(total, 1), 1 / (total + 2)))))
+                yield pa.record_batch([part.column("hash"), part.column("n"), pa.array(np.log10((n + 1) / (total + distinct + 1))), pa.array(score)], ["hash", "n", "base", "score"])
+
+    priced = vocabulary.mapInArrow(probabilities, "hash long, n long, base double, score double").checkpoint()
+    top = _most_frequent(priced, FREQUENT_WORDS).toArrow().sort_by("hash")
+    hashes, counts, base, score = (top[c].to_numpy() for c in ("hash", "n", "base", "score"))
+    end_base = float(np.log10((ends + 1) / (total + distinct + 1)))
+    end_score = float(np.log10(max((1 - new_share) * ends / max(total, 1), 1 / (total + 2))))
+    context = docs.sparkSession.sparkContext
+    pairs, together = _frequent_pairs(texts, context.broadcast([hashes]))
+    # a word's followers share what its known pairs leave; the end is the last entry
+    before, after = (np.where(x == FREQUENT_WORDS, len(hashes), x) for x in np.divmod(pairs, FREQUENT_WORDS + 1))
+    share = (together - PAIR_DISCOUNT) / np.append(counts, ends)[before]
+    left = np.log10(1 - np.bincount(before, share, len(hashes) + 1))
+    gain = np.log10(1 + share / 10 ** (left[before] + np.append(score, end_score)[after])).astype(np.float32)
+    frequent = context.broadcast([hashes, counts > 0, base, score + left[:-1], pairs, gain])
+    end = (int(ends > 0), end_base, end_score + float(left[-1]))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, known, base, score = frequent.value
+        hashes, known, base, score, pairs, gain = frequent.value
         row_id = TaskContext.get().partitionId() << 33
         for part in slices(batches, "text"):
             words = hash_words(part.column("text"), lower=True)
             row, own = np.repeat(np.arange(part.num_rows), np.diff(words.rows)), words.hashes.view(np.int64)
-            at = np.minimum(np.searchsorted(hashes, own), max(0, len(hashes) - 1))
-            found = hashes[at] == own if len(hashes) else np.zeros(len(own), bool)
+            at = _find(hashes, own)
+            found = at >= 0
             sums = [np.bincount(row[found], values[at[found]], part.num_rows) + e for values, e in zip((known, base, score), end, strict=True)]
+            pair = _find(pairs, _pairs(at, words.rows))
+            pair_row = np.repeat(np.arange(part.num_rows), np.diff(words.rows) + 1)
+            sums[2] += np.bincount(pair_row[pair >= 0], gain[pair[pair >= 0]], part.num_rows)
             rest = np.append(0, np.cumsum(np.bincount(row[~found], minlength=part.num_rows))).astype(np.int32)
             yield pa.record_batch(
                 [
@@ -230,7 +286,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     schema = "row long, doc_id long, held_out boolean, n_bytes int, n_tokens long, n_known long, base_score double, score double, rest array<long>"
     summed = sized.mapInArrow(add_up, schema).checkpoint()
     rare = summed.select("row", F.explode("rest").alias("hash")).join(priced, "hash")
-    rare = rare.groupBy("row").agg(F.count_if("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("more_score"))
+    rare = rare.groupBy("row").agg(F.count_if(F.col("n") > 0).alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("more_score"))
     joined = summed.drop("rest").join(rare, "row", "left").na.fill(0, ["more_known", "more_base", "more_score"])
     score = F.col("score") + F.col("more_score")
     return joined.select(

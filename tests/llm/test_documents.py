@@ -163,6 +163,15 @@ def test_base_scores_are_word_frequencies(spark, copies):
         assert row["score"] < 0
 
 
+def test_model_learns_which_words_follow_each_other(spark):
+    draw = random.Random(6)
+    pairs = [(f"first{i}", f"second{i}") for i in range(40)]
+    rows = [(i, " ".join(" ".join(draw.choice(pairs)) for _ in range(50))) for i in range(300)]
+    found = [r for r in score_texts(spark.createDataFrame(rows, SCHEMA)).collect() if r["held_out"]]
+    # every other word is certain; a model of single words pays for it like for any other
+    assert found and all(r["score"] > 0.65 * r["base_score"] for r in found)
+
+
 def test_empty_tables_and_extra_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, n_words string, score int, symbol int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
