@@ -51,10 +51,15 @@ def write_archive(routed: DataFrame, path: str, load_id: str, run: Column | str
     """
     edits = routed.filter(F.col("route").isin("human", "bot"))
     lines = archive_lines(edits, F.lit(run) if isinstance(run, str) else run)
-    # Each run's lines go to one writer task (one file per run folder); the
-    # explicit count keeps the runs spread over all tasks.
-    tasks = int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (lines.repartition(tasks, "ds", "run_id").select("line", "ds", "run_id")
+    if run is None:
+        # Many small runs: each goes to one writer task (one file per run folder);
+        # the explicit count keeps them spread over all tasks.
+        tasks = int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lines = lines.repartition(tasks, "ds", "run_id")
+    else:
+        # One load can be a single large run, which several tasks then write.
+        lines = lines.hint("rebalance", "ds", "run_id")
+    (lines.select("line", "ds", "run_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("ds", "run_id").text(f"{path}/load_id={load_id}"))
 

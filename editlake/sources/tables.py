@@ -15,7 +15,8 @@ A ``Warehouse`` keeps the tables the load jobs write:
   duplicate dead letters.
 * ``archive`` holds JSON lines under ``load_id``/``ds``/``run_id``.
 
-Writes use dynamic partition overwrite; data to be written over a table it
+Writes use dynamic partition overwrite.  Rows are rebalanced by partition, which
+splits a partition too large for one task.  Data to be written over a table it
 was read from is first checkpointed to cut the lineage.
 """
 
@@ -105,7 +106,7 @@ class Warehouse:
     def replace_edits(self, name: str, edits: DataFrame) -> None:
         """Write a whole edit table (reduced to one row per event)."""
         out = self.with_block(dedupe_latest(edits))
-        (out.repartition("id_block").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (out.hint("rebalance", "id_block").write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("id_block").parquet(self.path(name)))
 
     def merge_edits(self, name: str, batch: DataFrame) -> None:
@@ -117,13 +118,13 @@ class Warehouse:
         """
         batch = self.with_block(batch.select(*EDIT_COLUMNS))
         if not self._exists(name):
-            (self.with_block(dedupe_latest(batch.drop("id_block"))).repartition("id_block")
+            (self.with_block(dedupe_latest(batch.drop("id_block"))).hint("rebalance", "id_block")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(self.path(name)))
             return
         touched = batch.select("id_block").distinct()
         current = self._read_edits_layout(name).join(touched, "id_block", "left_semi")
         merged = dedupe_latest(current.select(*EDIT_COLUMNS).unionByName(batch.select(*EDIT_COLUMNS)))
-        merged = self.with_block(merged).repartition("id_block").checkpoint(eager=True)
+        merged = self.with_block(merged).hint("rebalance", "id_block").checkpoint(eager=True)
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(self.path(name))
 
     def append_rows(self, rows: DataFrame, name: str) -> None:
@@ -134,8 +135,8 @@ class Warehouse:
 
     def write_dead_letters(self, rows: DataFrame, load_id: str) -> None:
         """Store a load's dead letters, replacing what that load wrote before."""
-        out = rows.select(*DEAD_LETTER_COLUMNS).withColumn("load_id", F.lit(load_id))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(self.path("dead_letters"))
+        # written as the load's own partition, so that a load without dead letters clears its earlier ones
+        rows.select(*DEAD_LETTER_COLUMNS).write.mode("overwrite").parquet(f"{self.path('dead_letters')}/load_id={load_id}")
 
     def replace_dead_letters(self, rows: DataFrame) -> None:
         """Rewrite the whole dead-letter table from ``rows`` (with ``load_id``)."""

@@ -1,12 +1,14 @@
 """Streaming loads: raw changes or landed feed pages into the warehouse.
 
 Each micro-batch runs the batch load (``ingest_batch``) with a load id made
-from the batch id, so a replayed batch rewrites exactly what it wrote before:
-dead letters and archive lines are never written twice and the edit-table
-merge is idempotent.
+from the stream's checkpoint folder and the batch id, so a replayed batch
+rewrites exactly what it wrote before, and nothing of another stream: dead
+letters and archive lines are never written twice and the edit-table merge is
+idempotent.
 
 Feed pages are loaded per landing, and only once every page of the landing
-is present (pages 1..n, the last without a continuation token).  Pages wait
+is present: pages 1..n, where the last has no continuation token or is the
+last page that the feed allows.  Pages wait
 in a pending table partitioned by landing id; a batch looks only at the
 landings it received pages for, so the work per batch does not grow with the
 history.
@@ -14,6 +16,8 @@ history.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,11 +25,16 @@ from pyspark.sql import types as T
 from editlake.operators.changes import DEFAULT_SERVER_NAME, DEFAULT_WIKI
 from editlake.plans.loads import edit_tables, ingest_batch, landed_changes, landing_run
 from editlake.schemas import FEED_PAGE_SCHEMA, RAW_CHANGE_SCHEMA, ROUTED_COLUMNS
-from editlake.sources.feed import explode_pages, page_records
+from editlake.sources.feed import MAX_PAGES, explode_pages, page_records
 from editlake.sources.tables import Warehouse
 from editlake.streaming.core import _is_dir, run_foreach_batch, stream_files
 
-_LOADED_SCHEMA = T.StructType([T.StructField("landing_id", T.LongType()), T.StructField("_batch", T.LongType())])
+_LOADED_SCHEMA = T.StructType([T.StructField("landing_id", T.LongType()), T.StructField("_batch", T.StringType())])
+
+
+def batch_key(checkpoint: str, batch_id: int) -> str:
+    """Names a batch of the stream that keeps its progress in ``checkpoint``; later batches sort after it."""
+    return f"{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:16]}_{batch_id:010d}"
 
 
 def stream_change_ingest(wh: Warehouse, source: str, checkpoint: str, wiki: str = DEFAULT_WIKI,
@@ -35,13 +44,13 @@ def stream_change_ingest(wh: Warehouse, source: str, checkpoint: str, wiki: str
     stream = stream_files(wh.spark, source, RAW_CHANGE_SCHEMA, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, wh, f"stream__{batch_id:010d}", wiki, server_name, bot_flag)
+        ingest_batch(batch, wh, f"stream__{batch_key(checkpoint, batch_id)}", wiki, server_name, bot_flag)
 
     run_foreach_batch(stream, load, checkpoint)
     return edit_tables(wh)
 
 
-def newly_complete_pages(batch: DataFrame, wh: Warehouse, batch_id: int) -> DataFrame | None:
+def newly_complete_pages(batch: DataFrame, wh: Warehouse, key: str) -> DataFrame | None:
     """Pages of the landings this batch completes (none loaded by an earlier batch).
 
     The batch's pages are first added to the pending table; the landings the
@@ -50,33 +59,34 @@ def newly_complete_pages(batch: DataFrame, wh: Warehouse, batch_id: int) -> Data
     """
     spark = wh.spark
     pending_path, loaded_path = wh.path("pending_pages"), wh.path("loaded_landings")
-    (batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (batch.withColumn("_batch", F.lit(key)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("landing_id", "_batch").parquet(pending_path))
-    # One row per landing in this batch: a bounded list.
-    touched = [r[0] for r in batch.select("landing_id").distinct().collect()]
-    if not touched:
+    low, high = batch.agg(F.min("landing_id"), F.max("landing_id")).first()
+    if low is None:
         return None
-    schema = T.StructType(list(FEED_PAGE_SCHEMA.fields) + [T.StructField("_batch", T.LongType())])
+    # the range prunes the pending table's partitions, the join picks the landings
+    touched = batch.select("landing_id").distinct()
+    schema = T.StructType(list(FEED_PAGE_SCHEMA.fields) + [T.StructField("_batch", T.StringType())])
     pending = (spark.read.schema(schema).parquet(pending_path)
-               .filter(F.col("landing_id").isin(touched))
+               .filter(F.col("landing_id").between(low, high)).join(touched, "landing_id", "left_semi")
                .dropDuplicates(["landing_id", "page_no"]).drop("_batch"))
     status = (page_records(pending).groupBy("landing_id")
               .agg(F.count(F.lit(1)).alias("n"), F.min("page_no").alias("lo"), F.max("page_no").alias("hi"),
                    F.max_by("has_continue", "page_no").alias("last_continues")))
-    complete = status.filter((F.col("lo") == 1) & (F.col("n") == F.col("hi")) & ~F.col("last_continues"))
+    complete = status.filter((F.col("lo") == 1) & (F.col("n") == F.col("hi"))
+                             & (~F.col("last_continues") | (F.col("hi") >= MAX_PAGES)))
     if _is_dir(spark, loaded_path):
         earlier = (spark.read.schema(_LOADED_SCHEMA).parquet(loaded_path)
-                   .filter((F.col("_batch") < batch_id) & F.col("landing_id").isin(touched)))
+                   .filter((F.col("_batch") < key) | ~F.col("_batch").startswith(key.split("_")[0])))
         complete = complete.join(earlier, "landing_id", "left_anti")
-    # Completed landings among those touched: bounded like the list above.
-    ids = [r[0] for r in complete.select("landing_id").collect()]
-    if not ids:
+    complete = complete.select("landing_id").checkpoint()
+    if complete.isEmpty():
         return None
-    return pending.filter(F.col("landing_id").isin(ids))
+    return pending.join(complete, "landing_id", "left_semi")
 
 
-def mark_loaded(pages: DataFrame, wh: Warehouse, batch_id: int) -> None:
-    (pages.select("landing_id").distinct().withColumn("_batch", F.lit(batch_id).cast("bigint"))
+def mark_loaded(pages: DataFrame, wh: Warehouse, key: str) -> None:
+    (pages.select("landing_id").distinct().withColumn("_batch", F.lit(key))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(wh.path("loaded_landings")))
 
 
@@ -91,15 +101,16 @@ def stream_page_ingest(wh: Warehouse, source: str, checkpoint: str, wiki: str =
     routed_path = wh.path("routed_pages")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        pages = newly_complete_pages(batch, wh, batch_id)
+        key = batch_key(checkpoint, batch_id)
+        pages = newly_complete_pages(batch, wh, key)
         if pages is None:
             return
-        load_id = f"stream_pages__{batch_id:010d}"
+        load_id = f"stream_pages__{key}"
         routed = ingest_batch(landed_changes(pages, max_pages), wh, load_id, wiki, server_name, bot_flag,
                               keep=("landing_id",), run=landing_run())
         (routed.withColumn("load_id", F.lit(load_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(routed_path))
-        mark_loaded(pages, wh, batch_id)
+        mark_loaded(pages, wh, key)
 
     run_foreach_batch(stream, load, checkpoint)
     if not _is_dir(wh.spark, routed_path):
@@ -115,12 +126,13 @@ def stream_page_explode(wh: Warehouse, source: str, checkpoint: str,
     out_path = wh.path("exploded_pages")
 
     def unpack(batch: DataFrame, batch_id: int) -> None:
-        pages = newly_complete_pages(batch, wh, batch_id)
+        key = batch_key(checkpoint, batch_id)
+        pages = newly_complete_pages(batch, wh, key)
         if pages is None:
             return
-        (explode_pages(pages).withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (explode_pages(pages).withColumn("_batch", F.lit(key)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_batch").parquet(out_path))
-        mark_loaded(pages, wh, batch_id)
+        mark_loaded(pages, wh, key)
 
     run_foreach_batch(stream, unpack, checkpoint)
     cols = ["landing_id", "window_start", "page_no", "position", "payload", "ingested_at"]

@@ -164,3 +164,30 @@ def test_merge_of_many_blocks_joins_on_the_block(spark, work_dir, monkeypatch):
                                                       edit(event_id="35", title="c", ingested_at=later)]))
     got = {r["event_id"]: r["title"] for r in wh.edits("human_edits").collect()}
     assert got == {"0": "a", "7": "b", "14": "a", "21": "a", "28": "a", "35": "c", "42": "a", "49": "a"}
+
+
+def test_rerun_without_dead_letters_clears_the_earlier_ones(spark, sf001, work_dir):
+    raw = read_table(spark, sf001, "raw_changes")
+    good = raw.join(route_changes(raw).filter("route = 'human'").select(F.col("window_start")).limit(1), "window_start").limit(50)
+    wh = Warehouse(spark, work_dir)
+    loads.ingest_batch(good.withColumn("payload", F.lit("not json")), wh, "run")
+    loads.ingest_batch(good.withColumn("payload", F.lit("not json")), wh, "other")
+    assert wh.dead_letters().count() == 2 * good.count()
+    fine = '{"rcid": 5, "title": "T", "user": "Ada", "timestamp": "2026-02-01T10:30:00Z"}'
+    loads.ingest_batch(good.withColumn("payload", F.lit(fine)), wh, "run")
+    assert wh.dead_letters().count() == good.count()
+
+
+def test_one_large_run_is_archived_by_several_tasks(spark, sf001, work_dir):
+    import glob
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20k")
+    try:
+        raw = read_table(spark, sf001, "raw_changes").withColumn("window_start", F.lit(T0)).repartition(8)
+        for _ in range(2):
+            loads.ingest_batch(raw, Warehouse(spark, work_dir), "run")
+    finally:
+        spark.conf.set(size, before)
+    assert len(glob.glob(f"{work_dir}/archive/load_id=run/*/*/*.txt")) > 1
+    assert read_archive(spark, f"{work_dir}/archive").count() == route_changes(raw).filter("route != 'dead_letter'").count()

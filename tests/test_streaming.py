@@ -188,3 +188,27 @@ def test_landing_loads_once_when_its_pages_arrive_out_of_order(spark, work_dir):
     assert {r["ingested_at"] for r in wh.edits("human_edits").collect()} == {window + datetime.timedelta(minutes=61)}
     SL.stream_page_ingest(wh, landing, f"{work_dir}/ckpt")
     assert wh.edits("human_edits").count() == 3
+
+
+def test_landing_cut_at_the_last_allowed_page_is_unpacked(spark, work_dir):
+    from editlake.schemas import FEED_PAGE_SCHEMA
+    from editlake.sources.feed import MAX_PAGES, explode_pages
+    # made-up pages: every one has a token, the last allowed one too
+    body = '{"continue": {"rccontinue": "t"}, "query": {"recentchanges": [{"rcid": %d}]}}'
+    time = "timestamp'2026-02-01 10:00:00'"
+    pages = spark.range(1, MAX_PAGES + 1).selectExpr(
+        "7L AS landing_id", f"{time} AS window_start", "int(id) AS page_no", f"{time} AS fetched_at",
+        f"format_string('{body}', id) AS body").select(*FEED_PAGE_SCHEMA.fieldNames())
+    pages.write.parquet(f"{work_dir}/pages")
+    got = SL.stream_page_explode(Warehouse(spark, f"{work_dir}/wh"), f"{work_dir}/pages", f"{work_dir}/ckpt")
+    assert got.count() == MAX_PAGES
+    assert rows(got) == rows(explode_pages(pages))
+
+
+def test_streams_with_their_own_checkpoints_keep_each_others_dead_letters(spark, sf001, work_dir):
+    wh = Warehouse(spark, f"{work_dir}/wh")
+    for name in ("a", "b"):
+        bad = read_table(spark, sf001, "raw_changes").limit(3)
+        bad.selectExpr(*[f"'not json {name}' AS payload" if c == "payload" else c for c in bad.columns]).write.parquet(f"{work_dir}/{name}")
+        SL.stream_change_ingest(wh, f"{work_dir}/{name}", f"{work_dir}/ckpt_{name}")
+    assert sorted(r["raw_payload"] for r in wh.dead_letters().collect()) == ["not json a"] * 3 + ["not json b"] * 3
