@@ -16,9 +16,9 @@ from editlake.operators import changes as C
 from editlake.operators.dedupe import dedupe_latest, dedupe_tables
 from editlake.plans import checks, loads
 from editlake.plans import reports as R
-from editlake.plans import heavy_hitters
+from editlake.plans import heavy_hitters, page_history
 from editlake.session import apply_job_conf, new_work_dir
-from editlake.sources import feed
+from editlake.sources import archive, feed
 from editlake.sources.tables import Warehouse, read_table
 
 
@@ -281,3 +281,31 @@ def archive_replay(spark, d):
 def archive_consistency(spark, d):
     return loads.archive_consistency(_t(spark, d, "archive_lines"), _human(spark, d), _bots(spark, d))
 
+
+
+def archive_field_audit(spark, d):
+    """Field by field, what a reload of the archived lines would lose."""
+    return (archive.audit_fields(_t(spark, d, "archive_lines"), "archive_lines")
+            .unionByName(archive.audit_fields(_t(spark, d, "legacy_lines"), "legacy_lines")))
+
+
+# --------------------------------------------------------------- editors and articles over time
+
+def editor_retention(spark, d):
+    return R.editor_retention(_human(spark, d))
+
+
+def _all_human(spark, d):
+    return _human(spark, d).unionByName(_t(spark, d, "history_edits"))
+
+
+def page_revert_chains(spark, d):
+    return page_history.page_revert_chains(_all_human(spark, d))
+
+
+def article_velocity(spark, d):
+    return page_history.article_velocity(_all_human(spark, d))
+
+
+def load_reconciliation(spark, d):
+    return checks.load_reconciliation(_raw(spark, d), _t(spark, d, "feed_pages"), _human(spark, d), _bots(spark, d))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editlake.functions import variant as V
-from editlake.operators.changes import (DEFAULT_SERVER_NAME, DEFAULT_WIKI, bot_column, loadable_changes,
-                                        routed_edits)
+from editlake.operators.changes import (DEFAULT_SERVER_NAME, DEFAULT_WIKI, bot_column, edit_columns,
+                                        loadable_changes, routed_edits)
 from editlake.operators.dedupe import dedupe_latest
 from editlake.plans.reports import RISK_COLUMNS, scored_deletions
+from editlake.sources.feed import explode_pages
 
 
 def route_rule_impact(raw: DataFrame) -> DataFrame:
@@ -40,3 +41,21 @@ def feed_vandalism_alerts(raw: DataFrame, wiki: str = DEFAULT_WIKI, server_name:
     scored = scored_deletions(human, min_score)
     return scored.select("window_start", *RISK_COLUMNS).orderBy(
         F.col("risk_score").desc(), F.col("byte_delta").asc(), F.col("event_id").asc_nulls_last())
+
+
+def load_reconciliation(raw: DataFrame, pages: DataFrame, human: DataFrame, bots: DataFrame) -> DataFrame:
+    """Per hour of the edits, how many received events the edit tables hold and how many they lack.
+
+    Received are the valid records of ``raw`` and of the landed ``pages``; an event counts once however
+    often it was delivered or loaded.
+    """
+    columns = ["payload", "window_start", "ingested_at"]
+    received = loadable_changes(raw.select(*columns).unionByName(explode_pages(pages).select(*columns)))
+    made = edit_columns()
+    events = received.select(F.date_trunc("hour", made["event_timestamp"]).alias("hour_start"),
+                             made["event_id"].alias("event_id")).distinct()
+    loaded = human.select("event_id").union(bots.select("event_id")).distinct().withColumn("loaded", F.lit(True))
+    return (events.join(loaded, "event_id", "left").groupBy("hour_start")
+            .agg(F.count(F.lit(1)).alias("received_events"), F.count("loaded").alias("loaded_events"),
+                 F.count_if(F.col("loaded").isNull()).alias("missing_events"))
+            .orderBy("hour_start"))

@@ -488,3 +488,17 @@ def title_padding_audit(edits: DataFrame, project_label: str = DEFAULT_PROJECT_L
                      "total_edits", "padded_edits", "distinct_titles", "distinct_normalized_titles",
                      (F.col("distinct_titles") - F.col("distinct_normalized_titles")).alias("split_pages"))
             .orderBy(F.col("padded_edits").desc(), F.col("namespace").asc_nulls_first()))
+
+
+def editor_retention(edits: DataFrame) -> DataFrame:
+    """Registered editors active in each ISO week, and how many of them were active the week before.
+
+    An editor's weeks are gathered first: a short list, however many edits they made.
+    """
+    weeks = (edits.filter(F.col("user").isNotNull() & ~F.col("user_is_anon") & F.col("event_timestamp").isNotNull())
+             .groupBy("user").agg(F.collect_set(F.to_date(F.date_trunc("week", "event_timestamp"))).alias("weeks"))
+             .select("weeks", F.explode("weeks").alias("week_start")))
+    returned = F.array_contains("weeks", F.date_sub("week_start", 7))
+    return (weeks.groupBy("week_start")
+            .agg(F.count(F.lit(1)).alias("active_editors"), F.count_if(returned).alias("returning_editors"))
+            .orderBy("week_start"))

@@ -70,6 +70,8 @@ TABLE_SCHEMAS = {
     "raw_changes": RAW_CHANGE_SCHEMA,
     "feed_pages": FEED_PAGE_SCHEMA,
     "archive_lines": ARCHIVE_LINE_SCHEMA,
+    "legacy_lines": ARCHIVE_LINE_SCHEMA,
+    "history_edits": EDIT_SCHEMA,
 }
 
 EDIT_TABLES = ("human_edits", "bot_edits")

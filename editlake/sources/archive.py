@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from editlake.functions import variant as V
 from editlake.functions.timefmt import iso_utc, run_token
-from editlake.schemas import EDIT_COLUMNS, EDIT_SCHEMA
+from editlake.schemas import EDIT_COLUMNS, EDIT_REQUIRED, EDIT_SCHEMA
 
 _TIME_COLUMNS = {"event_timestamp", "publisher_ts", "ingested_at", "window_start"}
 
@@ -104,3 +105,39 @@ def replay_archive(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = parsed.filter("_ok").select(table.alias("table_name"), *EDIT_COLUMNS)
     rejected = parsed.agg(F.count_if(~F.col("_ok")).alias("rejected_lines"))
     return rows, rejected
+
+
+def fits_field(value: Column, field: T.StructField) -> Column:
+    """Whether a JSON value that is not null has the type that archived lines declare for ``field``."""
+    if isinstance(field.dataType, T.LongType):
+        return V.is_integer(value)
+    if isinstance(field.dataType, T.BooleanType):
+        return V.json_type(value) == "BOOLEAN"
+    if isinstance(field.dataType, T.TimestampType):
+        text = F.when(V.is_string(value), V.as_string(value))
+        shaped = text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z")
+        return shaped & F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")).isNotNull()
+    return V.is_string(value)
+
+
+def audit_fields(lines: DataFrame, table_name: str) -> DataFrame:
+    """Per declared field, in how many lines it is missing, null or of the wrong type.
+
+    Lines that are not one JSON object, or repeat a key, are only counted as ``unreadable_lines``. There is
+    one row per field even when there are no lines.
+    """
+    parsed = V.with_json(lines.select("line"), "line", "_v").select("_v", V.is_object(F.col("_v")).alias("_ok"))
+    readable = F.when(F.col("_ok"), F.col("_v"))
+    counts = [F.count_if("_ok").alias("readable_lines"), F.count_if(~F.col("_ok")).alias("unreadable_lines")]
+    for field in EDIT_SCHEMA.fields:
+        value = V.key(readable, field.name)
+        fits = F.coalesce(fits_field(value, field), F.lit(False))
+        counts.append(F.struct(
+            F.lit(field.name).alias("field"), F.lit(field.name in EDIT_REQUIRED).alias("required"),
+            F.count_if(F.col("_ok") & value.isNull()).alias("missing"),
+            F.count_if(value.isNotNull() & F.is_variant_null(value)).alias("nulls"),
+            F.count_if(V.has_value(value) & ~fits).alias("wrong_type")).alias(field.name))
+    return (parsed.agg(*counts)
+            .select("readable_lines", "unreadable_lines", F.explode(F.array(*EDIT_COLUMNS)).alias("f"))
+            .select(F.lit(table_name).alias("table_name"), "f.field", "f.required", "readable_lines",
+                    "unreadable_lines", "f.missing", "f.nulls", "f.wrong_type"))

@@ -8,7 +8,8 @@ import pytest
 
 from editlake.session import build_session
 
-TABLES = ("feed_pages", "raw_changes", "human_edits", "bot_edits", "archive_lines", "dead_letters")
+TABLES = ("feed_pages", "raw_changes", "human_edits", "bot_edits", "archive_lines", "dead_letters",
+          "history_edits")
 
 
 @pytest.fixture(scope="session")
