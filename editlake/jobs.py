@@ -309,3 +309,13 @@ def article_velocity(spark, d):
 
 def load_reconciliation(spark, d):
     return checks.load_reconciliation(_raw(spark, d), _t(spark, d, "feed_pages"), _human(spark, d), _bots(spark, d))
+
+
+def warehouse_rebuild(spark, d):
+    """Build a new warehouse from all archives, stored tables, raw changes and landed pages."""
+    apply_job_conf(spark)
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse-rebuild"))
+    columns = ["payload", "window_start", "ingested_at"]
+    raw = _raw(spark, d).select(*columns).unionByName(feed.explode_pages(_t(spark, d, "feed_pages")).select(*columns))
+    lines = _t(spark, d, "archive_lines").unionByName(_t(spark, d, "legacy_lines"))
+    return loads.rebuild_warehouse(wh, _all_human(spark, d), _bots(spark, d), lines, raw, _t(spark, d, "dead_letters"))

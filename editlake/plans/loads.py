@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from editlake.operators.changes import (DEFAULT_SERVER_NAME, DEFAULT_WIKI, dead_
                                         route_changes, routed_edits)
 from editlake.operators.dedupe import dedupe_latest, dedupe_tables
 from editlake.schemas import EDIT_COLUMNS, ROUTED_COLUMNS
-from editlake.sources.archive import archive_lines, parse_archive_lines, read_archive, replay_archive, write_archive
+from editlake.sources.archive import (archive_lines, archived_table, parse_archive_lines, read_archive, replay_archive,
+                                      write_archive)
 from editlake.sources.feed import cap_window, explode_pages
 from editlake.sources.tables import Warehouse
 
@@ -168,6 +170,32 @@ def replay_into(lines: DataFrame, wh: Warehouse) -> tuple[DataFrame, int]:
     return edit_tables(wh), rejected_lines
 
 
+def rebuild_warehouse(wh: Warehouse, human: DataFrame, bots: DataFrame, lines: DataFrame, raw: DataFrame,
+                      dead_letters: DataFrame, wiki: str = DEFAULT_WIKI, server_name: str = DEFAULT_SERVER_NAME,
+                      bot_flag: str = "truthy") -> DataFrame:
+    """Fill a new warehouse from everything held; returns both edit tables.
+
+    The latest row per event wins, wherever it comes from: stored edits, archived ``lines`` or ``raw`` changes.
+    Lines that break the declared schema become dead letters with the reason, beside those stored before and
+    those of the raw changes.
+    """
+    wh.create_tables()
+    routed = route_changes(raw, wiki, server_name, bot_flag).checkpoint()
+    archived = parse_archive_lines(lines).withColumn("table_name", archived_table()).checkpoint()
+    good = archived.filter(F.col("line_error").isNull())
+    for route, table, stored in (("human", "human_edits", human), ("bot", "bot_edits", bots)):
+        wh.replace_edits(table, stored.select(*EDIT_COLUMNS)
+                         .unionByName(good.filter(F.col("table_name") == table).select(*EDIT_COLUMNS))
+                         .unionByName(edit_rows(routed, route)))
+    refused = archived.filter(F.col("line_error").isNotNull()).select(
+        F.col("line").alias("raw_payload"), F.col("line_error").alias("error"), "ingested_at")
+    sources = {"stored": dead_letters, "changes": dead_letter_rows(routed), "archive": refused}
+    tagged = [rows.select("raw_payload", "error", "ingested_at", F.lit(f"rebuild__{name}").alias("load_id"))
+              for name, rows in sources.items()]
+    wh.replace_dead_letters(reduce(DataFrame.unionByName, tagged))
+    return edit_tables(wh)
+
+
 def archive_consistency(lines: DataFrame, human: DataFrame, bots: DataFrame) -> DataFrame:
     """Events in both the replayed archive and the loaded tables whose rows differ.
 
@@ -188,5 +216,5 @@ def archive_consistency(lines: DataFrame, human: DataFrame, bots: DataFrame) ->
 
 
 __all__ = ["ingest_batch", "hourly_ingest", "backfill_ingest", "feed_page_ingest", "edit_table_upsert",
-           "dead_letter_reprocess", "archive_runs", "replay_into", "archive_consistency", "edit_tables",
+           "dead_letter_reprocess", "archive_runs", "replay_into", "rebuild_warehouse", "archive_consistency", "edit_tables",
            "landed_changes", "archive_lines"]

@@ -10,14 +10,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editlake.operators.dedupe import dedupe_latest
+from editlake.session import checkpoint_root
 
 EDIT_ORDER = ("event_timestamp", "revision_id", "event_id")
 
 
 def _article_edits(edits: DataFrame) -> DataFrame:
-    """The latest row per event of articles; ``page`` is a key that is never null, even for a null title."""
+    """The latest row per event of articles; ``page`` is a key that is never null, even for a null title.
+
+    The rows are read several times, so they are reduced once and written to the checkpoint folder.
+    """
+    checkpoint_root(edits.sparkSession)
     return (dedupe_latest(edits).filter((F.col("namespace") == 0) & F.col("event_timestamp").isNotNull())
-            .select(F.struct("title").alias("page"), *EDIT_ORDER, "user", "byte_delta"))
+            .select(F.struct("title").alias("page"), *EDIT_ORDER, "user", "byte_delta").checkpoint())
 
 
 def _undoes(delta: Column, before: Column) -> Column:

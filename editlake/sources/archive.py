@@ -72,7 +72,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_archive_lines(lines: DataFrame) -> DataFrame:
-    """Parse lines: ``_ok`` (a JSON object), ``route`` and the 17 typed fields."""
+    """Parse lines: ``_ok`` (a JSON object), ``route``, the 17 typed fields and ``line_error``.
+
+    ``line_error`` names the first reason why the line breaks the declared schema, or is null.
+    """
     v = F.col("_v")
     typed = []
     for field in EDIT_SCHEMA.fields:
@@ -84,10 +87,19 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
         typed.append(value.alias(field.name))
     parsed = V.with_json(lines, "line", "_v")
     return parsed.select(
-        "ds", "run_id", V.is_object(v).alias("_ok"),
+        "ds", "run_id", "line", V.is_object(v).alias("_ok"), schema_error(v).alias("line_error"),
         V.as_string(V.key(v, "route")).alias("route"), *typed)
 
 
+def archived_table() -> Column:
+    """The edit table of a parsed line: by its route, else by the user name."""
+    name_bot = F.coalesce(F.lower(F.col("user")).contains("bot"), F.lit(False))
+    return (F.when(F.col("route") == "bot", F.lit("bot_edits"))
+            .when(F.col("route") == "human", F.lit("human_edits"))
+            .when(name_bot, F.lit("bot_edits"))
+            .otherwise(F.lit("human_edits")))
+
+
 def replay_archive(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Edit rows rebuilt from archive lines, and the count of unreadable lines.
 
@@ -97,12 +109,7 @@ def replay_archive(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     name contains 'bot'.
     """
     parsed = parse_archive_lines(lines)
-    name_bot = F.coalesce(F.lower(F.col("user")).contains("bot"), F.lit(False))
-    table = (F.when(F.col("route") == "bot", F.lit("bot_edits"))
-             .when(F.col("route") == "human", F.lit("human_edits"))
-             .when(name_bot, F.lit("bot_edits"))
-             .otherwise(F.lit("human_edits")))
-    rows = parsed.filter("_ok").select(table.alias("table_name"), *EDIT_COLUMNS)
+    rows = parsed.filter("_ok").select(archived_table().alias("table_name"), *EDIT_COLUMNS)
     rejected = parsed.agg(F.count_if(~F.col("_ok")).alias("rejected_lines"))
     return rows, rejected
 
@@ -120,6 +127,18 @@ def fits_field(value: Column, field: T.StructField) -> Column:
     return V.is_string(value)
 
 
+def schema_error(parsed: Column) -> Column:
+    """The first reason why a parsed line breaks the declared schema, or null when it fits."""
+    error = F.when(~V.is_object(parsed), F.lit("not a JSON object"))
+    for field in EDIT_SCHEMA.fields:
+        value = V.key(parsed, field.name)
+        bad = V.has_value(value) & ~F.coalesce(fits_field(value, field), F.lit(False))
+        if field.name in EDIT_REQUIRED:
+            bad = bad | ~V.has_value(value)
+        error = error.when(bad, F.lit(f"schema violation: {field.name}"))
+    return error
+
+
 def audit_fields(lines: DataFrame, table_name: str) -> DataFrame:
     """Per declared field, in how many lines it is missing, null or of the wrong type.
 

@@ -10,7 +10,7 @@ somewhere is still valid JSON, so for it the element texts are taken from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editlake.functions import variant as V
@@ -22,6 +22,14 @@ MAX_PAGES = 20
 _TEXT_SCHEMA = "struct<query: struct<recentchanges: array<string>>>"
 
 
+def _json_text(element: Column) -> Column:
+    """JSON text of a list element that was read as a string, which took the quotes off texts."""
+    is_json = F.json_array_length(F.concat(F.lit("["), element, F.lit(",0]"))) == 2
+    quoted = F.to_json(F.array(element))
+    return (F.when(element.isNull(), F.lit("null")).when(is_json, element)
+            .otherwise(F.substring(quoted, F.lit(2), F.length(quoted) - 2)))
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """Per page: landing_id, window_start, page_no, fetched_at, payload texts, has_continue."""
     pages = V.with_json(pages, "body", "_v")
@@ -30,7 +38,7 @@ def page_records(pages: DataFrame) -> DataFrame:
                              lambda e: F.to_json(e))
     # a body that repeats a key is still one JSON value, and can be followed by another one in a list
     valid = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(",0]"))) == 2
-    as_text = F.when(valid, F.from_json(F.col("body"), _TEXT_SCHEMA)["query"]["recentchanges"])
+    as_text = F.when(valid, F.transform(F.from_json(F.col("body"), _TEXT_SCHEMA)["query"]["recentchanges"], _json_text))
     records = F.when(v.isNotNull(), as_variant).otherwise(as_text)
     cont = F.when(v.isNotNull(), V.has_value(V.key(v, "continue"))) \
         .otherwise(F.get_json_object(F.col("body"), "$.continue").isNotNull())

@@ -1,13 +1,18 @@
-"""Revert chains, field audit and load reconciliation on small made-up rows."""
+"""Revert chains, field audit, reconciliation and rebuilding a warehouse, on small made-up rows."""
 
 import datetime
 import json
 
+from pyspark.sql import functions as F
+
 from edits import T0, edit, edits_frame
 from editlake.plans.checks import load_reconciliation
+from editlake.plans.loads import rebuild_warehouse
 from editlake.plans.page_history import article_velocity, page_revert_chains
-from editlake.schemas import ARCHIVE_LINE_SCHEMA, FEED_PAGE_SCHEMA, RAW_CHANGE_SCHEMA
-from editlake.sources.archive import audit_fields
+from editlake.schemas import ARCHIVE_LINE_SCHEMA, DEAD_LETTER_SCHEMA, FEED_PAGE_SCHEMA, RAW_CHANGE_SCHEMA
+from editlake.sources.archive import archive_lines, audit_fields
+from editlake.sources.feed import explode_pages
+from editlake.sources.tables import Warehouse
 
 
 def _edits(spark, deltas, minutes, title="A"):
@@ -58,3 +63,29 @@ def test_reconciliation_counts_events_once_per_hour(spark):
         edits_frame(spark, [edit(event_id="1"), edit(event_id="1"), edit(event_id=None)]),
         edits_frame(spark, [edit(event_id="3")])).collect()
     assert [tuple(r)[1:] for r in rows] == [(2, 1, 1), (2, 1, 1)]
+
+
+def test_rebuild_keeps_the_latest_rows_and_refused_lines(spark, work_dir):
+    late = T0 + datetime.timedelta(days=1)
+    lines = archive_lines(edits_frame(spark, [
+        edit(event_id="1", title="newer", ingested_at=late), edit(event_id="2", user="Sortbot")])
+        .withColumn("route", F.lit(None).cast("string"))).select("ds", "run_id", "line")
+    bad = spark.createDataFrame([("d", "r", '{"wiki": "w", "title": "t"}'), ("d", "r", "cut {"), ("d", "r", None)], ARCHIVE_LINE_SCHEMA)
+    change = {"rcid": 3, "title": "A", "user": "U", "timestamp": "2026-01-01T10:00:00Z", "type": "edit"}
+    raw = spark.createDataFrame([(json.dumps(change), T0, T0), ("7", T0, T0)], RAW_CHANGE_SCHEMA)
+    stored = spark.createDataFrame([("x", "old", T0)], DEAD_LETTER_SCHEMA)
+    wh = Warehouse(spark, work_dir)
+    human, bots = edits_frame(spark, [edit(event_id="1", title="older")]), edits_frame(spark, [])
+    rows = rebuild_warehouse(wh, human, bots, lines.union(bad).union(lines), raw, stored).collect()
+    assert sorted((r.table_name, r.event_id, r.title) for r in rows) == [
+        ("bot_edits", "2", "A"), ("human_edits", "1", "newer"), ("human_edits", "3", "A")]
+    assert sorted(r.error for r in wh.dead_letters().collect()) == [
+        "not a JSON object", "not a JSON object", "not a JSON object", "old", "schema violation: ingested_at"]
+    wh.merge_edits("human_edits", edits_frame(spark, [edit(event_id="4")]))
+    assert wh.edits("human_edits").count() == 3
+
+
+def test_elements_of_pages_that_repeat_a_key_stay_json_text(spark):
+    body = '{"query": {"recentchanges": ["edit", null, 7, {"rcid": 1, "rcid": 2}, "a\\"b"]}}'
+    rows = explode_pages(spark.createDataFrame([(1, T0, 1, T0, body)], FEED_PAGE_SCHEMA)).orderBy("position").collect()
+    assert [r.payload for r in rows] == ['"edit"', "null", "7", '{"rcid":1,"rcid":2}', '"a\\"b"']
