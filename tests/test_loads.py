@@ -154,9 +154,7 @@ def test_archive_consistency_reports_differences(spark):
     assert loads.archive_consistency(lines, edits_frame(spark, [base]), empty).count() == 0
 
 
-def test_merge_of_many_blocks_joins_on_the_block(spark, work_dir, monkeypatch):
-    from editlake.sources import tables
-    monkeypatch.setattr(tables, "MAX_LISTED_BLOCKS", 1)
+def test_merge_of_many_blocks_joins_on_the_block(spark, work_dir):
     wh = Warehouse(spark, work_dir, block_size=10)
     wh.merge_edits("human_edits", edits_frame(spark, [edit(event_id=str(i), title="a") for i in range(0, 50, 7)]))
     later = T0 + datetime.timedelta(hours=2)
