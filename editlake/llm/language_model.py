@@ -8,8 +8,8 @@ the corpus has are also known by their counts: a text's probability is the produ
 end, of a mean of both, weighted by how often a new word is to be expected. Where the word before it is often
 followed by the same word, the pair's count raises the probability, and that of other followers falls.
 
-The vocabulary with its counts grows with the corpus. It is kept in Spark and joined; only the most frequent
-words and pairs, a bounded number, are sent to the tasks.
+The vocabulary and the pairs, with their counts, grow with the corpus. They are kept in Spark and joined. The
+most frequent words and pairs are also sent to the tasks, which saves joining them and changes no result.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from editlake.llm.words import Words, hash_words, mix, slices
@@ -30,7 +30,7 @@ SLOTS = 1 << SLOT_BITS
 _CHUNK = 1 << 12
 #: Words that are sent to every task, the most frequent ones; the others are joined.
 FREQUENT_WORDS = 200_000
-#: Pairs of consecutive frequent words that the model knows at most, the most frequent ones.
+#: Pairs of consecutive words that are sent to every task, the most frequent ones; the others are joined.
 FREQUENT_PAIRS = 1_000_000
 #: What a pair's count is lowered by, in favour of followers not seen yet.
 PAIR_DISCOUNT = 0.7
@@ -40,6 +40,8 @@ WEIGHT_WORDS = 60_000
 SPELT_BYTES = 64
 _GATES = 8 * 8
 _END = 32
+#: Stands for the end of a text among the hashes of words.
+_END_HASH = np.uint64(0x5851F42D4C957F2D)
 
 
 class Spelling(NamedTuple):
@@ -193,26 +195,46 @@ def _find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(values[at] == wanted, at, -1)
 
 
-def _pairs(places: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Each word and end with the word before it (the first one with an end) as one number; -1 if one of them
-    has no place among the frequent words. A row has one entry more than it has words."""
-    after = np.insert(places, rows[1:], FREQUENT_WORDS)
-    before = np.append(FREQUENT_WORDS, after[:-1])
-    return np.where((before >= 0) & (after >= 0), before * (FREQUENT_WORDS + 1) + after, -1)
+def _neighbours(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each word and end, and that word or end itself; a row's first word follows an end. A
+    row has one entry more than it has words."""
+    after = np.insert(hashes, rows[1:], _END_HASH)
+    return np.append(_END_HASH, after[:-1]), after
 
 
-def _frequent_pairs(texts: DataFrame, frequent: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent pairs in training texts, sorted, and their counts. Pairs seen once tell too little."""
+def _pair_hashes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + mix(after)).view(np.int64)
+
+
+def _word_pairs(texts: DataFrame) -> DataFrame:
+    """All pairs of consecutive words that training texts have twice or more. A pair seen once would only tell
+    the text it is from about itself."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 1 << 22):
+        for part in slices(batches, "text", 1 << 23):
             words = hash_words(part.column("text"), lower=True)
-            pairs, n = np.unique(_pairs(_find(frequent.value[0], words.hashes.view(np.int64)), words.rows), return_counts=True)
-            yield pa.record_batch([pa.array(pairs[pairs >= 0]), pa.array(n[pairs >= 0])], ["pair", "n"])
+            before, after = _neighbours(words.hashes, words.rows)
+            _, first, n = np.unique(_pair_hashes(before, after), return_index=True, return_counts=True)
+            yield pa.record_batch([pa.array(before[first].view(np.int64)), pa.array(after[first].view(np.int64)), pa.array(n)], ["before", "after", "n"])
+
+    counted = texts.where("not held_out").select("text").mapInArrow(count, "before long, after long, n long")
+    return counted.groupBy("before", "after").agg(F.sum("n").alias("n")).where("n > 1")
+
 
-    counted = texts.where("not held_out").select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    found = _most_frequent(counted.where("n > 1").checkpoint(), FREQUENT_PAIRS).toArrow().sort_by("pair")
-    return found["pair"].to_numpy(), found["n"].to_numpy()
+def _pair_gains(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """What each pair adds to the score of its second word, by the pair's hash."""
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, after, share, alone = (batch.column(c).to_numpy() for c in ("before", "after", "share", "alone"))
+            pair = _pair_hashes(before.view(np.uint64), after.view(np.uint64))
+            yield pa.record_batch([pa.array(pair), batch.column("n"), pa.array(np.log10(1 + share / 10**alone))], ["hash", "n", "score"])
+
+    first = words.select(F.col("hash").alias("before"), F.col("n").alias("seen"), "left")
+    second = words.select(F.col("hash").alias("after"), F.col("score").alias("next"))
+    share, alone = (F.col("n") - PAIR_DISCOUNT) / F.col("seen"), F.col("left") + F.col("next")
+    joined = pairs.join(first, "before").join(second, "after")
+    return joined.select("before", "after", "n", share.alias("share"), alone.alias("alone")).mapInArrow(gains, "hash long, n long, score double")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -245,19 +267,23 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([part.column("hash"), part.column("n"), pa.array(np.log10((n + 1) / (total + distinct + 1))), pa.array(score)], ["hash", "n", "base", "score"])
 
     priced = vocabulary.mapInArrow(probabilities, "hash long, n long, base double, score double").checkpoint()
-    top = _most_frequent(priced, FREQUENT_WORDS).toArrow().sort_by("hash")
-    hashes, counts, base, score = (top[c].to_numpy() for c in ("hash", "n", "base", "score"))
     end_base = float(np.log10((ends + 1) / (total + distinct + 1)))
     end_score = float(np.log10(max((1 - new_share) * ends / max(total, 1), 1 / (total + 2))))
-    context = docs.sparkSession.sparkContext
-    pairs, together = _frequent_pairs(texts, context.broadcast([hashes]))
-    # a word's followers share what its known pairs leave; the end is the last entry
-    before, after = (np.where(x == FREQUENT_WORDS, len(hashes), x) for x in np.divmod(pairs, FREQUENT_WORDS + 1))
-    share = (together - PAIR_DISCOUNT) / np.append(counts, ends)[before]
-    left = np.log10(1 - np.bincount(before, share, len(hashes) + 1))
-    gain = np.log10(1 + share / 10 ** (left[before] + np.append(score, end_score)[after])).astype(np.float32)
-    frequent = context.broadcast([hashes, counts > 0, base, score + left[:-1], pairs, gain])
-    end = (int(ends > 0), end_base, end_score + float(left[-1]))
+    spark = docs.sparkSession
+    end_row = spark.range(1).select(F.lit(int(_END_HASH)).alias("hash"), F.lit(ends).cast("long"), F.lit(end_base), F.lit(end_score))
+    pairs = _word_pairs(texts).checkpoint()
+    # a word's followers share what its known pairs leave
+    taken = pairs.groupBy(F.col("before").alias("hash")).agg(F.sum(F.col("n") - PAIR_DISCOUNT).alias("taken"))
+    left = F.when(F.col("taken").isNull(), 0.0).otherwise(F.log10(1 - F.col("taken") / F.col("n")))
+    priced = priced.union(end_row).join(taken, "hash", "left").select("hash", "n", "base", "score", left.alias("left")).checkpoint()
+    gains = _pair_gains(pairs, priced).checkpoint()
+    top = _most_frequent(priced, FREQUENT_WORDS).toArrow().sort_by("hash")
+    hashes, counts, base, score, left = (top[c].to_numpy() for c in ("hash", "n", "base", "score", "left"))
+    top = _most_frequent(gains, FREQUENT_PAIRS).toArrow().sort_by("hash")
+    all_sent = len(top) == gains.count()
+    frequent = spark.sparkContext.broadcast([hashes, counts > 0, base, score + left, top["hash"].to_numpy(), top["score"].to_numpy()])
+    end_left = priced.where(F.col("hash") == int(_END_HASH)).first()["left"]
+    end = (int(ends > 0), end_base, end_score + end_left)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, known, base, score, pairs, gain = frequent.value
@@ -268,15 +294,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
             at = _find(hashes, own)
             found = at >= 0
             sums = [np.bincount(row[found], values[at[found]], part.num_rows) + e for values, e in zip((known, base, score), end, strict=True)]
-            pair = _find(pairs, _pairs(at, words.rows))
-            pair_row = np.repeat(np.arange(part.num_rows), np.diff(words.rows) + 1)
-            sums[2] += np.bincount(pair_row[pair >= 0], gain[pair[pair >= 0]], part.num_rows)
-            rest = np.append(0, np.cumsum(np.bincount(row[~found], minlength=part.num_rows))).astype(np.int32)
+            pair = _pair_hashes(*_neighbours(words.hashes, words.rows))
+            pair_row, pair_at = np.repeat(np.arange(part.num_rows), np.diff(words.rows) + 1), _find(pairs, pair)
+            sums[2] += np.bincount(pair_row[pair_at >= 0], gain[pair_at[pair_at >= 0]], part.num_rows)
+            joined = (pair_at < 0) & (not all_sent)
+            row, rest = np.append(row[~found], pair_row[joined]), np.append(own[~found], pair[joined])
+            starts = np.append(0, np.cumsum(np.bincount(row, minlength=part.num_rows))).astype(np.int32)
             yield pa.record_batch(
                 [
                     pa.array(row_id + np.arange(part.num_rows)), part.column("doc_id"), part.column("held_out"), part.column("n_bytes"),
                     pa.array(np.diff(words.rows) + 1), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
-                    pa.ListArray.from_arrays(rest, pa.array(own[~found])),
+                    pa.ListArray.from_arrays(starts, pa.array(rest[np.argsort(row, kind="stable")])),
                 ],
                 ["row", "doc_id", "held_out", "n_bytes", "n_tokens", "n_known", "base_score", "score", "rest"],
             )
@@ -285,8 +313,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     sized = texts.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)))
     schema = "row long, doc_id long, held_out boolean, n_bytes int, n_tokens long, n_known long, base_score double, score double, rest array<long>"
     summed = sized.mapInArrow(add_up, schema).checkpoint()
-    rare = summed.select("row", F.explode("rest").alias("hash")).join(priced, "hash")
-    rare = rare.groupBy("row").agg(F.count_if(F.col("n") > 0).alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("more_score"))
+    rest = priced.select("hash", (F.col("n") > 0).alias("known"), "base", (F.col("score") + F.col("left")).alias("score"))
+    if not all_sent:
+        rest = rest.union(gains.select("hash", F.lit(False), F.lit(0.0), "score"))
+    rare = summed.select("row", F.explode("rest").alias("hash")).join(rest, "hash")
+    rare = rare.groupBy("row").agg(F.count_if("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("more_score"))
     joined = summed.drop("rest").join(rare, "row", "left").na.fill(0, ["more_known", "more_base", "more_score"])
     score = F.col("score") + F.col("more_score")
     return joined.select(

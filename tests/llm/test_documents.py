@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from editlake.llm import decontamination, packing, quality, token_counts
+from editlake.llm import decontamination, language_model, packing, quality, token_counts
 from editlake.llm.language_model import score_texts
 from editlake.llm.near_duplicates import join_similar
 from editlake.llm.repeats import remove_repeats, text_digests
@@ -172,6 +172,15 @@ def test_model_learns_which_words_follow_each_other(spark):
     assert found and all(r["score"] > 0.65 * r["base_score"] for r in found)
 
 
+def test_scores_do_not_depend_on_what_is_sent_to_tasks(spark, copies, monkeypatch):
+    docs = spark.createDataFrame(copies, SCHEMA)
+    whole = sorted(map(tuple, score_texts(docs).drop("bits_per_byte").collect()))
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 20)
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 20)
+    joined = sorted(map(tuple, score_texts(docs).drop("bits_per_byte").collect()))
+    assert np.allclose(np.array(joined, float), np.array(whole, float), rtol=1e-9)
+
+
 def test_empty_tables_and_extra_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, n_words string, score int, symbol int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
