@@ -36,8 +36,8 @@ FREQUENT_PAIRS = 1_000_000
 PAIR_DISCOUNT = 0.7
 #: Different words that the mixing weights learn from at most; those with the smallest hash.
 WEIGHT_WORDS = 60_000
-#: Letters of a word that are spelt; each one after these costs as much as a random byte.
-SPELT_BYTES = 64
+#: Longer words are spelt in pieces of so many letters; each piece goes on from the letters before it.
+PIECE = 64
 _GATES = 8 * 8
 _END = 32
 #: Stands for the end of a text among the hashes of words.
@@ -52,21 +52,40 @@ class Spelling(NamedTuple):
     corrections: np.ndarray
 
 
-def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of letters for each word, ended by a space, and the number of letters with that end."""
-    words = words.cast(pa.large_binary())
-    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
-    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
-    lengths = np.minimum(np.diff(offsets), SPELT_BYTES)
-    at = np.arange(max(1, int(lengths.max(initial=0)) + 1))
-    table = np.where(at < lengths[:, None], data[np.minimum(offsets[:-1, None] + at, max(0, len(data) - 1))] if len(data) else 0, _END)
-    return table.astype(np.uint64), lengths + 1
+class Pieces(NamedTuple):
+    """A row of letters for each piece, their numbers, the word of each piece and the last letters before it."""
+
+    letters: np.ndarray
+    sizes: np.ndarray
+    owners: np.ndarray
+    recent: np.ndarray
 
 
-def _steps(letters: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
-    """For each bit of each place: the words that reach it, their slots in each table, the bit and the gate."""
-    whole = np.zeros(len(letters), np.uint64)
-    recent = np.zeros(len(letters), np.uint64)
+def _pieces(words: pa.Array, size: int = 8192) -> Iterator[Pieces]:
+    """All letters of the words, each word ended by a space, in blocks of at most ``size`` pieces."""
+    words = words.cast(pa.large_binary())
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b" ", np.uint8)
+    lengths = np.diff(offsets)
+    counts = lengths // PIECE + 1
+    every = np.repeat(np.arange(len(words)), counts)
+    starts = PIECE * (np.arange(len(every)) - np.repeat(np.cumsum(counts) - counts, counts))
+    for at in range(0, len(every), size):
+        owners, start = every[at : at + size], starts[at : at + size]
+        left, first = lengths[owners] - start, offsets[owners] + start
+        sizes = np.minimum(left + 1, PIECE)
+        places = np.arange(sizes.max())
+        letters = np.where(places < left[:, None], data[np.minimum(first[:, None] + places, len(data) - 1)], _END).astype(np.uint64)
+        recent = np.zeros(len(owners), np.uint64)
+        for back in range(1, PREDICTORS):
+            recent |= np.where(start > 0, data[np.maximum(first - back, 0)], 0).astype(np.uint64) << np.uint64(8 * back - 8)
+        yield Pieces(letters, sizes, owners, recent)
+
+
+def _steps(pieces: Pieces) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """For each bit of each place: the pieces that reach it, their slots in each table, the bit and the gate."""
+    letters, sizes, _, recent = pieces
+    whole, recent = recent.copy(), recent.copy()
     for place in range(letters.shape[1]):
         on = np.flatnonzero(sizes > place)
         contexts = [mix((recent[on] & np.uint64((1 << 8 * n) - 1)) * np.uint64(8) + np.uint64(n)) for n in range(1, PREDICTORS)]
@@ -98,8 +117,8 @@ def fit_spelling(counts: np.ndarray, words: pa.Array, rounds: int = 2, rate: flo
     hits = np.zeros((_GATES, 33, 2))
     row = np.arange(PREDICTORS)[:, None]
     for turn in range(rounds):
-        for at in range(0, len(words), 512):
-            for _, slots, bit, gate in _steps(*_letters(words[at : at + 512])):
+        for pieces in _pieces(words, 512):
+            for _, slots, bit, gate in _steps(pieces):
                 inputs = guesses[row, slots]
                 mixed = np.clip(weights[gate] @ inputs, -12, 12)
                 weights[gate] += rate * inputs @ (bit - 1 / (1 + np.exp(-mixed))) / max(1, len(bit)) ** 0.5
@@ -112,13 +131,16 @@ def fit_spelling(counts: np.ndarray, words: pa.Array, rounds: int = 2, rate: flo
 
 def spell_bits(words: pa.Array, model: Spelling) -> np.ndarray:
     """The bits that each word and its end take."""
-    bits = 8.0 * np.maximum(pa.compute.binary_length(words).to_numpy() - SPELT_BYTES, 0)
+    total = np.zeros(len(words))
     row = np.arange(PREDICTORS)[:, None]
-    for on, slots, bit, gate in _steps(*_letters(words)):
-        mixed = np.clip(model.weights[gate] @ model.guesses[row, slots], -12, 12)
-        refined = (mixed + model.corrections[gate][_bucket(mixed)]) / 2
-        bits[on] += np.logaddexp(0, np.where(bit == 1, -refined, refined)) / np.log(2)
-    return bits
+    for pieces in _pieces(words):
+        bits = np.zeros(len(pieces.sizes))
+        for on, slots, bit, gate in _steps(pieces):
+            mixed = np.clip(model.weights[gate] @ model.guesses[row, slots], -12, 12)
+            refined = (mixed + model.corrections[gate][_bucket(mixed)]) / 2
+            bits[on] += np.logaddexp(0, np.where(bit == 1, -refined, refined)) / np.log(2)
+        total += np.bincount(pieces.owners, bits, len(words))
+    return total
 
 
 def _word_texts(words: Words, chosen: np.ndarray) -> pa.Array:
@@ -159,10 +181,11 @@ def _bit_counts(vocabulary: DataFrame) -> np.ndarray:
                 part = batch.slice(at, 8192)
                 # a word's weight grows slowly with its count, so that frequent words don't hide how others are spelt
                 weight = np.log2(1 + part.column("n").to_numpy())
-                seen = [(slots * 2 + bit, weight[on]) for on, slots, bit, _ in _steps(*_letters(part.column("word")))]
-                weights = np.concatenate([w for _, w in seen])
-                for table, slots in zip(tables, np.concatenate([s for s, _ in seen], axis=1), strict=True):
-                    table += np.bincount(slots, weights, SLOTS * 2)
+                for pieces in _pieces(part.column("word")):
+                    seen = [(slots * 2 + bit, weight[pieces.owners[on]]) for on, slots, bit, _ in _steps(pieces)]
+                    weights = np.concatenate([w for _, w in seen])
+                    for table, slots in zip(tables, np.concatenate([s for s, _ in seen], axis=1), strict=True):
+                        table += np.bincount(slots, weights, SLOTS * 2)
         chunks = tables.astype(np.float32).reshape(-1, _CHUNK)
         used = np.flatnonzero(chunks.any(1))
         yield pa.record_batch([pa.array(used, pa.int64()), pa.array([chunks[i].tobytes() for i in used], pa.binary())], ["chunk", "counts"])
@@ -261,9 +284,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 8192):
                 part = batch.slice(at, 8192)
                 n = part.column("n").to_numpy()
-                spelt = np.exp2(-spell_bits(part.column("word"), model))
-                # far below the smallest double, the bits themselves are the better measure
-                score = np.log10(np.maximum((1 - new_share) * n / max(total, 1) + new_share * spelt, 1e-300))
+                # added as logarithms: a long word's probability is far below the smallest double
+                counted = np.log(np.maximum(n, 1) * (1 - new_share) / max(total, 1), where=n > 0, out=np.full(len(n), -np.inf))
+                score = np.logaddexp(counted, np.log(new_share) - spell_bits(part.column("word"), model) * np.log(2)) / np.log(10)
                 yield pa.record_batch([part.column("hash"), part.column("n"), pa.array(np.log10((n + 1) / (total + distinct + 1))), pa.array(score)], ["hash", "n", "base", "score"])
 
     priced = vocabulary.mapInArrow(probabilities, "hash long, n long, base double, score double").checkpoint()

@@ -181,6 +181,16 @@ def test_scores_do_not_depend_on_what_is_sent_to_tasks(spark, copies, monkeypatc
     assert np.allclose(np.array(joined, float), np.array(whole, float), rtol=1e-9)
 
 
+def test_every_letter_of_a_long_word_costs(spark):
+    draw = random.Random(8)
+    held_out = [i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 7 == 2][:3]
+    letters = lambda n: "".join(draw.choice("abcdefghijklmnop") for _ in range(n))
+    rows = [(i, " ".join(letters(6) for _ in range(50))) for i in range(40)] + [(i, letters(n)) for i, n in zip(held_out, (60, 3000, 30000), strict=True)]
+    found = {r["doc_id"]: r["bits_per_byte"] for r in score_texts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    # drawn from 16 letters, so no model can do with much less than 4 bits; a random byte has 8
+    assert all(3.8 < found[i] < 7 for i in held_out)
+
+
 def test_empty_tables_and_extra_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, n_words string, score int, symbol int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
