@@ -1,41 +1,46 @@
 """Score texts with a language model that mixes predictions of single bits.
 
 A word is spelt bit by bit. Several predictors guess each bit from what they have counted after the same
-context: the last one to four letters, or the whole word so far, each hashed into a table of fixed size. A
-set of weights, chosen by the place in the word, adds the guesses up in the logistic domain; it learns
-online, bit by bit, and a last table corrects the mixed guess by how such guesses turned out. Words that
+context: the last one to four letters, or the whole word so far, each hashed into a table that grows with the
+vocabulary. A set of weights, chosen by the place in the word, adds the guesses up in the logistic domain, and a
+last table corrects the mixed guess by how such guesses turned out. Both are learnt from all training words,
+each guessed from what the other words have taught. Words that
 the corpus has are also known by their counts: a text's probability is the product, over its words and its
 end, of a mean of both, weighted by how often a new word is to be expected. Where the word before it is often
 followed by the same word, the pair's count raises the probability, and that of other followers falls.
 
 The vocabulary and the pairs, with their counts, grow with the corpus. They are kept in Spark and joined. The
-most frequent words and pairs are also sent to the tasks, which saves joining them and changes no result.
+most frequent words and pairs are also sent to the tasks, which saves joining them and changes no result. So
+are the predictors' tables, until they are too large; then each block of words is joined with its part of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from editlake.llm.words import Words, hash_words, mix, slices
 from editlake.session import checkpoint_root
 
-PREDICTORS, SLOT_BITS = 5, 17
-SLOTS = 1 << SLOT_BITS
-_CHUNK = 1 << 12
+PREDICTORS = 5
+#: Each predictor's table has at least as many slots as there are training words, and at least 2 to this power.
+LEAST_SLOT_BITS = 15
+#: Tables of up to 2 to this power slots are sent to the tasks; larger ones are joined.
+SENT_SLOT_BITS = 21
+_CHUNK = 1 << 15
 #: Words that are sent to every task, the most frequent ones; the others are joined.
 FREQUENT_WORDS = 200_000
 #: Pairs of consecutive words that are sent to every task, the most frequent ones; the others are joined.
 FREQUENT_PAIRS = 1_000_000
 #: What a pair's count is lowered by, in favour of followers not seen yet.
 PAIR_DISCOUNT = 0.7
-#: Different words that the mixing weights learn from at most; those with the smallest hash.
-WEIGHT_WORDS = 60_000
+#: Passes over all training words in which the mixing weights are learnt.
+WEIGHT_PASSES = 2
 #: Longer words are spelt in pieces of so many letters; each piece goes on from the letters before it.
 PIECE = 64
 _GATES = 8 * 8
@@ -45,13 +50,23 @@ _END_HASH = np.uint64(0x5851F42D4C957F2D)
 
 
 class Spelling(NamedTuple):
-    """The mixed model: each predictor's guesses (logits), the weights of each gate, and the corrections."""
+    """How the predictors' guesses are mixed: the weights of each gate, and the corrections."""
 
-    guesses: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
 
 
+class Counts(NamedTuple):
+    """How often slots saw a zero and a one: all slots, or those in the sorted ``slots``."""
+
+    slot_bits: int
+    seen: np.ndarray
+    slots: np.ndarray | None = None
+
+    def of(self, slots: np.ndarray) -> np.ndarray:
+        return self.seen[slots if self.slots is None else np.searchsorted(self.slots, slots)]
+
+
 class Pieces(NamedTuple):
     """A row of letters for each piece, their numbers, the word of each piece and the last letters before it."""
 
@@ -82,8 +97,9 @@ def _pieces(words: pa.Array, size: int = 8192) -> Iterator[Pieces]:
         yield Pieces(letters, sizes, owners, recent)
 
 
-def _steps(pieces: Pieces) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
-    """For each bit of each place: the pieces that reach it, their slots in each table, the bit and the gate."""
+def _steps(pieces: Pieces, slot_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """For each bit of each place: the pieces that reach it, their slots in all tables, the bit and the gate."""
+    table = np.arange(PREDICTORS)[:, None] << slot_bits
     letters, sizes, _, recent = pieces
     whole, recent = recent.copy(), recent.copy()
     for place in range(letters.shape[1]):
@@ -93,50 +109,46 @@ def _steps(pieces: Pieces) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray,
         letter = letters[on, place]
         node = np.ones(len(on), np.uint64)
         for bit in range(7, -1, -1):
-            slots = ((contexts + node * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+            slots = ((contexts + node * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - slot_bits)).view(np.int64)
             value = (letter >> np.uint64(bit)) & np.uint64(1)
-            yield on, slots, value.astype(np.int64), min(place, 7) * 8 + bit
+            yield on, slots + table, value.astype(np.int64), min(place, 7) * 8 + bit
             node = node * np.uint64(2) + value
         whole[on] = mix(whole[on] * np.uint64(0xC2B2AE3D27D4EB4F) + letter + np.uint64(1))
         recent[on] = (recent[on] << np.uint64(8)) | letter
 
 
-def _logit(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
-
-
 def _bucket(logit: np.ndarray) -> np.ndarray:
     return np.clip((logit + 8) * 2, 0, 32).astype(np.int64)
 
 
-def fit_spelling(counts: np.ndarray, words: pa.Array, rounds: int = 2, rate: float = 0.02) -> Spelling:
-    """Turn the tables' counts of zeros and ones into guesses and learn how to mix them, word by word."""
-    zeros, ones = counts.reshape(PREDICTORS, SLOTS, 2).transpose(2, 0, 1)
-    guesses = _logit((ones + 0.4) / (zeros + ones + 0.8)).astype(np.float32)
-    weights = np.full((_GATES, PREDICTORS), 0.3)
-    hits = np.zeros((_GATES, 33, 2))
-    row = np.arange(PREDICTORS)[:, None]
-    for turn in range(rounds):
-        for pieces in _pieces(words, 512):
-            for _, slots, bit, gate in _steps(pieces):
-                inputs = guesses[row, slots]
-                mixed = np.clip(weights[gate] @ inputs, -12, 12)
-                weights[gate] += rate * inputs @ (bit - 1 / (1 + np.exp(-mixed))) / max(1, len(bit)) ** 0.5
-                if turn == rounds - 1:
-                    np.add.at(hits[gate], (_bucket(mixed), bit), 1)
-    middle = 1 / (1 + np.exp(-(np.arange(33) / 2 - 7.75)))
-    corrected = (hits[..., 1] + 8 * middle) / (hits.sum(-1) + 8)
-    return Spelling(guesses, weights, _logit(corrected))
+def _guesses(seen: np.ndarray) -> np.ndarray:
+    """The logits of a one after counts of zeros and ones."""
+    return np.log((seen[..., 1] + np.float32(0.4)) / (seen[..., 0] + np.float32(0.4)))
 
 
-def spell_bits(words: pa.Array, model: Spelling) -> np.ndarray:
+def _teaching(n: np.ndarray) -> np.ndarray:
+    """What a word adds to counts. It grows slowly with the word's number, so that frequent words don't hide how
+    others are spelt."""
+    return np.log2(1 + n).astype(np.float32)
+
+
+def _lessons(words: pa.Array, n: np.ndarray, counts: Counts) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each bit of each place: the guesses from what other words have taught, the bits and the gate."""
+    own = _teaching(n)
+    for pieces in _pieces(words):
+        for on, slots, bit, gate in _steps(pieces, counts.slot_bits):
+            seen = counts.of(slots)
+            seen[:, np.arange(len(on)), bit] -= own[pieces.owners[on]]
+            yield _guesses(np.maximum(seen, 0)), bit, gate
+
+
+def spell_bits(words: pa.Array, model: Spelling, counts: Counts) -> np.ndarray:
     """The bits that each word and its end take."""
     total = np.zeros(len(words))
-    row = np.arange(PREDICTORS)[:, None]
     for pieces in _pieces(words):
         bits = np.zeros(len(pieces.sizes))
-        for on, slots, bit, gate in _steps(pieces):
-            mixed = np.clip(model.weights[gate] @ model.guesses[row, slots], -12, 12)
+        for on, slots, bit, gate in _steps(pieces, counts.slot_bits):
+            mixed = np.clip(model.weights[gate] @ _guesses(counts.of(slots)), -12, 12)
             refined = (mixed + model.corrections[gate][_bucket(mixed)]) / 2
             bits[on] += np.logaddexp(0, np.where(bit == 1, -refined, refined)) / np.log(2)
         total += np.bincount(pieces.owners, bits, len(words))
@@ -171,34 +183,130 @@ def _vocabulary(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "hash long, word binary, n long").groupBy("hash", "word").agg(F.sum("n").alias("n"))
 
 
-def _bit_counts(vocabulary: DataFrame) -> np.ndarray:
-    """How often each slot of each predictor saw a zero and a one, over all training words."""
+def _blocks(batches: Iterator[pa.RecordBatch], sent: Broadcast | None) -> Iterator[tuple[pa.RecordBatch, Counts]]:
+    """Blocks of the vocabulary with the counts of the slots they need."""
+    for batch in batches:
+        if sent:
+            yield from ((batch.slice(at, 8192), Counts(*sent.value)) for at in range(0, batch.num_rows, 8192))
+            continue
+        for row in batch.to_pylist():
+            parts = [(np.frombuffer(x["slots"], np.int64), np.frombuffer(x["seen"], np.float32)) for x in row["found"]]
+            parts.sort(key=lambda part: part[0][0])
+            slots, seen = (np.concatenate(x) for x in zip(*parts, strict=True))
+            with pa.ipc.open_stream(row["words"]) as words:
+                yield words.read_next_batch(), Counts(row["slot_bits"], seen.reshape(-1, 2), slots)
+
+
+def _sent_counts(vocabulary: DataFrame, slot_bits: int) -> np.ndarray:
+    """How often each slot saw a zero and a one, over all training words."""
+    size = PREDICTORS * 2 << slot_bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((PREDICTORS, SLOTS * 2))
+        table = np.zeros(size, np.float32)
         for batch in batches:
-            for at in range(0, batch.num_rows, 8192):
-                part = batch.slice(at, 8192)
-                # a word's weight grows slowly with its count, so that frequent words don't hide how others are spelt
-                weight = np.log2(1 + part.column("n").to_numpy())
-                for pieces in _pieces(part.column("word")):
-                    seen = [(slots * 2 + bit, weight[pieces.owners[on]]) for on, slots, bit, _ in _steps(pieces)]
-                    weights = np.concatenate([w for _, w in seen])
-                    for table, slots in zip(tables, np.concatenate([s for s, _ in seen], axis=1), strict=True):
-                        table += np.bincount(slots, weights, SLOTS * 2)
-        chunks = tables.astype(np.float32).reshape(-1, _CHUNK)
-        used = np.flatnonzero(chunks.any(1))
-        yield pa.record_batch([pa.array(used, pa.int64()), pa.array([chunks[i].tobytes() for i in used], pa.binary())], ["chunk", "counts"])
+            own = _teaching(batch.column("n").to_numpy())
+            for pieces in _pieces(batch.column("word")):
+                for on, slots, bit, _ in _steps(pieces, slot_bits):
+                    np.add.at(table, (slots * 2 + bit).ravel(), np.tile(own[pieces.owners[on]], PREDICTORS))
+        chunks = table.reshape(-1, _CHUNK)
+        for i in np.flatnonzero(chunks.any(1)):
+            yield pa.record_batch([pa.array([i], pa.int64()), pa.array([chunks[i].tobytes()], pa.binary())], ["chunk", "counts"])
 
     def add(group: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(x.as_buffer(), np.float32) for x in group["counts"])
         return pa.table({"chunk": group["chunk"][:1], "counts": [total.astype(np.float32).tobytes()]})
 
-    added = vocabulary.where("n > 0").select("word", "n").mapInArrow(count, "chunk long, counts binary").groupBy("chunk").applyInArrow(add, "chunk long, counts binary")
-    counts = np.zeros((PREDICTORS * SLOTS * 2 // _CHUNK, _CHUNK), np.float32)
-    for chunk, values in added.toLocalIterator():  # as large as the tables, whatever the corpus
+    # one table for each core, not for each partition
+    words = vocabulary.where("n > 0").select("word", "n").coalesce(vocabulary.sparkSession.sparkContext.defaultParallelism)
+    counts = np.zeros((size // _CHUNK, _CHUNK), np.float32)
+    for chunk, values in words.mapInArrow(count, "chunk long, counts binary").groupBy("chunk").applyInArrow(add, "chunk long, counts binary").toLocalIterator():
         counts[chunk] = np.frombuffer(values, np.float32)
-    return counts
+    return counts.reshape(-1, 2)
+
+
+def _joined_counts(vocabulary: DataFrame, slot_bits: int) -> DataFrame:
+    """Blocks of words, each with the counts of the slots that it needs. Each block tells the chunks of the tables
+    what it adds to them, and gets the sums back."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for part in (batch.slice(at, 8192) for batch in batches for at in range(0, batch.num_rows, 8192)):
+            own, parts = _teaching(part.column("n").to_numpy()), []
+            for pieces in _pieces(part.column("word")):
+                steps = [((slots * 2 + bit).ravel(), np.tile(own[pieces.owners[on]], PREDICTORS)) for on, slots, bit, _ in _steps(pieces, slot_bits)]
+                keys, at = np.unique(np.concatenate([k for k, _ in steps]), return_inverse=True)
+                parts.append((keys, np.bincount(at, np.concatenate([w for _, w in steps]))))
+            keys, weights = (np.concatenate(x) for x in zip(*parts, strict=True))
+            slots, at = np.unique(keys >> 1, return_inverse=True)
+            seen = np.bincount(at * 2 + (keys & 1), weights, 2 * len(slots)).astype(np.float32).reshape(-1, 2)
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, part.schema) as stream:
+                stream.write_batch(part)
+            chunks, first = np.unique(slots // _CHUNK, return_index=True)
+            ends = np.append(first[1:], len(slots))
+            yield pa.record_batch(
+                [
+                    pa.array([block] * (len(chunks) + 1)), pa.array([None, *chunks.tolist()], pa.int64()), pa.array([sink.getvalue().to_pybytes()] + [None] * len(chunks), pa.binary()),
+                    pa.array([None, *(slots[i:j].tobytes() for i, j in zip(first, ends, strict=True))], pa.binary()),
+                    pa.array([None, *(seen[i:j].tobytes() for i, j in zip(first, ends, strict=True))], pa.binary()),
+                ],
+                ["block", "chunk", "words", "slots", "seen"],
+            )
+            block += 1
+
+    def answer(group: pa.Table) -> pa.Table:
+        at = [np.frombuffer(x.as_buffer(), np.int64) % _CHUNK for x in group["slots"]]
+        seen = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in group["seen"]]).reshape(-1, 2)
+        total = np.stack([np.bincount(np.concatenate(at), seen[:, bit], _CHUNK) for bit in (0, 1)], 1).astype(np.float32)
+        return pa.table({"block": group["block"], "slots": group["slots"], "seen": pa.array([total[x].tobytes() for x in at], pa.binary())})
+
+    asked = vocabulary.mapInArrow(ask, "block long, chunk long, words binary, slots binary, seen binary").checkpoint()
+    answers = asked.where("chunk is not null").groupBy("chunk").applyInArrow(answer, "block long, slots binary, seen binary")
+    found = answers.groupBy("block").agg(F.collect_list(F.struct("slots", "seen")).alias("found"))
+    return asked.where("chunk is null").select("block", "words", F.lit(slot_bits).alias("slot_bits")).join(found, "block").checkpoint()
+
+
+def _sums(blocks: DataFrame, sent: Broadcast | None, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.Array, np.ndarray, Counts], None]) -> np.ndarray:
+    """An array to which ``add`` has added what all training words tell."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for part, counts in _blocks(batches, sent):
+            part = part.filter(pa.compute.greater(part.column("n"), 0))
+            add(sums, part.column("word"), part.column("n").to_numpy(), counts)
+        used = np.flatnonzero(sums)
+        yield pa.record_batch([pa.array(used), pa.array(sums.ravel()[used])], ["place", "value"])
+
+    found = blocks.mapInArrow(gather, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    sums = np.zeros(shape)
+    sums.ravel()[found["place"].to_numpy()] = found["value"].to_numpy()
+    return sums
+
+
+def fit_spelling(blocks: DataFrame, sent: Broadcast | None) -> Spelling:
+    """Learn how to mix the predictors' guesses from all training words. Each step goes to the minimum of a parabola
+    above the cost, so it never makes the mix worse."""
+    weights = np.full((_GATES, PREDICTORS), 0.3)
+
+    def slopes(sums: np.ndarray, words: pa.Array, n: np.ndarray, counts: Counts) -> None:
+        for inputs, bit, gate in _lessons(words, n, counts):
+            mixed = weights[gate] @ inputs
+            mixed = np.where(np.abs(mixed) < 1e-3, 1e-3, np.clip(mixed, -50, 50))
+            sums[gate, 0] += inputs @ (bit - 1 / (1 + np.exp(-mixed)))
+            sums[gate, 1:] += (inputs * (np.tanh(mixed / 2) / (2 * mixed))) @ inputs.T
+
+    for _ in range(WEIGHT_PASSES):
+        sums = _sums(blocks, sent, (_GATES, PREDICTORS + 1, PREDICTORS), slopes)
+        weights = weights + np.linalg.solve(sums[:, 1:] + np.eye(PREDICTORS), sums[:, 0, :, None])[..., 0]
+
+    def outcomes(sums: np.ndarray, words: pa.Array, n: np.ndarray, counts: Counts) -> None:
+        for inputs, bit, gate in _lessons(words, n, counts):
+            sums[gate] += np.bincount(_bucket(np.clip(weights[gate] @ inputs, -12, 12)) * 2 + bit, minlength=66).reshape(33, 2)
+
+    hits = _sums(blocks, sent, (_GATES, 33, 2), outcomes)
+    middle = 1 / (1 + np.exp(-(np.arange(33) / 2 - 7.75)))
+    corrected = (hits[..., 1] + 8 * middle) / (hits.sum(-1) + 8)
+    return Spelling(weights, np.log(corrected / (1 - corrected)))
 
 
 def _most_frequent(counted: DataFrame, size: int) -> DataFrame:
@@ -275,21 +383,24 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ends = texts.where("not held_out").count()
     total, distinct, once = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
     total, distinct = total + ends, distinct + bool(ends)
-    learning = vocabulary.where("n > 0").orderBy(F.xxhash64("hash"), "hash").limit(WEIGHT_WORDS).select("word").toArrow()
-    model = fit_spelling(_bit_counts(vocabulary), learning["word"].combine_chunks())
+    slot_bits = max(LEAST_SLOT_BITS, int(distinct).bit_length())
+    if slot_bits <= SENT_SLOT_BITS:
+        blocks, sent = vocabulary, docs.sparkSession.sparkContext.broadcast([slot_bits, _sent_counts(vocabulary, slot_bits)])
+    else:
+        blocks, sent = _joined_counts(vocabulary, slot_bits), None
+    model = fit_spelling(blocks, sent)
     new_share = (once + 1) / (total + 2)  # how often the next word is a new one
 
     def probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 8192):
-                part = batch.slice(at, 8192)
-                n = part.column("n").to_numpy()
-                # added as logarithms: a long word's probability is far below the smallest double
-                counted = np.log(np.maximum(n, 1) * (1 - new_share) / max(total, 1), where=n > 0, out=np.full(len(n), -np.inf))
-                score = np.logaddexp(counted, np.log(new_share) - spell_bits(part.column("word"), model) * np.log(2)) / np.log(10)
-                yield pa.record_batch([part.column("hash"), part.column("n"), pa.array(np.log10((n + 1) / (total + distinct + 1))), pa.array(score)], ["hash", "n", "base", "score"])
-
-    priced = vocabulary.mapInArrow(probabilities, "hash long, n long, base double, score double").checkpoint()
+        for part, bit_counts in _blocks(batches, sent):
+            n = part.column("n").to_numpy()
+            # added as logarithms: a long word's probability is far below the smallest double
+            counted = np.log(np.maximum(n, 1) * (1 - new_share) / max(total, 1), where=n > 0, out=np.full(len(n), -np.inf))
+            spelt = np.log(new_share) - spell_bits(part.column("word"), model, bit_counts) * np.log(2)
+            base = np.log10((n + 1) / (total + distinct + 1))
+            yield pa.record_batch([part.column("hash"), part.column("n"), pa.array(base), pa.array(np.logaddexp(counted, spelt) / np.log(10))], ["hash", "n", "base", "score"])
+
+    priced = blocks.mapInArrow(probabilities, "hash long, n long, base double, score double").checkpoint()
     end_base = float(np.log10((ends + 1) / (total + distinct + 1)))
     end_score = float(np.log10(max((1 - new_share) * ends / max(total, 1), 1 / (total + 2))))
     spark = docs.sparkSession

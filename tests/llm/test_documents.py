@@ -179,6 +179,9 @@ def test_scores_do_not_depend_on_what_is_sent_to_tasks(spark, copies, monkeypatc
     monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 20)
     joined = sorted(map(tuple, score_texts(docs).drop("bits_per_byte").collect()))
     assert np.allclose(np.array(joined, float), np.array(whole, float), rtol=1e-9)
+    monkeypatch.setattr(language_model, "SENT_SLOT_BITS", 0)
+    joined = sorted(map(tuple, score_texts(docs).drop("bits_per_byte").collect()))
+    assert np.allclose(np.array(joined, float), np.array(whole, float), rtol=1e-4)
 
 
 def test_every_letter_of_a_long_word_costs(spark):
