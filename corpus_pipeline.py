@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from editlake.llm.decontamination import find_leaks
 from editlake.llm.jobs import tokenizer_file
 from editlake.llm.near_duplicates import join_similar
-from editlake.llm.packing import pack_documents, piece_digests
+from editlake.llm.packing import pack_documents
 from editlake.llm.quality import score_quality
 from editlake.llm.repeats import remove_repeats
 from editlake.session import new_work_dir
@@ -45,8 +45,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 1024 tokens."""
-    return piece_digests(pack_documents(docs, tokenizer_file("byte_bpe_50k.json")))
+    """Pack what is left into sequences of 1024 tokens. Each piece has its token ids."""
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [

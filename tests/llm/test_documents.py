@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from editlake.llm import decontamination, language_model, packing, quality, token_counts
 from editlake.llm.language_model import score_texts
 from editlake.llm.near_duplicates import join_similar
@@ -127,6 +128,14 @@ def test_packing_keeps_every_id_once(spark, copies):
     assert max(used) <= 1024 and sum(u < 1024 for u in used) <= 1
 
 
+def test_corpus_pipeline_returns_the_tokens(spark):
+    pieces = corpus_pipeline.pack(spark, spark.createDataFrame([(1, "Some text."), (2, "another " * 2000)], SCHEMA), "").collect()
+    encoding, found = packing.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), {1: [], 2: []}
+    for p in sorted(pieces, key=lambda p: p["start"]):
+        found[p["doc_id"]] += np.frombuffer(p["ids"], "<u4").tolist()
+    assert {i: encoding.decode(ids[:-1]) for i, ids in found.items()} == {1: "Some text.", 2: "another " * 2000}
+
+
 def test_quality_is_learnt_from_labels_not_held_out(spark):
     draw = random.Random(2)
     # good texts are sentences, bad ones carry marks after every word
