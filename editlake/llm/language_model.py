@@ -401,6 +401,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([part.column("hash"), part.column("n"), pa.array(base), pa.array(np.logaddexp(counted, spelt) / np.log(10))], ["hash", "n", "base", "score"])
 
     priced = blocks.mapInArrow(probabilities, "hash long, n long, base double, score double").checkpoint()
+    if sent:
+        sent.destroy()  # each executor has copies of it on disk
     end_base = float(np.log10((ends + 1) / (total + distinct + 1)))
     end_score = float(np.log10(max((1 - new_share) * ends / max(total, 1), 1 / (total + 2))))
     spark = docs.sparkSession
