@@ -6,11 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from editlake.llm.centroids import cluster_vectors
 from editlake.llm.decontamination import find_leaks
+from editlake.llm.filter_audit import audit_filters
 from editlake.llm.html_text import extract_text
 from editlake.llm.language_model import score_texts
 from editlake.llm.near_duplicates import join_similar
 from editlake.llm.packing import pack_documents, piece_digests
+from editlake.llm.private_data import find_private_data, span_digests
 from editlake.llm.quality import score_quality
 from editlake.llm.repeats import remove_repeats, text_digests
 from editlake.llm.token_counts import count_tokens
@@ -69,3 +72,18 @@ def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability of every document under a language model of the corpus."""
     return score_texts(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings assigned to 16 centroids, to balance a training mix by topic."""
+    return cluster_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold e-mail and IP addresses, card and phone numbers, keys and passwords."""
+    return span_digests(find_private_data(_table(spark, tables_dir, "documents")))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in each order, by language, to choose and drop filters on evidence."""
+    return audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
