@@ -1,10 +1,9 @@
 """One entry point per query: ``job(spark, tables_dir) -> DataFrame``.
 
 ``tables_dir`` holds the given tables as ``<name>.parquet``.  Report jobs
-read them and return a lazy DataFrame.  Load jobs copy the edit, dead-letter
-and archive tables into a fresh warehouse under the session's
-``spark.checkpoint.dir`` (reducing the edit tables to one row per event on the
-way in), run the load there, and return its result.
+read them and return a lazy DataFrame.  Load jobs lay a new warehouse under the session's
+``spark.checkpoint.dir`` over the given tables, run the load there, and return its result.
+The given tables are read in place; only what the load touches is written.
 """
 
 from __future__ import annotations
@@ -39,9 +38,9 @@ def _bots(spark, d):
     return _t(spark, d, "bot_edits")
 
 
-def _warehouse(spark: SparkSession, tables_dir: str, purpose: str, archive: bool = False) -> Warehouse:
+def _warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:
     apply_job_conf(spark)
-    return Warehouse(spark, new_work_dir(spark, purpose)).import_tables(tables_dir, archive=archive)
+    return Warehouse(spark, new_work_dir(spark, purpose), base=tables_dir)
 
 
 # --------------------------------------------------------------- reports

@@ -204,9 +204,14 @@ def route_counts(raw: DataFrame, bot_flag: str = "truthy") -> DataFrame:
                  F.count_if(F.col("route") == "dead_letter").alias("dead_letter")))
 
 
+def run_hour(logical_time) -> Column:
+    """The hour window that a run with this logical time loads."""
+    return F.date_trunc("hour", F.lit(logical_time).cast("timestamp"))
+
+
 def assign_window(df: DataFrame, logical_time) -> DataFrame:
     """Stamp rows with the run's hour: ``window_start`` is the logical time floored to the hour."""
-    return df.withColumn("window_start", F.date_trunc("hour", F.lit(logical_time).cast("timestamp")))
+    return df.withColumn("window_start", run_hour(logical_time))
 
 
 def select_window(raw: DataFrame, types: tuple[str, ...] = ("edit", "new")) -> DataFrame:
@@ -234,8 +239,9 @@ def edit_rows(routed: DataFrame, route: str) -> DataFrame:
     return routed.filter(F.col("route") == route).select(*EDIT_COLUMNS)
 
 
-def dead_letter_rows(routed: DataFrame) -> DataFrame:
-    return routed.filter(F.col("route") == "dead_letter").select("raw_payload", "error", "ingested_at")
+def dead_letter_rows(routed: DataFrame, *keep: str) -> DataFrame:
+    """The dead letters among routed rows, with any ``keep`` columns."""
+    return routed.filter(F.col("route") == "dead_letter").select("raw_payload", "error", "ingested_at", *keep)
 
 
 __all__ = [

@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def schema_error(schema: T.StructType, required: tuple[str, ...], value: Callable[[T.StructField], Column],
+                 fits: Callable[[Column, T.StructField], Column],
+                 present: Callable[[Column], Column] = Column.isNotNull) -> Column:
+    """``schema violation: <column>`` for the first column that breaks ``schema``, or null.
+
+    ``value`` gives a row's value for a field, ``present`` whether it is there and not null, and ``fits`` whether
+    it has the field's type.  A column breaks the schema when its value doesn't fit, or is absent though ``required``.
+    """
+    error = F.lit(None).cast("string")
+    for field in reversed(schema.fields):
+        bad = present(value(field)) & ~F.coalesce(fits(value(field), field), F.lit(False))
+        if field.name in required:
+            bad = bad | ~present(value(field))
+        error = F.when(bad, F.lit(f"schema violation: {field.name}")).otherwise(error)
+    return error
+
+
 def conform_schema(df: DataFrame, schema: T.StructType, required: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Split rows into those that fit ``schema`` and those that do not.
 
@@ -16,18 +35,8 @@ def conform_schema(df: DataFrame, schema: T.StructType, required: tuple[str, ...
     ``error`` (``schema violation: <first bad column>``) and ``ingested_at``,
     ready for the dead-letter table.
     """
-    checks = []
-    for field in schema.fields:
-        value = F.col(field.name)
-        cast = value.try_cast(field.dataType)
-        bad = value.isNotNull() & cast.isNull()
-        if field.name in required:
-            bad = bad | value.isNull()
-        checks.append((field.name, bad))
-    error = None
-    for name, bad in checks:
-        msg = F.lit(f"schema violation: {name}")
-        error = F.when(bad, msg) if error is None else error.when(bad, msg)
+    error = schema_error(schema, required, lambda field: F.col(field.name),
+                         lambda value, field: value.try_cast(field.dataType).isNotNull())
     flagged = df.withColumn("_schema_error", error)
     ok = flagged.filter(F.col("_schema_error").isNull()).select(
         *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -4,80 +4,76 @@ One load (``ingest_batch``) routes a batch of raw records, materialises the
 routed rows once (a reliable checkpoint, so a lost executor never forces a
 re-parse that could disagree with what was already written), then:
 
-1. archives the human and bot rows as JSON lines under the load's id,
-2. replaces the load's dead letters,
+1. archives the human and bot rows as JSON lines,
+2. stores the rejected records as dead letters,
 3. merges the human and bot rows into their tables, keeping the latest row
    per event and rewriting only the id blocks the batch touches.
 
-Every write is keyed by the load id or by the rows' own keys, so running a
-load again leaves every table as it was after the first run.
+Archive lines and dead letters have no key.  They belong to a run: an hour window, or one landing of feed pages.  However
+many loads overlap in a run, it holds each record as often as the load that has it most often.  A
+micro-batch of a stream instead has a load id of its own, and a replay of it replaces what it wrote.
+Either way, running a load again leaves every table as it was after the first run.
 """
 
 from __future__ import annotations
 
 import logging
-from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from editlake.operators.changes import (DEFAULT_SERVER_NAME, DEFAULT_WIKI, dead_letter_rows, edit_rows,
-                                        route_changes, routed_edits)
+from editlake.operators.changes import (DEFAULT_SERVER_NAME, DEFAULT_WIKI, assign_window, dead_letter_rows, edit_rows,
+                                        route_changes, routed_edits, run_hour)
 from editlake.operators.dedupe import dedupe_latest, dedupe_tables
 from editlake.schemas import EDIT_COLUMNS, ROUTED_COLUMNS
-from editlake.sources.archive import (archive_lines, archived_table, parse_archive_lines, read_archive, replay_archive,
-                                      write_archive)
+from editlake.sources.archive import (append_runs, archive_lines, archived_table, parse_archive_lines, read_archive,
+                                      replace_runs, replay_archive, window_run, write_archive)
 from editlake.sources.feed import cap_window, explode_pages
 from editlake.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _token(value) -> str:
-    text = value.isoformat() if isinstance(value, datetime) else str(value)
-    return text.replace(":", "_").replace("+", "_")
-
-
-def span_id(kind: str, rows: DataFrame, column: str) -> str:
-    """A load id from the range that a batch covers: the same batch replaces itself, others are kept."""
-    low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return _token(f"{kind}__{low}__{high}".replace(" ", "T"))
-
-
-def ingest_batch(raw: DataFrame, wh: Warehouse, load_id: str, wiki: str = DEFAULT_WIKI,
+def ingest_batch(raw: DataFrame, wh: Warehouse, load_id: str | None = None, wiki: str = DEFAULT_WIKI,
                  server_name: str = DEFAULT_SERVER_NAME, bot_flag: str = "truthy",
-                 keep: tuple[str, ...] = (), run=None) -> DataFrame:
+                 keep: tuple[str, ...] = (), run: Column | None = None) -> DataFrame:
     """Route, archive and load one batch of raw records; returns the routed rows.
 
     ``raw`` has ``payload``, ``window_start`` and ``ingested_at`` (plus any
-    ``keep`` columns to carry into the result).  The batch is one run of the
-    loader, archived under the run name ``run`` (default: the load id), by
-    window date.  An empty batch writes nothing.
+    ``keep`` columns to carry into the result).  ``run`` names the run of each record, by default its hour window.
+    Records are added to their runs; with a ``load_id`` they are stored under it instead and replace
+    what an earlier load with this id wrote.  An empty batch writes nothing.
     """
-    observation = Observation(f"load_{load_id}")
-    counted = route_changes(raw, wiki, server_name, bot_flag, keep=keep).observe(
+    observation = Observation(f"load_{load_id or 'runs'}")
+    named = raw.withColumn("_run", window_run(F.col("window_start")) if run is None else run)
+    counted = route_changes(named, wiki, server_name, bot_flag, keep=(*keep, "_run")).observe(
         observation,
         F.count(F.lit(1)).alias("fetched"),
         F.count_if(F.col("route") == "human").alias("human"),
         F.count_if(F.col("route") == "bot").alias("bot"),
         F.count_if(F.col("route") == "dead_letter").alias("dead_letter"))
-    routed = counted.checkpoint(eager=True)
+    stored = counted.checkpoint(eager=True)
+    routed = stored.drop("_run")
     log.info("load %s routed %s", load_id, observation.get)
     if routed.isEmpty():
         return routed
-    write_archive(routed, wh.path("archive"), load_id, load_id if run is None else run)
-    wh.write_dead_letters(dead_letter_rows(routed), load_id)
+    if load_id is None:
+        append_runs(stored, wh.path("archive"), F.col("_run"))
+        wh.add_dead_letters(dead_letter_rows(stored, "_run").withColumnRenamed("_run", "load_id"))
+    else:
+        write_archive(stored, wh.path("archive"), load_id, load_id if run is None else F.col("_run"))
+        wh.write_dead_letters(dead_letter_rows(routed), load_id)
     for route, table in (("human", "human_edits"), ("bot", "bot_edits")):
         wh.merge_edits(table, edit_rows(routed, route))
     return routed
 
 
-def hourly_ingest(raw: DataFrame, wh: Warehouse, window, wiki: str = DEFAULT_WIKI,
+def hourly_ingest(raw: DataFrame, wh: Warehouse, logical_time, wiki: str = DEFAULT_WIKI,
                   server_name: str = DEFAULT_SERVER_NAME, bot_flag: str = "truthy") -> DataFrame:
-    """Load every raw record of one hour window (repeats included)."""
-    batch = raw.filter(F.col("window_start") == F.lit(window))
-    return ingest_batch(batch, wh, f"window__{_token(window)}", wiki, server_name, bot_flag)
+    """Load every raw record of the hour window that holds ``logical_time`` (repeats included)."""
+    batch = assign_window(raw.filter(F.col("window_start") == run_hour(logical_time)), logical_time)
+    return ingest_batch(batch, wh, None, wiki, server_name, bot_flag)
 
 
 def edit_tables(wh: Warehouse) -> DataFrame:
@@ -90,7 +86,7 @@ def backfill_ingest(raw: DataFrame, wh: Warehouse, wiki: str = DEFAULT_WIKI,
                     server_name: str = DEFAULT_SERVER_NAME, bot_flag: str = "truthy",
                     load_id: str | None = None) -> DataFrame:
     """Load every window of ``raw`` at once; returns the edit tables afterwards."""
-    ingest_batch(raw, wh, load_id or span_id("backfill", raw, "window_start"), wiki, server_name, bot_flag)
+    ingest_batch(raw, wh, load_id, wiki, server_name, bot_flag)
     return edit_tables(wh)
 
 
@@ -104,7 +100,6 @@ def feed_page_ingest(pages: DataFrame, wh: Warehouse, wiki: str = DEFAULT_WIKI,
                      server_name: str = DEFAULT_SERVER_NAME, bot_flag: str = "truthy",
                      max_pages: int | None = None, load_id: str | None = None) -> DataFrame:
     """Unpack landed pages and load their records; returns landing_id plus the routed rows."""
-    load_id = load_id or span_id("pages", pages, "landing_id")
     return ingest_batch(landed_changes(pages, max_pages), wh, load_id, wiki, server_name, bot_flag,
                         keep=("landing_id",), run=landing_run())
 
@@ -117,7 +112,7 @@ def landing_run():
 def edit_table_upsert(raw: DataFrame, wh: Warehouse, wiki: str = DEFAULT_WIKI,
                       server_name: str = DEFAULT_SERVER_NAME, bot_flag: str = "truthy") -> DataFrame:
     """Merge the human-routed records of ``raw`` into the human table; returns the table."""
-    wh.merge_edits("human_edits", routed_edits(raw, "human", wiki, server_name, bot_flag))
+    wh.merge_edits("human_edits", routed_edits(raw, "human", wiki, server_name, bot_flag).checkpoint())
     return wh.edits("human_edits")
 
 
@@ -135,8 +130,7 @@ def dead_letter_reprocess(wh: Warehouse, wiki: str = DEFAULT_WIKI, server_name:
         .checkpoint(eager=True)
     for route, table in (("human", "human_edits"), ("bot", "bot_edits")):
         wh.merge_edits(table, edit_rows(routed, route))
-    run = span_id("reprocess", routed, "ingested_at")
-    write_archive(routed, wh.path("archive"), run, run)
+    append_runs(routed, wh.path("archive"), F.concat(F.lit("reprocess__"), F.date_format("ingested_at", "yyyy-MM-dd")))
     still_dead = routed.filter(F.col("route") == "dead_letter").select("raw_payload", "error", "ingested_at",
                                                                      "load_id")
     untouched = stored.filter(F.col("raw_payload").isNull())
@@ -145,10 +139,12 @@ def dead_letter_reprocess(wh: Warehouse, wiki: str = DEFAULT_WIKI, server_name:
 
 
 def archive_runs(raw: DataFrame, wh: Warehouse, wiki: str = DEFAULT_WIKI, server_name: str = DEFAULT_SERVER_NAME,
-                 bot_flag: str = "truthy", load_id: str | None = None) -> DataFrame:
-    """Archive the human and bot rows of every run in ``raw``; returns the archive read back."""
-    routed = route_changes(raw, wiki, server_name, bot_flag)
-    write_archive(routed, wh.path("archive"), load_id or span_id("archive", raw, "window_start"))
+                 bot_flag: str = "truthy") -> DataFrame:
+    """Archive the human and bot rows of every hour window in ``raw``; returns the archive read back.
+
+    The windows' earlier lines are replaced, so ``raw`` must hold all records of each window it has.
+    """
+    replace_runs(route_changes(raw, wiki, server_name, bot_flag), wh.path("archive"), raw)
     lines = read_archive(wh.spark, wh.path("archive"))
     parsed = parse_archive_lines(lines)
     return parsed.filter("_ok").select("ds", "run_id", "route", *EDIT_COLUMNS)

@@ -2,9 +2,13 @@
 
 Every routed human or bot row becomes one JSON object line: the 17 edit
 fields (nulls written as null, times as ISO-8601 UTC text) and ``route``.
-Lines are stored as text under ``load_id`` (the load that wrote them), then
-``ds`` (the run's window date) and ``run_id`` (derived from the run's window
-and load time), so rewriting a load replaces exactly its lines.
+Lines are stored as text by ``ds`` (the run's date) and ``run_id``.  There are two ways
+to write them:
+
+* by run (``append_runs``, ``replace_runs``): all loads of an hour window share the window's run.  A load adds the lines
+  that the run lacks, or replaces the run as a whole, and leaves other runs alone.  These lie under ``load_id=runs``.
+* by load (``write_archive``): a micro-batch of a stream has a folder of its own, which a replay of it replaces.
+
 Replaying the archive rebuilds both edit tables.
 """
 
@@ -16,53 +20,98 @@ from pyspark.sql import types as T
 
 from editlake.functions import variant as V
 from editlake.functions.timefmt import iso_utc, run_token
+from editlake.operators import conform
+from editlake.operators.repeats import missing_rows
 from editlake.schemas import EDIT_COLUMNS, EDIT_REQUIRED, EDIT_SCHEMA
+from editlake.session import path_exists
 
 _TIME_COLUMNS = {"event_timestamp", "publisher_ts", "ingested_at", "window_start"}
 
 
-def run_id(window_start: Column, ingested_at: Column) -> Column:
-    """Run id of a load run, one per (window_start, ingested_at) pair."""
-    return F.concat(F.lit("load__"), F.coalesce(run_token(window_start), F.lit("none")),
-                    F.lit("__"), run_token(ingested_at))
+#: The folder of runs that several loads can write to.
+SHARED_RUNS = "load_id=runs"
+
+
+def window_run(window_start: Column) -> Column:
+    """The run of an hour window, whenever and however often it is loaded."""
+    return F.concat(F.lit("window__"), F.coalesce(run_token(window_start), F.lit("none")))
 
 
 def archive_lines(routed_edits: DataFrame, run: Column | None = None) -> DataFrame:
     """Archive lines (``ds``, ``run_id``, ``line``) of routed human and bot rows.
 
-    ``run`` names each row's run; by default a run is one
-    (window_start, ingested_at) pair.
+    ``run`` names each row's run; by default a run is one hour window.  Its date is
+    that of the window, or of the load where there is no window.
     """
     fields = [iso_utc(F.col(c)).alias(c) if c in _TIME_COLUMNS else F.col(c) for c in EDIT_COLUMNS]
     line = F.to_json(F.struct(*fields, F.col("route")), {"ignoreNullFields": "false"})
-    run = run_id(F.col("window_start"), F.col("ingested_at")) if run is None else run
+    run = window_run(F.col("window_start")) if run is None else run
     return routed_edits.select(
-        F.date_format("window_start", "yyyy-MM-dd").alias("ds"),
+        F.date_format(F.coalesce("window_start", "ingested_at"), "yyyy-MM-dd").alias("ds"),
         F.translate(run, ":+", "__").alias("run_id"),
         line.alias("line"))
 
 
+def _edit_lines(routed: DataFrame, run: Column | str | None) -> DataFrame:
+    edits = routed.filter(F.col("route").isin("human", "bot"))
+    return archive_lines(edits, F.lit(run) if isinstance(run, str) else run)
+
+
+def _write_lines(lines: DataFrame, path: str, mode: str, overwrite: str = "static") -> None:
+    # One run can be large, so that several tasks write it.
+    (lines.hint("rebalance", "ds", "run_id").select("line", "ds", "run_id").write.mode(mode)
+     .option("partitionOverwriteMode", overwrite).partitionBy("ds", "run_id").text(path))
+
+
 def write_archive(routed: DataFrame, path: str, load_id: str, run: Column | str | None = None) -> None:
-    """Archive the human and bot rows of a routed batch; runs without edits write nothing.
+    """Archive the human and bot rows of a load in a folder of its own, which writing it again replaces.
 
-    The load's lines live under ``<path>/load_id=<load_id>/ds=.../run_id=...``;
-    writing the same load again replaces that folder as a whole.  ``run``
-    names the run of each row (a column or one name for the whole load); by
-    default each (window_start, ingested_at) pair is its own run.
+    ``run`` names the run of each row (a column or one name for the whole load); by default a run is one hour window.
     """
-    edits = routed.filter(F.col("route").isin("human", "bot"))
-    lines = archive_lines(edits, F.lit(run) if isinstance(run, str) else run)
-    if run is None:
-        # Many small runs: each goes to one writer task (one file per run folder);
-        # the explicit count keeps them spread over all tasks.
-        tasks = int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lines = lines.repartition(tasks, "ds", "run_id")
-    else:
-        # One load can be a single large run, which several tasks then write.
-        lines = lines.hint("rebalance", "ds", "run_id")
-    (lines.select("line", "ds", "run_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("ds", "run_id").text(f"{path}/load_id={load_id}"))
+    _write_lines(_edit_lines(routed, run), f"{path}/load_id={load_id}", "overwrite")
+
+
+def _stored_runs(spark: SparkSession, path: str, runs: DataFrame) -> DataFrame:
+    """The stored lines of the ``runs`` (``ds``, ``run_id``)."""
+    schema = "value string, ds string, run_id string"
+    first, last = runs.agg(F.min("ds"), F.max("ds")).first()
+    # the dates prune folders, the join picks the runs
+    return (spark.read.schema(schema).text(path).filter(F.col("ds").between(first, last))
+            .join(runs, ["ds", "run_id"], "left_semi").select("ds", "run_id", F.col("value").alias("line")))
+
+
+def append_runs(routed: DataFrame, path: str, run: Column | str | None = None) -> None:
+    """Add a load's human and bot rows to their runs, each line as often as the load has it.
+
+    Lines that a run holds from an earlier or overlapping load are not added again.
+    """
+    spark, target = routed.sparkSession, f"{path}/{SHARED_RUNS}"
+    lines = _edit_lines(routed, run)
+    if path_exists(spark, target):
+        stored = _stored_runs(spark, target, lines.select("ds", "run_id").distinct())
+        if not stored.isEmpty():
+            lines = missing_rows(stored, lines)
+    _write_lines(lines, target, "append")
+
+
+def replace_runs(routed: DataFrame, path: str, windows: DataFrame) -> None:
+    """Archive whole hour windows: their lines replace what their runs held; other runs stay as they are.
+
+    ``windows`` has the ``window_start`` of everything loaded.  A window without human and bot rows writes nothing and loses
+    the lines it had.
+    """
+    spark, target = routed.sparkSession, f"{path}/{SHARED_RUNS}"
+    earlier, lines = path_exists(spark, target), _edit_lines(routed, None)
+    _write_lines(lines, target, "overwrite", "dynamic")
+    if not earlier:
+        return
+    hour = F.col("window_start")
+    runs = windows.select(F.date_format(hour, "yyyy-MM-dd").alias("ds"), window_run(hour).alias("run_id")).distinct()
+    # hours in which no record could be loaded are few
+    for row in runs.join(lines.select("ds", "run_id").distinct(), ["ds", "run_id"], "left_anti").collect():
+        folder = f"{target}/ds={row['ds']}/run_id={row['run_id']}"
+        if path_exists(spark, folder):
+            spark.createDataFrame([], "value string").write.mode("overwrite").text(folder)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -129,14 +178,8 @@ def fits_field(value: Column, field: T.StructField) -> Column:
 
 def schema_error(parsed: Column) -> Column:
     """The first reason why a parsed line breaks the declared schema, or null when it fits."""
-    error = F.when(~V.is_object(parsed), F.lit("not a JSON object"))
-    for field in EDIT_SCHEMA.fields:
-        value = V.key(parsed, field.name)
-        bad = V.has_value(value) & ~F.coalesce(fits_field(value, field), F.lit(False))
-        if field.name in EDIT_REQUIRED:
-            bad = bad | ~V.has_value(value)
-        error = error.when(bad, F.lit(f"schema violation: {field.name}"))
-    return error
+    violation = conform.schema_error(EDIT_SCHEMA, EDIT_REQUIRED, lambda field: V.key(parsed, field.name), fits_field, V.has_value)
+    return F.when(~V.is_object(parsed), F.lit("not a JSON object")).otherwise(violation)
 
 
 def audit_fields(lines: DataFrame, table_name: str) -> DataFrame:
