@@ -7,7 +7,8 @@
 * ``run_running_aggregate``: a stateful aggregation in update mode.  Each
   micro-batch writes the groups it changed into a log partitioned by batch id
   (overwritten on replay); the current result is the row of each group from
-  its newest batch.  State lives in the checkpoint (RocksDB state store), so a
+  its newest batch.  Every ``COMPACT_EVERY`` batches the log starts anew with all current groups, so it grows with
+  their number, not with time.  State lives in the checkpoint (RocksDB state store), so a
   restart neither loses nor double-counts rows.
 
 All jobs run with ``trigger(availableNow=True)``: they process everything
@@ -19,18 +20,21 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from editlake.session import path_exists
+
+#: Batches between two compactions of the log of a running aggregate.
+COMPACT_EVERY = 16
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+    return path_exists(spark, path) and fs.getFileStatus(jpath).isDirectory()
 
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType,
@@ -64,11 +68,22 @@ def run_foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], c
     query.awaitTermination()
 
 
-def run_running_aggregate(aggregated: DataFrame, log_path: str, checkpoint: str) -> None:
-    """Maintain a stateful aggregate; changed groups go to a log by batch id."""
+def run_running_aggregate(aggregated: DataFrame, log_path: str, checkpoint: str, keys: list[str],
+                          compact_every: int = COMPACT_EVERY) -> None:
+    """Maintain a stateful aggregate; changed groups (named by ``keys``) go to a log by batch id.
+
+    The log has two parts in turn.  The first batch of a part writes all current groups, which replaces what the part held
+    two turns ago; the other part stays as it is until the next turn, so that a replayed batch finds it.
+    """
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(log_path))
+        turn, place = divmod(batch_id, compact_every)
+        rows, overwrite = batch.withColumn("_batch", F.lit(batch_id)), "dynamic"
+        if place == 0:
+            overwrite, earlier = "static", f"{log_path}/part={(turn + 1) % 2}"
+            if turn and path_exists(batch.sparkSession, earlier):
+                rows = newest_groups(batch.sparkSession.read.parquet(earlier).unionByName(rows), keys).withColumn("_batch", F.lit(batch_id))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("_batch")
+         .parquet(f"{log_path}/part={turn % 2}"))
 
     _prepare(aggregated.sparkSession)
     query = (aggregated.writeStream.outputMode("update").foreachBatch(write_changes)
@@ -77,16 +92,20 @@ def run_running_aggregate(aggregated: DataFrame, log_path: str, checkpoint: str)
     query.awaitTermination()
 
 
-def current_groups(spark: SparkSession, log_path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The newest logged row of each group (the running aggregate's current value)."""
-    if not _is_dir(spark, log_path):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(log_path)
-    values = [c for c in schema.fieldNames() if c not in keys]
+def newest_groups(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each group from its newest batch."""
+    values = [c for c in log.columns if c not in (*keys, "_batch", "part")]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
     return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
+def current_groups(spark: SparkSession, log_path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The running aggregate's current value."""
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], schema)
+    return newest_groups(spark.read.parquet(log_path), keys).select(*schema.fieldNames())
+
+
 def append_files(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Append a stateless stream to Parquet files (the file sink commits each batch once)."""
     _prepare(stream.sparkSession)
@@ -94,7 +113,3 @@ def append_files(stream: DataFrame, path: str, checkpoint: str) -> None:
              .option("path", path).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-
-
-def key_cols(*names: str) -> list[Column]:
-    return [F.col(n) for n in names]

@@ -27,13 +27,13 @@ def _work(spark: SparkSession, purpose: str) -> str:
 
 def stream_change_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = _work(spark, "stream-change-ingest")
-    wh = Warehouse(spark, f"{work}/warehouse").import_tables(tables_dir, archive=False)
+    wh = Warehouse(spark, f"{work}/warehouse", base=tables_dir)
     return loads.stream_change_ingest(wh, _source(tables_dir, "raw_changes"), f"{work}/checkpoint")
 
 
 def stream_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = _work(spark, "stream-page-ingest")
-    wh = Warehouse(spark, f"{work}/warehouse").import_tables(tables_dir, archive=False)
+    wh = Warehouse(spark, f"{work}/warehouse", base=tables_dir)
     return loads.stream_page_ingest(wh, _source(tables_dir, "feed_pages"), f"{work}/checkpoint")
 
 

@@ -7,11 +7,12 @@ letters and archive lines are never written twice and the edit-table merge is
 idempotent.
 
 Feed pages are loaded per landing, and only once every page of the landing
-is present: pages 1..n, where the last has no continuation token or is the
-last page that the feed allows.  Pages wait
-in a pending table partitioned by landing id; a batch looks only at the
-landings it received pages for, so the work per batch does not grow with the
-history.
+is present: pages 1..n, where the last has no continuation token, or is as far as
+a fetch that is cut goes.  Pages that come after such a cut are loaded when they come.
+
+Pages that wait for others are kept in two folders in turn: each batch reads what the one before left and writes what still
+waits after it.  Loaded pages are gone from there two batches later, and a replayed batch finds what it read the
+first time.  Of loaded landings only the id, the last page and the load time are kept.
 """
 
 from __future__ import annotations
@@ -21,20 +22,27 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from editlake.operators.changes import DEFAULT_SERVER_NAME, DEFAULT_WIKI
 from editlake.plans.loads import edit_tables, ingest_batch, landed_changes, landing_run
 from editlake.schemas import FEED_PAGE_SCHEMA, RAW_CHANGE_SCHEMA, ROUTED_COLUMNS
+from editlake.session import path_exists
 from editlake.sources.feed import MAX_PAGES, explode_pages, page_records
 from editlake.sources.tables import Warehouse
-from editlake.streaming.core import _is_dir, run_foreach_batch, stream_files
+from editlake.streaming.core import run_foreach_batch, stream_files
 
-_LOADED_SCHEMA = T.StructType([T.StructField("landing_id", T.LongType()), T.StructField("_batch", T.StringType())])
+_PROGRESS_SCHEMA = T.StructType([T.StructField("landing_id", T.LongType()), T.StructField("last_page", T.IntegerType()),
+                                 T.StructField("load_time", T.TimestampType()), T.StructField("_batch", T.StringType())])
 
 
 def batch_key(checkpoint: str, batch_id: int) -> str:
     """Names a batch of the stream that keeps its progress in ``checkpoint``; later batches sort after it."""
-    return f"{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:16]}_{batch_id:010d}"
+    return f"{stream_key(checkpoint)}_{batch_id:010d}"
+
+
+def stream_key(checkpoint: str) -> str:
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
 
 def stream_change_ingest(wh: Warehouse, source: str, checkpoint: str, wiki: str = DEFAULT_WIKI,
@@ -50,44 +58,52 @@ def stream_change_ingest(wh: Warehouse, source: str, checkpoint: str, wiki: str
     return edit_tables(wh)
 
 
-def newly_complete_pages(batch: DataFrame, wh: Warehouse, key: str) -> DataFrame | None:
-    """Pages of the landings this batch completes (none loaded by an earlier batch).
+def _progress(wh: Warehouse, key: str) -> DataFrame:
+    """The last loaded page and the load time of each landing, as they were before the batch ``key``."""
+    path = wh.path("loaded_landings")
+    if not path_exists(wh.spark, path):
+        return wh.spark.createDataFrame([], _PROGRESS_SCHEMA).drop("_batch")
+    earlier = (F.col("_batch") < key) | ~F.col("_batch").startswith(key.split("_")[0])
+    return (wh.spark.read.schema(_PROGRESS_SCHEMA).parquet(path).filter(earlier)
+            .groupBy("landing_id").agg(F.max("last_page").alias("last_page"), F.min("load_time").alias("load_time")))
+
+
+def newly_complete_pages(batch: DataFrame, wh: Warehouse, checkpoint: str, batch_id: int,
+                         cut_at: int = MAX_PAGES) -> DataFrame | None:
+    """Pages that this batch makes loadable, or None; the others are kept for later batches.
 
-    The batch's pages are first added to the pending table; the landings the
-    batch completes are recorded once their load has been written, by
-    ``mark_loaded``.  Returns None when nothing completes.
+    ``cut_at`` is the page after which a fetch may have been cut, though the page has a continuation token.  A landing's pages get
+    the ``fetched_at`` of its first load, so that all its records have one load time.  Call ``mark_loaded`` once they are stored.
     """
-    spark = wh.spark
-    pending_path, loaded_path = wh.path("pending_pages"), wh.path("loaded_landings")
-    (batch.withColumn("_batch", F.lit(key)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("landing_id", "_batch").parquet(pending_path))
-    low, high = batch.agg(F.min("landing_id"), F.max("landing_id")).first()
-    if low is None:
-        return None
-    # the range prunes the pending table's partitions, the join picks the landings
-    touched = batch.select("landing_id").distinct()
-    schema = T.StructType(list(FEED_PAGE_SCHEMA.fields) + [T.StructField("_batch", T.StringType())])
-    pending = (spark.read.schema(schema).parquet(pending_path)
-               .filter(F.col("landing_id").between(low, high)).join(touched, "landing_id", "left_semi")
-               .dropDuplicates(["landing_id", "page_no"]).drop("_batch"))
-    status = (page_records(pending).groupBy("landing_id")
-              .agg(F.count(F.lit(1)).alias("n"), F.min("page_no").alias("lo"), F.max("page_no").alias("hi"),
-                   F.max_by("has_continue", "page_no").alias("last_continues")))
-    complete = status.filter((F.col("lo") == 1) & (F.col("n") == F.col("hi"))
-                             & (~F.col("last_continues") | (F.col("hi") >= MAX_PAGES)))
-    if _is_dir(spark, loaded_path):
-        earlier = (spark.read.schema(_LOADED_SCHEMA).parquet(loaded_path)
-                   .filter((F.col("_batch") < key) | ~F.col("_batch").startswith(key.split("_")[0])))
-        complete = complete.join(earlier, "landing_id", "left_anti")
-    complete = complete.select("landing_id").checkpoint()
-    if complete.isEmpty():
-        return None
-    return pending.join(complete, "landing_id", "left_semi")
+    spark, key = wh.spark, batch_key(checkpoint, batch_id)
+    columns = FEED_PAGE_SCHEMA.fieldNames()
+    folder = wh.path(f"waiting_pages/{stream_key(checkpoint)}")
+    before, after = f"{folder}/{(batch_id + 1) % 2}", f"{folder}/{batch_id % 2}"
+    pages = batch.select(*columns)
+    if batch_id and path_exists(spark, before):
+        pages = pages.unionByName(spark.read.schema(FEED_PAGE_SCHEMA).parquet(before))
+    pages = (pages.dropDuplicates(["landing_id", "page_no"]).join(_progress(wh, key), "landing_id", "left")
+             .withColumn("last_page", F.coalesce("last_page", F.lit(0))).filter("page_no > last_page").checkpoint())
+    # pages without a gap since the last loaded one; the window has numbers only, no bodies
+    place = F.row_number().over(Window.partitionBy("landing_id").orderBy("page_no"))
+    unbroken = (page_records(pages).select("landing_id", "page_no", "fetched_at", "has_continue")
+                .join(pages.select("landing_id", "page_no", "last_page", "load_time"), ["landing_id", "page_no"])
+                .withColumn("_place", place).filter("page_no = last_page + _place"))
+    ready = (unbroken.groupBy("landing_id")
+             .agg(F.max("page_no").alias("upto"), F.max_by("has_continue", "page_no").alias("_continues"),
+                  F.least(F.min("load_time"), F.min("fetched_at")).alias("first_fetched"))
+             .filter(~F.col("_continues") | (F.col("upto") >= cut_at)).drop("_continues"))
+    judged = pages.drop("last_page", "load_time").join(ready, "landing_id", "left").checkpoint()
+    loadable = F.coalesce(F.col("page_no") <= F.col("upto"), F.lit(False))
+    judged.filter(~loadable).select(*columns).write.mode("overwrite").parquet(after)
+    complete = judged.filter(loadable).withColumn("fetched_at", F.col("first_fetched")).select(*columns)
+    return None if complete.isEmpty() else complete
 
 
 def mark_loaded(pages: DataFrame, wh: Warehouse, key: str) -> None:
-    (pages.select("landing_id").distinct().withColumn("_batch", F.lit(key))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(wh.path("loaded_landings")))
+    (pages.groupBy("landing_id").agg(F.max("page_no").alias("last_page"), F.min("fetched_at").alias("load_time"))
+     .withColumn("_batch", F.lit(key)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_batch").parquet(wh.path("loaded_landings")))
 
 
 def stream_page_ingest(wh: Warehouse, source: str, checkpoint: str, wiki: str = DEFAULT_WIKI,
@@ -102,7 +118,7 @@ def stream_page_ingest(wh: Warehouse, source: str, checkpoint: str, wiki: str =
 
     def load(batch: DataFrame, batch_id: int) -> None:
         key = batch_key(checkpoint, batch_id)
-        pages = newly_complete_pages(batch, wh, key)
+        pages = newly_complete_pages(batch, wh, checkpoint, batch_id)
         if pages is None:
             return
         load_id = f"stream_pages__{key}"
@@ -113,7 +129,7 @@ def stream_page_ingest(wh: Warehouse, source: str, checkpoint: str, wiki: str =
         mark_loaded(pages, wh, key)
 
     run_foreach_batch(stream, load, checkpoint)
-    if not _is_dir(wh.spark, routed_path):
+    if not path_exists(wh.spark, routed_path):
         return wh.spark.createDataFrame([], "landing_id bigint").select(
             "landing_id", *[F.lit(None).alias(c) for c in ROUTED_COLUMNS]).limit(0)
     return wh.spark.read.parquet(routed_path).select("landing_id", *ROUTED_COLUMNS)
@@ -127,7 +143,7 @@ def stream_page_explode(wh: Warehouse, source: str, checkpoint: str,
 
     def unpack(batch: DataFrame, batch_id: int) -> None:
         key = batch_key(checkpoint, batch_id)
-        pages = newly_complete_pages(batch, wh, key)
+        pages = newly_complete_pages(batch, wh, checkpoint, batch_id)
         if pages is None:
             return
         (explode_pages(pages).withColumn("_batch", F.lit(key)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -136,7 +152,7 @@ def stream_page_explode(wh: Warehouse, source: str, checkpoint: str,
 
     run_foreach_batch(stream, unpack, checkpoint)
     cols = ["landing_id", "window_start", "page_no", "position", "payload", "ingested_at"]
-    if not _is_dir(wh.spark, out_path):
+    if not path_exists(wh.spark, out_path):
         return wh.spark.createDataFrame(
             [], "landing_id bigint, window_start timestamp, page_no int, position int, payload string, "
                 "ingested_at timestamp")

@@ -19,8 +19,8 @@ from editlake.functions.numeric import percent, ratio, round_half_away
 from editlake.operators.changes import with_route
 from editlake.operators.dedupe import _winner_struct
 from editlake.plans.reports import RISK_COLUMNS, scored_deletions
-from editlake.schemas import EDIT_COLUMNS, EDIT_SCHEMA
-from editlake.streaming.core import _is_dir, append_files, current_groups, run_running_aggregate
+from editlake.schemas import EDIT_COLUMNS
+from editlake.streaming.core import append_files, current_groups, run_running_aggregate
 
 
 def _whole() -> Window:
@@ -35,7 +35,7 @@ def stream_route_counts(raw_stream: DataFrame, work: str, bot_flag: str = "truth
         F.count_if(F.col("route") == "human").alias("human"),
         F.count_if(F.col("route") == "bot").alias("bot"),
         F.count_if(F.col("route") == "dead_letter").alias("dead_letter"))
-    run_running_aggregate(agg, f"{work}/log", f"{work}/checkpoint")
+    run_running_aggregate(agg, f"{work}/log", f"{work}/checkpoint", ["window_start", "ingested_at"])
     schema = T.StructType([T.StructField("window_start", T.TimestampType()),
                            T.StructField("ingested_at", T.TimestampType())]
                           + [T.StructField(c, T.LongType()) for c in ("fetched", "human", "bot", "dead_letter")])
@@ -52,7 +52,7 @@ def stream_hourly_ingestion(edits_stream: DataFrame, work: str) -> DataFrame:
                 F.count_if(F.col("is_minor") == F.lit(True)).alias("minor_edits"),
                 F.sum(d).alias("_sum"), F.count(d).alias("_n"),
                 F.sum(F.abs(d)).alias("total_bytes_changed")))
-    run_running_aggregate(agg, f"{work}/log", f"{work}/checkpoint")
+    run_running_aggregate(agg, f"{work}/log", f"{work}/checkpoint", ["window_start"])
     schema = T.StructType([T.StructField("window_start", T.TimestampType())]
                           + [T.StructField(c, T.LongType()) for c in
                              ("events_ingested", "anon_edits", "registered_edits", "minor_edits", "_sum", "_n",
@@ -67,12 +67,12 @@ def stream_dlq_errors(dead_stream: DataFrame, work: str) -> DataFrame:
     agg = dead_stream.groupBy("error").agg(F.count(F.lit(1)).alias("occurrences"),
                                            F.min("ingested_at").alias("first_seen"),
                                            F.max("ingested_at").alias("last_seen"))
-    run_running_aggregate(agg, f"{work}/log", f"{work}/checkpoint")
+    run_running_aggregate(agg, f"{work}/log", f"{work}/checkpoint", ["error"])
     schema = T.StructType([T.StructField("error", T.StringType()), T.StructField("occurrences", T.LongType()),
                            T.StructField("first_seen", T.TimestampType()),
                            T.StructField("last_seen", T.TimestampType())])
     cur = current_groups(dead_stream.sparkSession, f"{work}/log", ["error"], schema)
-    total = F.sum("occurrences").over(_whole())
+    total = cur.agg(F.sum("occurrences")).scalar()
     return (cur.select("error", "occurrences", "first_seen", "last_seen",
                        percent(F.col("occurrences"), total, 2).alias("pct_of_errors"))
             .orderBy(F.col("occurrences").desc(), F.col("error").asc_nulls_last()))
@@ -83,7 +83,7 @@ def stream_namespace_counts(edits_stream: DataFrame, work: str,
     d = F.col("byte_delta")
     agg = edits_stream.groupBy("namespace").agg(F.count(F.lit(1)).alias("total_edits"),
                                                 F.sum(d).alias("_sum"), F.count(d).alias("_n"))
-    run_running_aggregate(agg, f"{work}/log", f"{work}/checkpoint")
+    run_running_aggregate(agg, f"{work}/log", f"{work}/checkpoint", ["namespace"])
     schema = T.StructType([T.StructField("namespace", T.LongType())]
                           + [T.StructField(c, T.LongType()) for c in ("total_edits", "_sum", "_n")])
     cur = current_groups(edits_stream.sparkSession, f"{work}/log", ["namespace"], schema)
@@ -99,7 +99,7 @@ def stream_edit_war_scores(edits_stream: DataFrame, work: str, min_edits: int =
     pairs = (edits_stream.filter(F.col("namespace") == 0).groupBy("title", "user")
              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.abs(d)).alias("churn"),
                   F.count_if(d < 0).alias("reverts"), F.sum(d + 1).alias("growth")))
-    run_running_aggregate(pairs, f"{work}/log", f"{work}/checkpoint")
+    run_running_aggregate(pairs, f"{work}/log", f"{work}/checkpoint", ["title", "user"])
     schema = T.StructType([T.StructField("title", T.StringType()), T.StructField("user", T.StringType())]
                           + [T.StructField(c, T.LongType()) for c in ("n", "churn", "reverts", "growth")])
     cur = current_groups(edits_stream.sparkSession, f"{work}/log", ["title", "user"], schema)
@@ -121,12 +121,9 @@ def stream_edit_war_scores(edits_stream: DataFrame, work: str, min_edits: int =
 def stream_latest_per_event(edits_stream: DataFrame, work: str) -> DataFrame:
     """Latest row per event id under the dedupe order, however late a row arrives."""
     agg = edits_stream.groupBy("event_id").agg(F.max(_winner_struct(EDIT_COLUMNS)).alias("best"))
-    run_running_aggregate(agg, f"{work}/log", f"{work}/checkpoint")
-    spark = edits_stream.sparkSession
-    if not _is_dir(spark, f"{work}/log"):
-        return spark.createDataFrame([], EDIT_SCHEMA)
-    log = spark.read.parquet(f"{work}/log")
-    newest = log.groupBy("event_id").agg(F.max_by("best", "_batch").alias("best"))
+    run_running_aggregate(agg, f"{work}/log", f"{work}/checkpoint", ["event_id"])
+    best = T.StructType([T.StructField("event_id", T.StringType()), agg.schema["best"]])
+    newest = current_groups(edits_stream.sparkSession, f"{work}/log", ["event_id"], best)
     return newest.select(*[F.col("best")[c].alias(c) for c in EDIT_COLUMNS]).orderBy("event_id")
 
 

@@ -124,9 +124,8 @@ def test_page_ingest_waits_for_complete_landings(spark, sf001, work_dir, split_p
     wh = Warehouse(spark, f"{work_dir}/wh")
     first = SL.stream_page_ingest(wh, landing, f"{work_dir}/ckpt")
     pages = read_table(spark, sf001, "feed_pages")
-    multi_page = pages.groupBy("landing_id").count().filter("count > 1").count()
-    single = pages.groupBy("landing_id").count().filter("count = 1").count()
-    assert first.select("landing_id").distinct().count() <= single + 0 * multi_page
+    # every landing lacks its last page
+    assert first.count() == 0 and wh.edits("human_edits").count() == 0
     os.link(later, f"{landing}/b.parquet")
     got = SL.stream_page_ingest(wh, landing, f"{work_dir}/ckpt")
     expected = loads.feed_page_ingest(pages, Warehouse(spark, f"{work_dir}/batch"))
@@ -212,3 +211,74 @@ def test_streams_with_their_own_checkpoints_keep_each_others_dead_letters(spark,
         bad.selectExpr(*[f"'not json {name}' AS payload" if c == "payload" else c for c in bad.columns]).write.parquet(f"{work_dir}/{name}")
         SL.stream_change_ingest(wh, f"{work_dir}/{name}", f"{work_dir}/ckpt_{name}")
     assert sorted(r["raw_payload"] for r in wh.dead_letters().collect()) == ["not json a"] * 3 + ["not json b"] * 3
+
+
+def made_pages(spark, pages, landing=7):
+    """Made-up feed pages of one landing, one change each; a page has a token unless it is negative."""
+    from editlake.schemas import FEED_PAGE_SCHEMA
+    import datetime
+    import json
+    hour = datetime.datetime(2026, 2, 1, 10)
+    rows = []
+    for page in pages:
+        n = abs(page)
+        body = {"query": {"recentchanges": [{"rcid": 100 * landing + n, "title": f"P{n}", "user": "Ada", "type": "edit", "timestamp": "2026-02-01T10:30:00Z"},
+                                            {"rcid": n}]}}
+        rows.append((landing, hour, n, hour + datetime.timedelta(minutes=60 + n), json.dumps(body | ({"continue": {"rccontinue": f"t{n}"}} if page > 0 else {}))))
+    schema = "landing_id bigint, window_start timestamp, page_no int, fetched_at timestamp, body string"
+    return spark.createDataFrame(rows, schema).select(*FEED_PAGE_SCHEMA.fieldNames())
+
+
+def test_pages_after_a_cut_are_loaded_when_they_come(spark, work_dir):
+    from editlake.schemas import FEED_PAGE_SCHEMA
+    from editlake.sources.archive import read_archive
+    from editlake.sources.feed import explode_pages
+    landing, ckpt = f"{work_dir}/pages", f"{work_dir}/ckpt"
+    wh, unpacked = Warehouse(spark, f"{work_dir}/wh"), Warehouse(spark, f"{work_dir}/unpacked")
+    counts = []
+    # pages 1 to 20 look like a fetch that was cut; page 22 has to wait for 21; page 3 comes twice
+    for step in (list(range(1, 21)), [-22], [21, 3], [1]):
+        made_pages(spark, step).repartition(1).write.mode("append").parquet(landing)
+        counts.append((SL.stream_page_ingest(wh, landing, ckpt).count(), SL.stream_page_explode(unpacked, landing, f"{ckpt}2").count()))
+    assert counts == [(40, 40), (40, 40), (44, 44), (44, 44)]
+    pages = made_pages(spark, [*range(1, 22), -22])
+    assert rows(SL.stream_page_explode(unpacked, landing, f"{ckpt}2")) == rows(explode_pages(pages))
+    batch = Warehouse(spark, f"{work_dir}/batch")
+    assert rows(SL.stream_page_ingest(wh, landing, ckpt)) == rows(loads.feed_page_ingest(pages, batch))
+    assert rows(wh.dead_letters()) == rows(batch.dead_letters())
+    assert rows(loads.edit_tables(wh)) == rows(loads.edit_tables(batch))
+    assert rows(read_archive(spark, wh.path("archive"))) == rows(read_archive(spark, batch.path("archive")))
+    # nothing waits any more
+    assert spark.read.schema(FEED_PAGE_SCHEMA).parquet(f"{wh.path('waiting_pages')}/*/1").count() == 0
+
+
+def test_a_replayed_page_batch_finds_what_it_read_before(spark, work_dir):
+    wh, ckpt = Warehouse(spark, work_dir), f"{work_dir}/ckpt"
+
+    def take(pages, batch_id, done):
+        found = SL.newly_complete_pages(made_pages(spark, pages), wh, ckpt, batch_id)
+        if found is not None and done:
+            SL.mark_loaded(found, wh, SL.batch_key(ckpt, batch_id))
+        return [] if found is None else sorted(r["page_no"] for r in found.collect())
+
+    assert take([1, 2], 0, True) == []
+    assert [take([-3], 1, done) for done in (False, True, True)] == [[1, 2, 3]] * 3
+    assert take([2], 2, True) == []
+
+
+def test_log_of_running_results_is_compacted(spark, sf001, work_dir):
+    from editlake.streaming.core import current_groups, run_running_aggregate
+    dead = read_table(spark, sf001, "dead_letters")
+    dead.repartition(12).write.parquet(f"{work_dir}/dead")
+    counted = stream_files(spark, f"{work_dir}/dead", DEAD_LETTER_SCHEMA, max_files_per_trigger=1).groupBy("error").agg(F.count("*").alias("n"))
+    run_running_aggregate(counted, f"{work_dir}/log", f"{work_dir}/ckpt", ["error"], compact_every=3)
+    expected = dead.groupBy("error").agg(F.count("*").alias("n"))
+    assert rows(current_groups(spark, f"{work_dir}/log", ["error"], counted.schema)) == rows(expected)
+    # the last two turns at most
+    assert spark.read.parquet(f"{work_dir}/log").agg(F.min("_batch")).first()[0] >= 6
+    assert spark.read.parquet(f"{work_dir}/log").count() <= 6 * expected.count()
+
+
+def test_streamed_error_shares_need_no_window(spark, sf001, work_dir):
+    errors = SR.stream_dlq_errors(stream_files(spark, f"{sf001}/dead_letters.parquet", DEAD_LETTER_SCHEMA), work_dir)
+    assert "Window" not in errors._jdf.queryExecution().toString()
