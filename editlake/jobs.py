@@ -16,7 +16,7 @@ from editlake.operators.dedupe import dedupe_latest, dedupe_tables
 from editlake.plans import checks, loads
 from editlake.plans import reports as R
 from editlake.plans import heavy_hitters, page_history
-from editlake.session import apply_job_conf, new_work_dir
+from editlake.session import apply_job_conf, checkpoint_root, new_work_dir
 from editlake.sources import archive, feed
 from editlake.sources.tables import Warehouse, read_table
 
@@ -190,7 +190,9 @@ def deduped_edit_wars(spark, d):
 
 
 def deduped_editor_segments(spark, d):
-    return R.editor_segments(dedupe_latest(_human(spark, d)))
+    # stored, so that the table is reduced once for both the ranks and the number of editors
+    checkpoint_root(spark)
+    return R.segment_editors(R.editor_activity(dedupe_latest(_human(spark, d))).checkpoint())
 
 
 # -------------------------------------------------------- change handling

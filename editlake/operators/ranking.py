@@ -18,17 +18,15 @@ The formula needs only the rank and ``N``.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from editlake.session import checkpoint_root
 
+#: Bits for the place in a partition in the ids that Spark gives rows.
+PLACE_BITS = 33
+
 
 def ntile_of(rank: Column, total: Column, buckets: int = 4) -> Column:
     """``ntile(buckets)`` of 1-based ``rank`` among ``total`` rows."""
@@ -52,29 +50,16 @@ def global_ranked(df: DataFrame, order: list[Column], rank_col: str = "rank",
 
     The sorted, locally numbered rows are checkpointed to the shared
     checkpoint folder so that partition sizes and row numbers come from one
-    materialised result.
+    materialised result.  The result comes in ``order``.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-
-    # A closure, so it ships to Python workers by value.
-    def local_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        seen = 0
-        for batch in batches:
-            rows = batch.num_rows
-            idx = pa.array(range(seen + 1, seen + rows + 1), type=pa.int64())
-            pid = pa.array([part] * rows, type=pa.int32())
-            seen += rows
-            yield batch.append_column("_part", pid).append_column("_local", idx)
-
-    schema = T.StructType(ordered.schema.fields + [
-        T.StructField("_part", T.IntegerType(), False),
-        T.StructField("_local", T.LongType(), False),
-    ])
-    numbered = ordered.mapInArrow(local_index, schema).checkpoint(eager=True)
+    # the id holds the partition in its upper bits and the place in the partition in the lower ones
+    place = F.monotonically_increasing_id()
+    numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_id", place).checkpoint(eager=True)
+                .withColumn("_part", F.shiftright("_id", PLACE_BITS))
+                .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) + 1))
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: a bounded frame, so a single-partition window
     # and a broadcast join are safe.
@@ -84,4 +69,4 @@ def global_ranked(df: DataFrame, order: list[Column], rank_col: str = "rank",
                    F.lit(0)))
     ranked = numbered.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
     return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("bigint")) \
-        .drop("_part", "_local", "_offset")
+        .drop("_id", "_part", "_local", "_offset")

@@ -98,11 +98,15 @@ def editor_order() -> list[Column]:
 
 
 def editor_segments(edits: DataFrame, limit: int | None = 50) -> DataFrame:
-    """Registered editors ranked by edits, with their activity quartile.
+    """Registered editors ranked by edits, with their activity quartile."""
+    return segment_editors(editor_activity(edits), limit)
 
-    Quartiles are taken over all editors; the rank cut comes after.
+
+def segment_editors(editors: DataFrame, limit: int | None = 50) -> DataFrame:
+    """Rank the rows of ``editor_activity``, in order of rank.
+
+    Quartiles are taken over all editors; the rank cut comes after.  ``editors`` is read twice with a ``limit``.
     """
-    editors = editor_activity(edits)
     if limit is None:
         ranked = global_ranked(editors, editor_order())
         n_editors = ranked.count()
@@ -112,9 +116,9 @@ def editor_segments(edits: DataFrame, limit: int | None = 50) -> DataFrame:
         n_editors = editors.count()
         ranked = top_ranked(editors, editor_order(), limit)
     out = ranked.withColumn("editor_segment", quartile_label(ntile_of(F.col("rank"), F.lit(n_editors))))
-    return out.select("rank", "user", "total_edits", "unique_articles", "net_bytes_contributed",
-                      "minor_edits", "large_deletions", "large_additions", "editor_segment") \
-        .orderBy("rank")
+    out = out.select("rank", "user", "total_edits", "unique_articles", "net_bytes_contributed",
+                     "minor_edits", "large_deletions", "large_additions", "editor_segment")
+    return out if limit is None else out.orderBy("rank")
 
 
 def editor_segments_brief(edits: DataFrame, limit: int = 20) -> DataFrame:
@@ -308,18 +312,20 @@ def duplicate_rate(human: DataFrame, bots: DataFrame, approx: bool = False) -> D
 def cross_table_events(human: DataFrame, bots: DataFrame) -> DataFrame:
     """Event ids present in both tables, with row counts and editors on each side.
 
-    Both tables are tagged and grouped once by id (one shuffle, no join).
+    The shared ids are found first: they are few, and only their editors are gathered.
     """
     def tagged(df: DataFrame, side: str) -> DataFrame:
         return df.filter(F.col("event_id").isNotNull()).select("event_id", "user", F.lit(side).alias("_side"))
     both = tagged(human, "h").unionByName(tagged(bots, "b"))
     is_h, is_b = F.col("_side") == "h", F.col("_side") == "b"
+    shared = both.groupBy("event_id").agg(F.bool_or(is_h).alias("_h"), F.bool_or(is_b).alias("_b")).filter("_h and _b")
+    both = both.join(shared.select("event_id"), "event_id", "left_semi")
     g = (both.groupBy("event_id")
          .agg(F.count_if(is_h).alias("human_rows"),
               F.count_if(is_b).alias("bot_rows"),
               F.array_sort(F.collect_set(F.when(is_h, F.col("user")))).alias("human_users"),
               F.array_sort(F.collect_set(F.when(is_b, F.col("user")))).alias("bot_users")))
-    return g.filter((F.col("human_rows") > 0) & (F.col("bot_rows") > 0)).orderBy("event_id")
+    return g.orderBy("event_id")
 
 
 # ---------------------------------------------------------------- quality
@@ -418,16 +424,19 @@ def load_lag(edits: DataFrame) -> DataFrame:
 def missing_windows(human: DataFrame, bots: DataFrame, raw: DataFrame) -> DataFrame:
     """Hours inside the loaded span that neither edit table has, with raw rows waiting.
 
-    Everything here is at hour grain: the span expands to one row per hour
-    and the joins are between hour-level frames.
+    Everything here is at hour grain: the span expands to one row per day and then per hour, so that a
+    wrong date far from the others makes no huge array, and the joins are between hour-level frames.
     """
     loaded = (human.select("window_start").unionByName(bots.select("window_start"))
               .filter(F.col("window_start").isNotNull())
               .groupBy("window_start").agg(F.count(F.lit(1)).alias("_n")))
     span = loaded.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-    hours = span.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(F.date_trunc("hour", "lo"), F.col("hi"), F.expr("INTERVAL 1 HOUR")))
-        .alias("window_start"))
+    days = span.filter(F.col("lo").isNotNull()).select(
+        F.date_trunc("hour", "lo").alias("lo"), "hi",
+        F.explode(F.sequence(F.date_trunc("day", "lo"), F.col("hi"), F.expr("INTERVAL 1 DAY"))).alias("day"))
+    hours = (days.select("lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"), "day")
+             .select("lo", "hi", (F.col("day") + F.make_dt_interval(hours="h")).alias("window_start"))
+             .filter(F.col("window_start").between(F.col("lo"), F.col("hi"))).select("window_start"))
     gaps = hours.join(loaded, "window_start", "left_anti")
     waiting = raw.groupBy("window_start").agg(F.count(F.lit(1)).alias("raw_rows"))
     return (gaps.join(waiting, "window_start", "left")

@@ -49,3 +49,25 @@ def test_records_are_parsed_once(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     # enrichment validates the records first, which parses them for itself
     assert plan.count("parseJson") == (2 if name == "change_enrichment" else 1)
+
+
+def test_all_editors_are_sorted_once(spark, sf001):
+    ranked = jobs.editor_segments_all(spark, sf001)
+    assert "rangepartitioning" not in plan_of(ranked)
+    assert [r["rank"] for r in ranked.select("rank").collect()] == list(range(1, ranked.count() + 1))
+
+
+def test_only_shared_events_gather_their_editors(spark, sf001):
+    plan = plan_of(jobs.cross_table_events(spark, sf001))
+    assert plan.index("collect_set") < plan.index("LeftSemi")
+
+
+def test_a_wrong_date_makes_no_array_of_hours(spark):
+    import datetime
+    from edits import edit, edits_frame
+    from editlake.plans.reports import missing_windows
+    # made-up windows over a thousand years
+    dates = [datetime.datetime(1026, 1, 1, 10), datetime.datetime(2026, 1, 1, 12)]
+    edits = edits_frame(spark, [edit(event_id=str(i), window_start=d) for i, d in enumerate(dates)])
+    raw = spark.createDataFrame([], "window_start timestamp")
+    assert missing_windows(edits, edits.limit(0), raw).count() == (dates[1] - dates[0]) // datetime.timedelta(hours=1) - 1
