@@ -34,6 +34,8 @@ LOOSE = {
     "phone": r"(?<![A-Za-z0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![A-Za-z0-9])",
     "secret": r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{16,}+",
 }
+#: Every candidate holds one of these, and most texts none.
+WORTH_A_LOOK = r"[0-9@]|[\[(]at[\])]"
 #: Words before a candidate that speak for its kind.
 CUES = {
     "email": "mail|contact|write to|reach",
@@ -102,7 +104,7 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     found = [_matches(text, k, p, True) for k, p in STRICT.items()] + [_matches(text, k, p, False) for k, p in LOOSE.items()]
-    hits = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id"), F.flatten(F.array(*found)).alias("m"))
+    hits = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id"), F.when(text.rlike(WORTH_A_LOOK), F.flatten(F.array(*found))).alias("m"))
     hits = hits.select("row", "doc_id", F.explode_outer("m").alias("m")).select("row", "doc_id", "m.*").repartition("row")
 
     own = Window.partitionBy("row", "kind", "strict").orderBy("at")
