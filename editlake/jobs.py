@@ -256,6 +256,16 @@ def feed_page_ingest(spark, d):
     return loads.feed_page_ingest(_t(spark, d, "feed_pages"), wh)
 
 
+def warehouse_hourly_runs(spark, d):
+    wh = _warehouse(spark, d, "hourly-runs")
+    return loads.hourly_runs(_raw(spark, d), wh)
+
+
+def bot_account_correction(spark, d):
+    apply_job_conf(spark)
+    return loads.correct_bot_accounts(_human(spark, d), _bots(spark, d), Warehouse(spark, new_work_dir(spark, "bot-accounts")))
+
+
 def edit_table_upsert(spark, d):
     wh = _warehouse(spark, d, "edit-table-upsert")
     return loads.edit_table_upsert(_raw(spark, d), wh)
@@ -304,6 +314,18 @@ def page_revert_chains(spark, d):
     return page_history.page_revert_chains(_all_human(spark, d))
 
 
+def editor_conflicts(spark, d):
+    return page_history.editor_conflicts(_all_human(spark, d))
+
+
+def editor_sessions(spark, d):
+    return page_history.editor_sessions(_all_human(spark, d))
+
+
+def deletion_repairs(spark, d):
+    return page_history.deletion_repairs(_all_human(spark, d).unionByName(_bots(spark, d)))
+
+
 def article_velocity(spark, d):
     return page_history.article_velocity(_all_human(spark, d))
 

@@ -12,7 +12,7 @@ row per input partition before it moves, and no task ever holds a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editlake.schemas import EDIT_COLUMNS
@@ -21,7 +21,8 @@ from editlake.schemas import EDIT_COLUMNS
 LATEST_ORDER = ("ingested_at", "window_start", "revision_id", "event_timestamp")
 
 
-def _winner_struct(columns: list[str]):
+def latest_order(columns: list[str]) -> Column:
+    """A row's ``columns`` behind the keys that decide which row of an event is the latest: the largest struct."""
     keys = [F.col(c).alias(f"_o{i}") for i, c in enumerate(LATEST_ORDER)]
     row = [F.col(c).alias(c) for c in columns]
     return F.struct(*keys, *row)
@@ -36,7 +37,7 @@ def dedupe_latest(df: DataFrame, key: str = "event_id", group: tuple[str, ...] =
     """
     columns = list(columns or EDIT_COLUMNS)
     best = (df.groupBy(*group, key)
-            .agg(F.max(_winner_struct(columns)).alias("_best")))
+            .agg(F.max(latest_order(columns)).alias("_best")))
     return best.select(*group, *[F.col("_best")[c].alias(c) for c in columns])
 
 

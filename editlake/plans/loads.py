@@ -20,12 +20,12 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editlake.operators.changes import (DEFAULT_SERVER_NAME, DEFAULT_WIKI, assign_window, dead_letter_rows, edit_rows,
                                         route_changes, routed_edits, run_hour)
-from editlake.operators.dedupe import dedupe_latest, dedupe_tables
+from editlake.operators.dedupe import dedupe_latest, dedupe_tables, latest_order
 from editlake.schemas import EDIT_COLUMNS, ROUTED_COLUMNS
 from editlake.sources.archive import (append_runs, archive_lines, archived_table, parse_archive_lines, read_archive,
                                       replace_runs, replay_archive, window_run, write_archive)
@@ -34,6 +34,8 @@ from editlake.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
+ROUTE_TABLES = {"human": "human_edits", "bot": "bot_edits"}
+
 
 def ingest_batch(raw: DataFrame, wh: Warehouse, load_id: str | None = None, wiki: str = DEFAULT_WIKI,
                  server_name: str = DEFAULT_SERVER_NAME, bot_flag: str = "truthy",
@@ -45,28 +47,31 @@ def ingest_batch(raw: DataFrame, wh: Warehouse, load_id: str | None = None, wiki
     Records are added to their runs; with a ``load_id`` they are stored under it instead and replace
     what an earlier load with this id wrote.  An empty batch writes nothing.
     """
-    observation = Observation(f"load_{load_id or 'runs'}")
+    routed = _route_batch(raw, wiki, server_name, bot_flag, keep, run)
+    log.info("loaded %s as %s", _store_batch(routed, wh, load_id, run is not None), load_id or "runs")
+    return routed.drop("_run")
+
+
+def _route_batch(raw: DataFrame, wiki: str, server_name: str, bot_flag: str, keep: tuple[str, ...] = (), run: Column | None = None) -> DataFrame:
+    """The routed records, stored, with the name of their ``_run``."""
     named = raw.withColumn("_run", window_run(F.col("window_start")) if run is None else run)
-    counted = route_changes(named, wiki, server_name, bot_flag, keep=(*keep, "_run")).observe(
-        observation,
-        F.count(F.lit(1)).alias("fetched"),
-        F.count_if(F.col("route") == "human").alias("human"),
-        F.count_if(F.col("route") == "bot").alias("bot"),
-        F.count_if(F.col("route") == "dead_letter").alias("dead_letter"))
-    stored = counted.checkpoint(eager=True)
-    routed = stored.drop("_run")
-    log.info("load %s routed %s", load_id, observation.get)
-    if routed.isEmpty():
-        return routed
+    return route_changes(named, wiki, server_name, bot_flag, keep=(*keep, "_run")).checkpoint(eager=True)
+
+
+def _store_batch(routed: DataFrame, wh: Warehouse, load_id: str | None = None, named_runs: bool = True) -> dict[str, int]:
+    """Write what ``_route_batch`` gives to all tables; returns the number of records by route."""
+    counts = {r["route"]: r["count"] for r in routed.groupBy("route").count().collect()}
+    if not counts:
+        return counts
     if load_id is None:
-        append_runs(stored, wh.path("archive"), F.col("_run"))
-        wh.add_dead_letters(dead_letter_rows(stored, "_run").withColumnRenamed("_run", "load_id"))
+        append_runs(routed, wh.path("archive"), F.col("_run"))
+        wh.add_dead_letters(dead_letter_rows(routed, "_run").withColumnRenamed("_run", "load_id"))
     else:
-        write_archive(stored, wh.path("archive"), load_id, load_id if run is None else F.col("_run"))
+        write_archive(routed, wh.path("archive"), load_id, F.col("_run") if named_runs else load_id)
         wh.write_dead_letters(dead_letter_rows(routed), load_id)
-    for route, table in (("human", "human_edits"), ("bot", "bot_edits")):
+    for route, table in ROUTE_TABLES.items():
         wh.merge_edits(table, edit_rows(routed, route))
-    return routed
+    return counts
 
 
 def hourly_ingest(raw: DataFrame, wh: Warehouse, logical_time, wiki: str = DEFAULT_WIKI,
@@ -90,6 +95,54 @@ def backfill_ingest(raw: DataFrame, wh: Warehouse, wiki: str = DEFAULT_WIKI,
     return edit_tables(wh)
 
 
+def hourly_runs(raw: DataFrame, wh: Warehouse, wiki: str = DEFAULT_WIKI, server_name: str = DEFAULT_SERVER_NAME,
+                bot_flag: str = "truthy") -> DataFrame:
+    """Load all hour windows of ``raw`` as runs of their own, and report what each run changed, oldest first.
+
+    Per run: ``window_start``, its records by route (``human``, ``bot``, ``dead_letter``), and for both tables the events that it added and
+    those whose stored row it replaced. Runs don't depend on each other's order for what they leave behind, so they are loaded
+    at once, as ``backfill_ingest`` does; what each one found is worked out from the rows of every event, run after run.
+    """
+    routed = _route_batch(raw.withColumn("run", F.col("window_start")), wiki, server_name, bot_flag, keep=("run",))
+    table = F.when(F.col("route") == "bot", "bot").otherwise("human")
+    loaded = (routed.filter("route != 'dead_letter'").groupBy(table.alias("table"), "event_id", "run")
+              .agg(F.max(latest_order(EDIT_COLUMNS)).alias("row")))
+    events = loaded.select("table", "event_id").distinct()
+    held = [wh.edits(name).select(F.lit(route).alias("table"), "event_id", F.lit(None).cast("timestamp").alias("run"), latest_order(EDIT_COLUMNS).alias("row"))
+            for route, name in ROUTE_TABLES.items()]
+    # read before the load changes the tables
+    held = reduce(DataFrame.unionByName, held).join(events, ["table", "event_id"], "left_semi")
+    history = loaded.unionByName(held)
+    before = F.max("row").over(Window.partitionBy("table", "event_id").orderBy(F.col("run").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1))
+    history = history.withColumn("before", before).filter(F.col("run").isNotNull())
+    changes = [F.count_if((F.col("table") == t) & did).alias(f"{t}_{name}") for t in ROUTE_TABLES
+               for name, did in (("added", F.col("before").isNull()), ("replaced", F.col("row") > F.col("before")))]
+    changed = history.groupBy("run").agg(*changes).checkpoint()
+    _store_batch(routed, wh)
+    counts = routed.groupBy("run").agg(*[F.count_if(F.col("route") == r).alias(r) for r in ("human", "bot", "dead_letter")])
+    names = [f"{t}_{name}" for t in ROUTE_TABLES for name in ("added", "replaced")]
+    return (counts.join(changed, "run", "left").na.fill(0, names)
+            .select(F.col("run").alias("window_start"), "human", "bot", "dead_letter", *names).orderBy("window_start"))
+
+
+def correct_bot_accounts(human: DataFrame, bots: DataFrame, wh: Warehouse) -> DataFrame:
+    """Store all edits of an account in the table it belongs to; returns both tables.
+
+    An account is a bot when its lower-cased name contains 'bot', or when its latest edit is in the bot table (an edit
+    without a time is the earliest; of equally late ones, one in the bot table decides). Rows without a user stay where they are.
+    """
+    rows = human.select(*EDIT_COLUMNS, F.lit(False).alias("bot")).unionByName(bots.select(*EDIT_COLUMNS, F.lit(True).alias("bot")))
+    latest = F.max(F.struct("event_timestamp", "bot"))["bot"]
+    accounts = rows.filter(F.col("user").isNotNull()).groupBy("user").agg(latest.alias("latest"), F.bool_and("bot").alias("only_bot"), F.bool_or("bot").alias("some_bot"))
+    belongs = F.col("latest") | F.lower("user").contains("bot")
+    # only accounts with rows in the wrong table are joined; they are few
+    moved = accounts.select("user", belongs.alias("to_bot"), "only_bot", "some_bot").filter("if(to_bot, not only_bot, some_bot)").select("user", "to_bot")
+    placed = rows.join(moved, "user", "left").withColumn("bot", F.coalesce("to_bot", "bot"))
+    for is_bot, table in ((False, "human_edits"), (True, "bot_edits")):
+        wh.replace_edits(table, placed.filter(F.col("bot") == is_bot))
+    return edit_tables(wh)
+
+
 def landed_changes(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Change records of landed pages as raw rows, with their landing id."""
     rows = explode_pages(pages) if max_pages is None else cap_window(pages, max_pages)

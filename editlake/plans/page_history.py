@@ -1,7 +1,7 @@
-"""How single articles were edited over time: chains of reverts and the fastest spans.
+"""How single articles and editors went on over time: chains of reverts, feuds, repairs, sessions and fastest spans.
 
-A busy article can hold a large share of all edits. Its edits are therefore split by time: each task gets
-one span of one article, and only one small row per span is put in order over the whole article.
+A busy article or editor can hold a large share of all edits. Their edits are therefore split by time: each task gets
+one hour of one of them, and only one small row per hour is put in order over the whole history.
 """
 
 from __future__ import annotations
@@ -15,6 +15,14 @@ from editlake.session import checkpoint_root
 EDIT_ORDER = ("event_timestamp", "revision_id", "event_id")
 
 
+def _by_hour():
+    return Window.partitionBy("page").orderBy("hour")
+
+
+def _within_hour():
+    return Window.partitionBy("page", "hour").orderBy(*EDIT_ORDER)
+
+
 def _article_edits(edits: DataFrame) -> DataFrame:
     """The latest row per event of articles; ``page`` is a key that is never null, even for a null title.
 
@@ -29,6 +37,31 @@ def _undoes(delta: Column, before: Column) -> Column:
     return F.coalesce((delta != 0) & (F.try_add(delta, before) == 0), F.lit(False))
 
 
+def _with_neighbours(rows: DataFrame, *fields: str) -> DataFrame:
+    """Add ``before`` and ``after``: ``fields`` of the edits directly before and after on the same ``page``, or null.
+
+    ``page`` is what an edit belongs to, an article or an editor.
+    """
+    rows, value = rows.withColumn("hour", F.date_trunc("hour", "event_timestamp")), F.struct(*fields)
+    place = F.struct(*EDIT_ORDER)
+    hours = rows.groupBy("page", "hour").agg(F.min_by(value, place).alias("first"), F.max_by(value, place).alias("last"))
+    hours = hours.select("page", "hour", F.lag("last").over(_by_hour()).alias("hour_before"), F.lead("first").over(_by_hour()).alias("hour_after"))
+    return (rows.join(hours, ["page", "hour"])
+            .withColumn("before", F.coalesce(F.lag(value).over(_within_hour()), "hour_before"))
+            .withColumn("after", F.coalesce(F.lead(value).over(_within_hour()), "hour_after"))
+            .drop("hour_before", "hour_after"))
+
+
+def _number_runs(rows: DataFrame, starts: Column, name: str) -> DataFrame:
+    """Number the runs of edits of each page: 1, 2, ... in time order. A run begins where ``starts`` is true."""
+    rows = rows.withColumn("_starts", starts.cast("int"))
+    begun = F.sum("_runs").over(_by_hour().rowsBetween(Window.unboundedPreceding, -1))
+    hours = (rows.groupBy("page", "hour").agg(F.sum("_starts").alias("_runs"))
+             .select("page", "hour", F.coalesce(begun, F.lit(0)).alias("_begun")))
+    so_far = F.sum("_starts").over(_within_hour().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.join(hours, ["page", "hour"]).withColumn(name, F.col("_begun") + so_far).drop("_starts", "_begun")
+
+
 def page_revert_chains(edits: DataFrame) -> DataFrame:
     """Runs of consecutive edits of an article, each of which undoes the size change of the one before.
 
@@ -36,29 +69,13 @@ def page_revert_chains(edits: DataFrame) -> DataFrame:
     that goes back and forth), ``started_at`` and ``ended_at``. Edits without a size or with an unchanged
     size are in no chain.
     """
-    rows = _article_edits(edits).withColumn("hour", F.date_trunc("hour", "event_timestamp"))
-    place = F.struct(*EDIT_ORDER)
-    hours = rows.groupBy("page", "hour").agg(F.min_by(F.struct("byte_delta"), place).alias("first"),
-                                             F.max_by(F.struct("byte_delta"), place).alias("last"))
-    by_hour = Window.partitionBy("page").orderBy("hour")
-    hours = hours.select("page", "hour", F.lag("last").over(by_hour)["byte_delta"].alias("before_hour"),
-                         F.lead("first").over(by_hour)["byte_delta"].alias("after_hour"))
-    within = Window.partitionBy("page", "hour").orderBy(*EDIT_ORDER)
     delta = F.col("byte_delta")
-    # a struct tells an edit without a size from the end of the hour
-    before, after = (f(F.struct("byte_delta")).over(within) for f in (F.lag, F.lead))
-    rows = (rows.join(hours, ["page", "hour"])
-            .withColumn("before", F.when(before.isNull(), F.col("before_hour")).otherwise(before["byte_delta"]))
-            .withColumn("after", F.when(after.isNull(), F.col("after_hour")).otherwise(after["byte_delta"]))
-            .withColumn("undoes", _undoes(delta, F.col("before")))
-            .withColumn("undone", _undoes(F.col("after"), delta))
-            .filter("undoes or undone")
-            .withColumn("starts", F.when(F.col("undoes"), 0).otherwise(1)))
-    started = rows.groupBy("page", "hour").agg(F.sum("starts").alias("chains"))
-    earlier = F.sum("chains").over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
-    started = started.select("page", "hour", F.coalesce(earlier, F.lit(0)).alias("earlier"))
-    so_far = F.sum("starts").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (rows.join(started, ["page", "hour"]).withColumn("chain_no", F.col("earlier") + so_far)
+    rows = (_with_neighbours(_article_edits(edits), "byte_delta")
+            .withColumn("undoes", _undoes(delta, F.col("before.byte_delta")))
+            .withColumn("undone", _undoes(F.col("after.byte_delta"), delta))
+            .filter("undoes or undone"))
+    rows = _number_runs(rows, ~F.col("undoes"), "chain_no")
+    return (rows
             .groupBy("page", "chain_no")
             .agg(F.count(F.lit(1)).alias("edits"), F.count_distinct("user").alias("editors"),
                  F.max(F.abs(delta)).alias("bytes"), F.min("event_timestamp").alias("started_at"),
@@ -96,3 +113,59 @@ def article_velocity(edits: DataFrame, hours: int = 24, min_edits: int = 3) -> D
                  F.sum(F.abs(F.coalesce("byte_delta", F.lit(0)))).alias("peak_churn"))
             .select("page.title", "total_edits", F.timestamp_micros("start").alias("peak_start"), "peak_edits",
                     "peak_editors", "peak_churn"))
+
+
+def editor_conflicts(edits: DataFrame) -> DataFrame:
+    """Pairs of editors who undo each other's article edits.
+
+    An undo counts when it directly follows the undone edit and both have different, known editors. Per pair, named in order:
+    ``editor_a``, ``editor_b``, ``a_undid_b``, ``b_undid_a``, ``articles`` with such an undo, and ``first_at`` and ``last_at``, the times of
+    the first and last one.
+    """
+    by, of = F.col("user"), F.col("before.user")
+    undone = (_with_neighbours(_article_edits(edits), "byte_delta", "user")
+              .filter(_undoes(F.col("byte_delta"), F.col("before.byte_delta")) & (by != of))
+              .select("page", "event_timestamp", F.least(by, of).alias("editor_a"), F.greatest(by, of).alias("editor_b"), (by < of).alias("by_a")))
+    return (undone.groupBy("editor_a", "editor_b")
+            .agg(F.count_if("by_a").alias("a_undid_b"), F.count_if(~F.col("by_a")).alias("b_undid_a"),
+                 F.count_distinct("page").alias("articles"), F.min("event_timestamp").alias("first_at"),
+                 F.max("event_timestamp").alias("last_at")))
+
+
+def editor_sessions(edits: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Working sessions of registered editors: edits with at most ``gap_minutes`` between one and the next.
+
+    Per session: ``user``, ``started_at`` and ``ended_at`` (its first and last edit), ``edits``, ``pages`` and ``bytes_touched``.
+    """
+    checkpoint_root(edits.sparkSession)
+    rows = (dedupe_latest(edits).filter(F.col("user").isNotNull() & ~F.col("user_is_anon") & F.col("event_timestamp").isNotNull())
+            .select(F.struct("user").alias("page"), *EDIT_ORDER, "title", "byte_delta").checkpoint())
+    rows = _with_neighbours(rows, "event_timestamp")
+    pause = F.unix_micros("event_timestamp") - F.unix_micros("before.event_timestamp")
+    rows = _number_runs(rows, F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True)), "session")
+    return (rows.groupBy("page", "session")
+            .agg(F.min("event_timestamp").alias("started_at"), F.max("event_timestamp").alias("ended_at"),
+                 F.count(F.lit(1)).alias("edits"), F.count_distinct("title").alias("pages"),
+                 F.sum(F.abs(F.coalesce("byte_delta", F.lit(0)))).alias("bytes_touched"))
+            .select("page.user", "started_at", "ended_at", "edits", "pages", "bytes_touched"))
+
+
+def deletion_repairs(edits: DataFrame, min_bytes: int = 500) -> DataFrame:
+    """Deletions of more than ``min_bytes``, and the first later edit of the page that puts back as much.
+
+    Per deletion: ``event_id``, ``title``, ``user``, ``byte_delta``, ``deleted_at``, ``repaired_at``, ``repaired_by`` and ``minutes_open``, the whole minutes
+    in between; the last three are null while nobody has repaired it. A repair has the same size as its deletion, so the edits of a busy
+    page are split by size.
+    """
+    delta = F.col("byte_delta")
+    loss = F.when(delta > 0, -delta).otherwise(delta)
+    rows = dedupe_latest(edits).filter((loss < -min_bytes) & F.col("event_timestamp").isNotNull())
+    # from the latest edit to the earliest, so that the nearest repair is the last one seen
+    back = Window.partitionBy("title", "_loss").orderBy(*[F.col(c).desc_nulls_last() for c in EDIT_ORDER])
+    repair = F.last(F.when(delta > 0, F.struct("event_timestamp", "user")), ignorenulls=True)
+    rows = (rows.withColumn("_loss", loss)
+            .withColumn("repair", repair.over(back.rowsBetween(Window.unboundedPreceding, -1))).filter(delta < 0))
+    minutes = F.floor((F.unix_micros("repair.event_timestamp") - F.unix_micros("event_timestamp")) / 60_000_000)
+    return rows.select("event_id", "title", "user", "byte_delta", F.col("event_timestamp").alias("deleted_at"),
+                       F.col("repair.event_timestamp").alias("repaired_at"), F.col("repair.user").alias("repaired_by"),
+                       minutes.alias("minutes_open"))

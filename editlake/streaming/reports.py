@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from editlake.functions.labels import DEFAULT_PROJECT_LABEL, namespace_label, war_status
 from editlake.functions.numeric import percent, ratio, round_half_away
 from editlake.operators.changes import with_route
-from editlake.operators.dedupe import _winner_struct
+from editlake.operators.dedupe import latest_order
 from editlake.plans.reports import RISK_COLUMNS, scored_deletions
 from editlake.schemas import EDIT_COLUMNS
 from editlake.streaming.core import append_files, current_groups, run_running_aggregate
@@ -120,7 +120,7 @@ def stream_edit_war_scores(edits_stream: DataFrame, work: str, min_edits: int =
 
 def stream_latest_per_event(edits_stream: DataFrame, work: str) -> DataFrame:
     """Latest row per event id under the dedupe order, however late a row arrives."""
-    agg = edits_stream.groupBy("event_id").agg(F.max(_winner_struct(EDIT_COLUMNS)).alias("best"))
+    agg = edits_stream.groupBy("event_id").agg(F.max(latest_order(EDIT_COLUMNS)).alias("best"))
     run_running_aggregate(agg, f"{work}/log", f"{work}/checkpoint", ["event_id"])
     best = T.StructType([T.StructField("event_id", T.StringType()), agg.schema["best"]])
     newest = current_groups(edits_stream.sparkSession, f"{work}/log", ["event_id"], best)

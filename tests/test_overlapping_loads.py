@@ -150,3 +150,41 @@ def test_missing_rows_are_counted_not_compared(spark):
     assert sorted(map(repr, missing_rows(stored, loaded).collect())) == sorted(map(repr, spark.createDataFrame([("a", 1)] * 2 + [(None, 2), ("b", None)], "x string, y int").collect()))
     counts = {r["n"]: r["count"] for r in repeat_rows(spark.range(-1, 130).selectExpr("id AS n", "id AS k"), "k").groupBy("n").count().collect()}
     assert counts == {n: n for n in range(1, 130)}
+
+
+def test_hourly_runs_report_what_single_loads_change(spark, sf001, work_dir):
+    raw = read_table(spark, sf001, "raw_changes")
+    windows = [r[0] for r in raw.select("window_start").distinct().orderBy("window_start").limit(3).collect()]
+    again = raw.filter(F.col("window_start") == windows[0]).withColumn("window_start", F.lit(windows[2])).withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 9 HOURS"))
+    raw = raw.filter(F.col("window_start").isin(windows)).unionByName(again)
+    single, bulk = (Warehouse(spark, f"{work_dir}/{name}", base=sf001) for name in ("single", "bulk"))
+    expected = []
+    for window in windows:
+        tables = ("human_edits", "bot_edits")
+        before = [{r["event_id"]: r for r in single.edits(t).collect()} for t in tables]
+        routes = [r["route"] for r in loads.hourly_ingest(raw, single, window).collect()]
+        after = [{r["event_id"]: r for r in single.edits(t).collect()} for t in tables]
+        changed = [n for b, a in zip(before, after) for n in (len(a.keys() - b.keys()), sum(b[e] != a[e] for e in b))]
+        expected.append((window, *[routes.count(r) for r in ("human", "bot", "dead_letter")], *changed))
+    assert list(map(tuple, loads.hourly_runs(raw, bulk).collect())) == expected
+    assert any(row[5] for row in expected)
+
+    def kept(wh):
+        return [sorted(map(repr, df.collect())) for df in (loads.edit_tables(wh), wh.dead_letters(), read_archive(spark, wh.path("archive")))]
+    whole = kept(bulk)
+    assert whole == kept(single)
+    repeated = loads.hourly_runs(raw, bulk).collect()
+    assert kept(bulk) == whole and all(r["human_added"] == r["human_replaced"] == r["bot_added"] == 0 for r in repeated)
+
+
+def test_accounts_move_to_the_table_of_their_latest_edit(spark, work_dir):
+    at = lambda n: T0 + datetime.timedelta(minutes=n)
+    human = [("1", "Ada", 1), ("2", "Ada", 9), ("3", "Worker", 1), ("4", "CleanBOT", 1), ("5", None, 1), ("6", "Tie", 5), ("7", "Timeless", None)]
+    bots = [("8", "Ada", 5), ("9", "Worker", 2), ("10", None, 3), ("11", "Tie", 5), ("12", "Timeless", 0)]
+    frames = [edits_frame(spark, [edit(event_id=i, user=u, event_timestamp=None if t is None else at(t)) for i, u, t in rows]) for rows in (human, bots)]
+    for step in range(2):
+        wh = Warehouse(spark, f"{work_dir}/{step}")
+        found = loads.correct_bot_accounts(*frames, wh).collect()
+        ids = {t: sorted(int(r["event_id"]) for r in found if r["table_name"] == t) for t in ("human_edits", "bot_edits")}
+        assert ids == {"human_edits": [1, 2, 5, 8], "bot_edits": [3, 4, 6, 7, 9, 10, 11, 12]}
+        frames = [wh.edits("human_edits"), wh.edits("bot_edits")]
