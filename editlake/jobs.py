@@ -322,6 +322,10 @@ def editor_sessions(spark, d):
     return page_history.editor_sessions(_all_human(spark, d))
 
 
+def revert_risk(spark, d):
+    return page_history.revert_risk(_all_human(spark, d))
+
+
 def deletion_repairs(spark, d):
     return page_history.deletion_repairs(_all_human(spark, d).unionByName(_bots(spark, d)))
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from editlake.operators.dedupe import dedupe_latest
 from editlake.session import checkpoint_root
 
+#: As many edits of an average kind are added to each kind when its risk is learnt.
+RISK_PRIOR = 5
 EDIT_ORDER = ("event_timestamp", "revision_id", "event_id")
 
 
@@ -169,3 +171,36 @@ def deletion_repairs(edits: DataFrame, min_bytes: int = 500) -> DataFrame:
     return rows.select("event_id", "title", "user", "byte_delta", F.col("event_timestamp").alias("deleted_at"),
                        F.col("repair.event_timestamp").alias("repaired_at"), F.col("repair.user").alias("repaired_by"),
                        minutes.alias("minutes_open"))
+
+
+def revert_risk(edits: DataFrame, cutoff=None, days: int = 7) -> DataFrame:
+    """How likely each article edit since ``cutoff`` is to be undone by the next one, learnt from the edits before it.
+
+    By default ``cutoff`` is ``days`` before the latest edit. Edits are told apart by whether they undo the one before, by size,
+    direction, and how often edits of the page undid others until then. The risk is how many such edits were undone
+    before ``cutoff``; for rare sorts it leans on those alike in the first two points. Per edit: ``event_id``, ``title``,
+    ``event_timestamp``, ``undone`` and ``risk``, which rests on nothing later than the edit.
+    """
+    rows, delta = _with_neighbours(_article_edits(edits), "byte_delta", "event_timestamp"), F.col("byte_delta")
+    rows = rows.withColumn("undoes", _undoes(delta, F.col("before.byte_delta"))).withColumn("undone", _undoes(F.col("after.byte_delta"), delta))
+    rows = _number_runs(_number_runs(rows, F.lit(True), "place"), F.col("undoes"), "undos")
+    earlier, undos = F.col("place") - 1, F.col("undos") - F.col("undoes").cast("int")
+    size = F.abs(F.coalesce(delta, F.lit(0)).cast("double"))
+    rows = rows.select("event_id", "page.title", "event_timestamp", "undone", "after", "undoes",
+                       F.least(F.floor(F.log2(size + 1)), F.lit(12)).alias("size"), F.signum(F.coalesce(delta, F.lit(0))).alias("direction"),
+                       F.when(earlier == 0, -1).when(undos == 0, 0).otherwise(1 + F.least(F.floor(3 * undos / earlier), F.lit(2))).alias("history"))
+    if cutoff is None:
+        cutoff = rows.agg(F.max("event_timestamp") - F.make_dt_interval(days=F.lit(days))).first()[0]
+    alike, sort = ["undoes", "size"], ["undoes", "size", "direction", "history"]
+    known = rows.filter(F.col("event_timestamp") < F.lit(cutoff)).withColumn("hit", F.col("undone") & (F.col("after.event_timestamp") < F.lit(cutoff)))
+    sorts = known.groupBy(*sort).agg(F.count(F.lit(1)).alias("n"), F.count_if("hit").alias("hits")).checkpoint()
+
+    def rate(hits: str, n: str, otherwise: Column) -> Column:
+        return (F.coalesce(hits, F.lit(0)) + RISK_PRIOR * otherwise) / (F.coalesce(n, F.lit(0)) + RISK_PRIOR)
+
+    hits, n = sorts.agg(F.coalesce(F.sum("hits"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    broad = sorts.groupBy(*alike).agg(F.sum("n").alias("broad_n"), F.sum("hits").alias("broad_hits"))
+    risk = rate("hits", "n", rate("broad_hits", "broad_n", F.lit((hits + 1) / (n + 2))))
+    # a few hundred sorts of edits at most
+    return (rows.filter(F.col("event_timestamp") >= F.lit(cutoff)).join(F.broadcast(sorts), sort, "left").join(F.broadcast(broad), alike, "left")
+            .select("event_id", "title", "event_timestamp", "undone", risk.alias("risk")))

@@ -89,3 +89,26 @@ def test_elements_of_pages_that_repeat_a_key_stay_json_text(spark):
     body = '{"query": {"recentchanges": ["edit", null, 7, {"rcid": 1, "rcid": 2}, "a\\"b"]}}'
     rows = explode_pages(spark.createDataFrame([(1, T0, 1, T0, body)], FEED_PAGE_SCHEMA)).orderBy("position").collect()
     assert [r.payload for r in rows] == ['"edit"', "null", "7", '{"rcid":1,"rcid":2}', '"a\\"b"']
+
+
+def test_risk_ranks_undone_edits_first_and_ignores_what_comes_later(spark, sf001):
+    from editlake.plans.page_history import revert_risk
+    from editlake.sources.tables import read_table
+    # bad loads gave many edits one id, of which only the latest counts
+    edits = read_table(spark, sf001, "human_edits").unionByName(read_table(spark, sf001, "history_edits")).filter("event_id RLIKE '^[0-9]+$'")
+    found = revert_risk(edits).collect()
+    undone, others = ([r["risk"] for r in found if r["undone"] == side] for side in (True, False))
+    wins = sum((a > b) + (a == b) / 2 for a in undone for b in others)
+    assert len(undone) >= 50 and wins >= 0.9 * len(undone) * len(others)
+    first, last = (f(r["event_timestamp"] for r in found) for f in (min, max))
+    middle, cutoff = first + (last - first) / 2, first - datetime.timedelta(seconds=1)
+    early = {r["event_id"]: r["risk"] for r in revert_risk(edits.filter(F.col("event_timestamp") <= F.lit(middle)), cutoff).collect()}
+    whole = {r["event_id"]: r["risk"] for r in revert_risk(edits, cutoff).collect()}
+    assert early and all(whole[e] == risk for e, risk in early.items() if e in whole)
+
+
+def test_risk_without_a_past(spark):
+    from editlake.plans.page_history import revert_risk
+    rows = revert_risk(_edits(spark, [5, -5, None], 10)).collect()
+    assert [(r["undone"], r["risk"]) for r in sorted(rows, key=lambda r: r["event_id"])] == [(True, 0.5), (False, 0.5), (False, 0.5)]
+    assert revert_risk(_edits(spark, [5], 1).limit(0)).count() == 0
