@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from edits import T0, edit, edits_frame
+from editlake.operators.dedupe import dedupe_latest
 from editlake.plans.checks import load_reconciliation
 from editlake.plans.loads import rebuild_warehouse
 from editlake.plans.page_history import article_velocity, page_revert_chains
@@ -94,8 +95,8 @@ def test_elements_of_pages_that_repeat_a_key_stay_json_text(spark):
 def test_risk_ranks_undone_edits_first_and_ignores_what_comes_later(spark, sf001):
     from editlake.plans.page_history import revert_risk
     from editlake.sources.tables import read_table
-    # bad loads gave many edits one id, of which only the latest counts
-    edits = read_table(spark, sf001, "human_edits").unionByName(read_table(spark, sf001, "history_edits")).filter("event_id RLIKE '^[0-9]+$'")
+    # one row per event, so that leaving out rows leaves out whole events
+    edits = dedupe_latest(read_table(spark, sf001, "human_edits").unionByName(read_table(spark, sf001, "history_edits"))).checkpoint()
     found = revert_risk(edits).collect()
     undone, others = ([r["risk"] for r in found if r["undone"] == side] for side in (True, False))
     wins = sum((a > b) + (a == b) / 2 for a in undone for b in others)
@@ -104,7 +105,7 @@ def test_risk_ranks_undone_edits_first_and_ignores_what_comes_later(spark, sf001
     middle, cutoff = first + (last - first) / 2, first - datetime.timedelta(seconds=1)
     early = {r["event_id"]: r["risk"] for r in revert_risk(edits.filter(F.col("event_timestamp") <= F.lit(middle)), cutoff).collect()}
     whole = {r["event_id"]: r["risk"] for r in revert_risk(edits, cutoff).collect()}
-    assert early and all(whole[e] == risk for e, risk in early.items() if e in whole)
+    assert early and all(whole[e] == risk for e, risk in early.items())
 
 
 def test_risk_without_a_past(spark):
