@@ -17,8 +17,8 @@ offers a continuation token marks its pages ``truncated``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
-import zlib
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +43,9 @@ def continuation(body: str) -> str | None:
 
 
 def landing_id(window_start: dt.datetime, fetched_at: dt.datetime) -> int:
-    """A stable id for one fetch of one window."""
+    """A stable id for one fetch of one window, a positive 63-bit number."""
     key = f"{window_start.isoformat()}|{fetched_at.isoformat()}".encode()
-    return int(window_start.timestamp()) // 3600 * 100_000 + zlib.crc32(key) % 100_000
+    return int.from_bytes(hashlib.sha256(key).digest()[:8], "big") >> 1
 
 
 def fetch_hour(fetch: Transport, window_start: dt.datetime, max_pages: int | None,
