@@ -151,6 +151,9 @@ class Warehouse:
         """Append rows to a Parquet table of the warehouse; empty input writes nothing."""
         if rows.isEmpty():
             return
+        if partition_by:
+            # otherwise every task would write a file to every partition
+            rows = rows.hint("rebalance", *partition_by)
         rows.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
 
     def add_dead_letters(self, rows: DataFrame) -> None:

@@ -188,3 +188,9 @@ def test_accounts_move_to_the_table_of_their_latest_edit(spark, work_dir):
         ids = {t: sorted(int(r["event_id"]) for r in found if r["table_name"] == t) for t in ("human_edits", "bot_edits")}
         assert ids == {"human_edits": [1, 2, 5, 8], "bot_edits": [3, 4, 6, 7, 9, 10, 11, 12]}
         frames = [wh.edits("human_edits"), wh.edits("bot_edits")]
+
+
+def test_dead_letters_of_a_run_are_written_by_one_task(spark, work_dir):
+    wh = Warehouse(spark, work_dir)
+    loads.backfill_ingest(changes(spark, *[change(n, n % 2, good=False) for n in range(40)]).repartition(8), wh)
+    assert len(glob.glob(f"{work_dir}/dead_letters/*/*.parquet")) == 2 and len(dead(wh)) == 40
