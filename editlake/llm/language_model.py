@@ -1,70 +1,88 @@
 """Score texts with a language model that mixes predictions of single bits.
 
-A word is spelt bit by bit. Several predictors guess each bit from what they have counted after the same
-context: the last one to four letters, or the whole word so far, each hashed into a table that grows with the
-vocabulary. A set of weights, chosen by the place in the word, adds the guesses up in the logistic domain, and a
-last table corrects the mixed guess by how such guesses turned out. Both are learnt from all training words,
-each guessed from what the other words have taught. Words that
-the corpus has are also known by their counts: a text's probability is the product, over its words and its
-end, of a mean of both, weighted by how often a new word is to be expected. Where the word before it is often
-followed by the same word, the pair's count raises the probability, and that of other followers falls.
-
-The vocabulary and the pairs, with their counts, grow with the corpus. They are kept in Spark and joined. The
-most frequent words and pairs are also sent to the tasks, which saves joining them and changes no result. So
-are the predictors' tables, until they are too large; then each block of words is joined with its part of them.
+A text is told as a series of bits. For each word, the first bit says whether it follows the word before it as it
+did earlier in the text, the next whether the text has used it at all. Repeated words are then chosen by their
+counts in the text so far. A new word is named by the bits of its rank among the most common words. The rest
+share one name: they are told apart by how many texts use them, and a word that no training text has is spelt, bit by
+bit. Several predictors guess each bit from what was seen after the same context, hashed into a table: the word
+before, the latest outcomes, how far the text is; for spelling, the last one to four letters or the whole word so far.
+A gate picks the weights that add the guesses up in the logistic domain, and a last table corrects the sum by how such
+sums turned out. All of it is learnt online, in one pass: each block of bits is guessed before the weights
+and tables learn from it.
+
+The vocabulary grows with the corpus. It is kept in Spark and dealt into shelves of bounded size by hash, and each shelf
+learns spelling from its own words, so that the tables grow in number, not in size. The most frequent words are
+also sent to the tasks that read texts, which saves joining them and changes no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from editlake.llm.words import Words, hash_words, mix, slices
 from editlake.session import checkpoint_root
 
 PREDICTORS = 5
-#: Each predictor's table has at least as many slots as there are training words, and at least 2 to this power.
-LEAST_SLOT_BITS = 15
-#: Tables of up to 2 to this power slots are sent to the tasks; larger ones are joined.
-SENT_SLOT_BITS = 21
-_CHUNK = 1 << 15
+#: Words of one shelf, about.
+SHELF_WORDS = 1 << 16
+#: Each predictor's table of spellings has 2 to this power slots; that of uses has fewer contexts.
+SPELLING_SLOT_BITS = 17
+USE_SLOT_BITS = 12
+NAME_SLOT_BITS = 16
+#: Common words have names of up to this many bits after the four that tell how many.
+NAME_BITS = 11
 #: Words that are sent to every task, the most frequent ones; the others are joined.
 FREQUENT_WORDS = 200_000
-#: Pairs of consecutive words that are sent to every task, the most frequent ones; the others are joined.
-FREQUENT_PAIRS = 1_000_000
-#: What a pair's count is lowered by, in favour of followers not seen yet.
-PAIR_DISCOUNT = 0.7
-#: Passes over all training words in which the mixing weights are learnt.
-WEIGHT_PASSES = 2
 #: Longer words are spelt in pieces of so many letters; each piece goes on from the letters before it.
 PIECE = 64
-_GATES = 8 * 8
+_SPELLING_GATES = 8 * 8
+_USE_GATES = 2 * 3
+_NAME_GATES = 4 + NAME_BITS
 _END = 32
 #: Stands for the end of a text among the hashes of words.
 _END_HASH = np.uint64(0x5851F42D4C957F2D)
-
-
-class Spelling(NamedTuple):
-    """How the predictors' guesses are mixed: the weights of each gate, and the corrections."""
-
-    weights: np.ndarray
-    corrections: np.ndarray
-
-
-class Counts(NamedTuple):
-    """How often slots saw a zero and a one: all slots, or those in the sorted ``slots``."""
-
-    slot_bits: int
-    seen: np.ndarray
-    slots: np.ndarray | None = None
-
-    def of(self, slots: np.ndarray) -> np.ndarray:
-        return self.seen[slots if self.slots is None else np.searchsorted(self.slots, slots)]
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Mixer:
+    """Predictors of bits, and how their guesses are mixed. Slots count the zeros and ones that followed a context."""
+
+    def __init__(self, gates: int, slot_bits: int, predictors: int = PREDICTORS) -> None:
+        self.seen = np.zeros((predictors << slot_bits, 2))
+        self.weights = np.full((gates, predictors), 1.5 / predictors)
+        self.outcomes = np.zeros((gates, 33, 2))
+        self.learnt = np.zeros((gates, 1))
+
+    def _mix(self, slots: np.ndarray, gate: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        seen = self.seen[slots] + 0.4
+        inputs = np.log(seen[..., 1] / seen[..., 0])
+        mixed = np.clip(self.weights[gate] @ inputs, -12, 12)
+        return inputs, mixed, np.clip((mixed + 8) * 2, 0, 32).astype(np.int64)
+
+    def learn(self, slots: np.ndarray, bits: np.ndarray, gate: int, amount: np.ndarray | float = 1.0) -> None:
+        """Guess the bits, move the weights towards what would have been better, then count the bits. The step is
+        bounded by the curvature of the cost, so it doesn't overshoot, and is smaller for few bits."""
+        inputs, mixed, bucket = self._mix(slots, gate)
+        slope = inputs @ (bits - 1 / (1 + np.exp(-mixed)))
+        self.weights[gate] += slope / ((inputs**2).sum() / 4 + 100)
+        self.outcomes[gate] += np.bincount(bucket * 2 + bits, minlength=66).reshape(33, 2)
+        self.learnt[gate] += len(bits)
+        np.add.at(self.seen.reshape(-1), (slots * 2 + bits).ravel(), np.broadcast_to(amount, slots.shape).ravel())
+
+    def cost(self, slots: np.ndarray, bits: np.ndarray, gate: int) -> np.ndarray:
+        """What each bit takes, as a natural logarithm."""
+        _, mixed, bucket = self._mix(slots, gate)
+        middle = 8 / (1 + np.exp(7.75 - np.arange(33) / 2))
+        hits = self.outcomes[gate]
+        corrected = np.log((hits[:, 1] + middle) / (hits[:, 0] + 8 - middle))
+        refined = (mixed + corrected[bucket]) / 2
+        return np.logaddexp(0, np.where(bits == 1, -refined, refined))
 
 
 class Pieces(NamedTuple):
@@ -117,42 +135,125 @@ def _steps(pieces: Pieces, slot_bits: int) -> Iterator[tuple[np.ndarray, np.ndar
         recent[on] = (recent[on] << np.uint64(8)) | letter
 
 
-def _bucket(logit: np.ndarray) -> np.ndarray:
-    return np.clip((logit + 8) * 2, 0, 32).astype(np.int64)
-
-
-def _guesses(seen: np.ndarray) -> np.ndarray:
-    """The logits of a one after counts of zeros and ones."""
-    return np.log((seen[..., 1] + np.float32(0.4)) / (seen[..., 0] + np.float32(0.4)))
-
-
-def _teaching(n: np.ndarray) -> np.ndarray:
-    """What a word adds to counts. It grows slowly with the word's number, so that frequent words don't hide how
-    others are spelt."""
-    return np.log2(1 + n).astype(np.float32)
-
+def spell_words(words: pa.Array, n: np.ndarray) -> np.ndarray:
+    """What the letters and the end of each word with ``n = 0`` take, as a natural logarithm, after the other words
+    have been learnt in their order; 0 for those. What a word teaches grows slowly with its number, so that frequent
+    words don't hide how others are spelt."""
+    mixer, amount = Mixer(_SPELLING_GATES, SPELLING_SLOT_BITS), np.log2(1 + n)
+    known, new = np.flatnonzero(n > 0), np.flatnonzero(n == 0)
+    for pieces in _pieces(words.take(pa.array(known)), 4096):
+        for on, slots, bit, gate in _steps(pieces, SPELLING_SLOT_BITS):
+            mixer.learn(slots, bit, gate, amount[known[pieces.owners[on]]])
+    total = np.zeros(len(words))
+    for pieces in _pieces(words.take(pa.array(new))):
+        cost = np.zeros(len(pieces.sizes))
+        for on, slots, bit, gate in _steps(pieces, SPELLING_SLOT_BITS):
+            cost[on] += mixer.cost(slots, bit, gate)
+        total[new] += np.bincount(pieces.owners, cost, len(new))
+    return total
 
-def _lessons(words: pa.Array, n: np.ndarray, counts: Counts) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """For each bit of each place: the guesses from what other words have taught, the bits and the gate."""
-    own = _teaching(n)
-    for pieces in _pieces(words):
-        for on, slots, bit, gate in _steps(pieces, counts.slot_bits):
-            seen = counts.of(slots)
-            seen[:, np.arange(len(on)), bit] -= own[pieces.owners[on]]
-            yield _guesses(np.maximum(seen, 0)), bit, gate
 
+class Uses(NamedTuple):
+    """The words of some texts, each text closed by an end: their rows and hashes, which of them their text has not used
+    before, what choosing a repeated word takes (natural logarithm), and the decisions: mixer, slots, bits, gate, rows."""
+
+    rows: np.ndarray
+    hashes: np.ndarray
+    first: np.ndarray
+    choice: np.ndarray
+    decisions: list[tuple[int, np.ndarray, np.ndarray, int, np.ndarray]]
+
+
+def _earlier(keys: np.ndarray) -> np.ndarray:
+    """How many earlier entries equal each entry."""
+    order = np.argsort(keys, kind="stable")
+    ranked, places = keys[order], np.arange(len(keys))
+    starts = np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1]), places, 0))
+    found = np.empty(len(keys), np.int64)
+    found[order] = places - starts
+    return found
+
+
+def _mixers() -> list[Mixer]:
+    """For decisions about repeated words, and for names of common ones."""
+    return [Mixer(_USE_GATES, USE_SLOT_BITS), Mixer(_NAME_GATES, NAME_SLOT_BITS, 3)]
+
+
+def word_uses(words: Words, common: np.ndarray, ranks: np.ndarray) -> Uses:
+    """How each text uses its words, seen from what it has said before. ``common`` are the sorted hashes of the
+    words with names, ``ranks`` their ranks from 1."""
+    sizes = np.diff(words.rows) + 1
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    own = np.insert(words.hashes, words.rows[1:], _END_HASH)
+    before = np.append(_END_HASH, own[:-1])
+    text = mix(rows.astype(np.uint64) + np.uint64(1))
+    used = _earlier(mix(own + text))
+    followed = np.where(place > 0, np.append(0, used[:-1]), 0)  # how often the word before was followed
+    paired = _earlier(mix(mix(before + text) * _ODD + own)) * (place > 0)
+    outcome = np.where(paired > 0, 2, np.minimum(used, 1))
+    choice = np.log(np.where(paired > 0, followed / np.maximum(paired, 1), np.where(used > 0, place / np.maximum(used, 1), 1)))
+    last = [np.where(place >= back, np.append(np.zeros(back, np.int64), outcome)[: len(rows)], 0) for back in (1, 2, 3)]
+    level = [np.log2(1 + x).astype(np.int64) for x in (place, followed, np.where(place > 0, np.append(0, paired[:-1]), 0))]
+    repeats = np.cumsum(outcome > 0) - (outcome > 0)
+    share = 16 * (repeats - repeats[np.arange(len(rows)) - place]) // np.maximum(place, 1)
+    contexts = [last[0] + 3 * last[1] + 9 * last[2], level[0] * 64 + level[1], before.view(np.int64), share * 64 + level[0], (level[1] * 64 + level[2]) * 3 + last[0]]
+    contexts = np.stack([mix(c.view(np.uint64) * np.uint64(8) + np.uint64(i)) for i, c in enumerate(contexts)])
+    table, decisions = np.arange(PREDICTORS)[:, None] << USE_SLOT_BITS, []
+    for decision, asked in enumerate((followed > 0, (paired == 0) & (place > 0))):
+        for state in range(3):
+            on = np.flatnonzero(asked & (last[0] == state))
+            slots = (mix(contexts[:, on] + np.uint64(decision)) >> np.uint64(64 - USE_SLOT_BITS)).view(np.int64)
+            decisions.append((0, slots + table, (outcome[on] == 2 - decision).astype(np.int64), decision * 3 + state, rows[on]))
+    at = _find(common, own.view(np.int64))
+    rank = np.where(at >= 0, ranks[at], 0) if len(ranks) else np.zeros(len(own), np.int64)
+    size = np.where(rank > 0, np.frexp(rank)[1] - 1, 15)  # bits after the leading one; 15 for all other words
+    last = [np.where(place >= back, np.append(np.full(back, 14), size)[: len(rows)], 14) for back in (1, 2)]
+    on = np.flatnonzero(used == 0)
+    contexts = np.stack([mix(c[on].view(np.uint64) * np.uint64(8) + np.uint64(i)) for i, c in enumerate((level[0], before.view(np.int64), last[0] * 16 + last[1]))])
+    table, node = np.arange(3)[:, None] << NAME_SLOT_BITS, np.ones(len(on), np.uint64)
+    size, rank = size[on], rank[on]
+    for step in range(_NAME_GATES):
+        if step >= 4:
+            keep = (size > step - 4) & (size < 15)
+            on, contexts, node, size, rank = on[keep], contexts[:, keep], node[keep], size[keep], rank[keep]
+        bits = (size >> (3 - step) if step < 4 else rank >> (size - (step - 3))) & 1
+        slots = ((contexts + node * _ODD) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - NAME_SLOT_BITS)).view(np.int64)
+        decisions.append((1, slots + table, bits, step, rows[on]))
+        node = node * np.uint64(2) + bits.astype(np.uint64)
+    return Uses(rows, own, used == 0, choice, decisions)
+
+
+def learn_uses(texts: DataFrame, common: np.ndarray, ranks: np.ndarray) -> list[Mixer]:
+    """Learn from all training texts how words are repeated and named. Tasks learn alone, one for each core; then
+    their counts are added up and their weights averaged."""
+
+    def parts(mixers: list[Mixer]) -> list[np.ndarray]:
+        return [x for m in mixers for x in (m.seen, m.weights, m.outcomes, m.learnt)]
 
-def spell_bits(words: pa.Array, model: Spelling, counts: Counts) -> np.ndarray:
-    """The bits that each word and its end take."""
-    total = np.zeros(len(words))
-    for pieces in _pieces(words):
-        bits = np.zeros(len(pieces.sizes))
-        for on, slots, bit, gate in _steps(pieces, counts.slot_bits):
-            mixed = np.clip(model.weights[gate] @ _guesses(counts.of(slots)), -12, 12)
-            refined = (mixed + model.corrections[gate][_bucket(mixed)]) / 2
-            bits[on] += np.logaddexp(0, np.where(bit == 1, -refined, refined)) / np.log(2)
-        total += np.bincount(pieces.owners, bits, len(words))
-    return total
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixers = _mixers()
+        for part in slices(batches, "text"):
+            for which, slots, bits, gate, _ in word_uses(hash_words(part.column("text"), lower=True), common, ranks).decisions:
+                for at in range(0, len(bits), 4096):
+                    mixers[which].learn(slots[:, at : at + 4096], bits[at : at + 4096], gate)
+        for mixer in mixers:
+            mixer.weights *= mixer.learnt
+        values = np.concatenate([x.ravel() for x in parts(mixers)])
+        used = np.flatnonzero(values)
+        yield pa.record_batch([pa.array(used.astype(np.int32)), pa.array(values[used])], ["place", "value"])
+
+    learnt = texts.where("not held_out").select("text").coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    found = learnt.mapInArrow(gather, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    mixers = _mixers()
+    values = np.zeros(sum(x.size for x in parts(mixers)))
+    values[found["place"].to_numpy()] = found["value"].to_numpy()
+    starts = [m.weights.copy() for m in mixers]
+    for x in parts(mixers):
+        x.ravel()[:], values = values[: x.size], values[x.size :]
+    for mixer, start in zip(mixers, starts, strict=True):
+        mixer.weights = np.where(mixer.learnt > 0, mixer.weights / np.maximum(mixer.learnt, 1), start)
+    return mixers
 
 
 def _word_texts(words: Words, chosen: np.ndarray) -> pa.Array:
@@ -170,143 +271,20 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def _vocabulary(docs: DataFrame) -> DataFrame:
-    """All different words with their number in training documents."""
+    """All different words with their number in training documents, and the number of those documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 22):
             words = hash_words(part.column("text"), lower=True)
             hashes, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-            learnt = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False), np.diff(words.rows))
+            rows = np.repeat(np.arange(part.num_rows), np.diff(words.rows))
+            learnt = ~part.column("held_out").to_numpy(zero_copy_only=False)[rows]
             counts = np.bincount(inverse, learnt, len(hashes)).astype(np.int64)
-            yield pa.record_batch([pa.array(hashes.view(np.int64)), _word_texts(words, first), pa.array(counts)], ["hash", "word", "n"])
-
-    return docs.mapInArrow(count, "hash long, word binary, n long").groupBy("hash", "word").agg(F.sum("n").alias("n"))
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], sent: Broadcast | None) -> Iterator[tuple[pa.RecordBatch, Counts]]:
-    """Blocks of the vocabulary with the counts of the slots they need."""
-    for batch in batches:
-        if sent:
-            yield from ((batch.slice(at, 8192), Counts(*sent.value)) for at in range(0, batch.num_rows, 8192))
-            continue
-        for row in batch.to_pylist():
-            parts = [(np.frombuffer(x["slots"], np.int64), np.frombuffer(x["seen"], np.float32)) for x in row["found"]]
-            parts.sort(key=lambda part: part[0][0])
-            slots, seen = (np.concatenate(x) for x in zip(*parts, strict=True))
-            with pa.ipc.open_stream(row["words"]) as words:
-                yield words.read_next_batch(), Counts(row["slot_bits"], seen.reshape(-1, 2), slots)
-
-
-def _sent_counts(vocabulary: DataFrame, slot_bits: int) -> np.ndarray:
-    """How often each slot saw a zero and a one, over all training words."""
-    size = PREDICTORS * 2 << slot_bits
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size, np.float32)
-        for batch in batches:
-            own = _teaching(batch.column("n").to_numpy())
-            for pieces in _pieces(batch.column("word")):
-                for on, slots, bit, _ in _steps(pieces, slot_bits):
-                    np.add.at(table, (slots * 2 + bit).ravel(), np.tile(own[pieces.owners[on]], PREDICTORS))
-        chunks = table.reshape(-1, _CHUNK)
-        for i in np.flatnonzero(chunks.any(1)):
-            yield pa.record_batch([pa.array([i], pa.int64()), pa.array([chunks[i].tobytes()], pa.binary())], ["chunk", "counts"])
-
-    def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_buffer(), np.float32) for x in group["counts"])
-        return pa.table({"chunk": group["chunk"][:1], "counts": [total.astype(np.float32).tobytes()]})
-
-    # one table for each core, not for each partition
-    words = vocabulary.where("n > 0").select("word", "n").coalesce(vocabulary.sparkSession.sparkContext.defaultParallelism)
-    counts = np.zeros((size // _CHUNK, _CHUNK), np.float32)
-    for chunk, values in words.mapInArrow(count, "chunk long, counts binary").groupBy("chunk").applyInArrow(add, "chunk long, counts binary").toLocalIterator():
-        counts[chunk] = np.frombuffer(values, np.float32)
-    return counts.reshape(-1, 2)
-
-
-def _joined_counts(vocabulary: DataFrame, slot_bits: int) -> DataFrame:
-    """Blocks of words, each with the counts of the slots that it needs. Each block tells the chunks of the tables
-    what it adds to them, and gets the sums back."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for part in (batch.slice(at, 8192) for batch in batches for at in range(0, batch.num_rows, 8192)):
-            own, parts = _teaching(part.column("n").to_numpy()), []
-            for pieces in _pieces(part.column("word")):
-                steps = [((slots * 2 + bit).ravel(), np.tile(own[pieces.owners[on]], PREDICTORS)) for on, slots, bit, _ in _steps(pieces, slot_bits)]
-                keys, at = np.unique(np.concatenate([k for k, _ in steps]), return_inverse=True)
-                parts.append((keys, np.bincount(at, np.concatenate([w for _, w in steps]))))
-            keys, weights = (np.concatenate(x) for x in zip(*parts, strict=True))
-            slots, at = np.unique(keys >> 1, return_inverse=True)
-            seen = np.bincount(at * 2 + (keys & 1), weights, 2 * len(slots)).astype(np.float32).reshape(-1, 2)
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.schema) as stream:
-                stream.write_batch(part)
-            chunks, first = np.unique(slots // _CHUNK, return_index=True)
-            ends = np.append(first[1:], len(slots))
-            yield pa.record_batch(
-                [
-                    pa.array([block] * (len(chunks) + 1)), pa.array([None, *chunks.tolist()], pa.int64()), pa.array([sink.getvalue().to_pybytes()] + [None] * len(chunks), pa.binary()),
-                    pa.array([None, *(slots[i:j].tobytes() for i, j in zip(first, ends, strict=True))], pa.binary()),
-                    pa.array([None, *(seen[i:j].tobytes() for i, j in zip(first, ends, strict=True))], pa.binary()),
-                ],
-                ["block", "chunk", "words", "slots", "seen"],
-            )
-            block += 1
+            used = np.unique((rows * len(hashes) + inverse)[learnt]) % max(len(hashes), 1)
+            texts = np.bincount(used, minlength=len(hashes))
+            yield pa.record_batch([pa.array(hashes.view(np.int64)), _word_texts(words, first), pa.array(counts), pa.array(texts)], ["hash", "word", "n", "texts"])
 
-    def answer(group: pa.Table) -> pa.Table:
-        at = [np.frombuffer(x.as_buffer(), np.int64) % _CHUNK for x in group["slots"]]
-        seen = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in group["seen"]]).reshape(-1, 2)
-        total = np.stack([np.bincount(np.concatenate(at), seen[:, bit], _CHUNK) for bit in (0, 1)], 1).astype(np.float32)
-        return pa.table({"block": group["block"], "slots": group["slots"], "seen": pa.array([total[x].tobytes() for x in at], pa.binary())})
-
-    asked = vocabulary.mapInArrow(ask, "block long, chunk long, words binary, slots binary, seen binary").checkpoint()
-    answers = asked.where("chunk is not null").groupBy("chunk").applyInArrow(answer, "block long, slots binary, seen binary")
-    found = answers.groupBy("block").agg(F.collect_list(F.struct("slots", "seen")).alias("found"))
-    return asked.where("chunk is null").select("block", "words", F.lit(slot_bits).alias("slot_bits")).join(found, "block").checkpoint()
-
-
-def _sums(blocks: DataFrame, sent: Broadcast | None, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.Array, np.ndarray, Counts], None]) -> np.ndarray:
-    """An array to which ``add`` has added what all training words tell."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for part, counts in _blocks(batches, sent):
-            part = part.filter(pa.compute.greater(part.column("n"), 0))
-            add(sums, part.column("word"), part.column("n").to_numpy(), counts)
-        used = np.flatnonzero(sums)
-        yield pa.record_batch([pa.array(used), pa.array(sums.ravel()[used])], ["place", "value"])
-
-    found = blocks.mapInArrow(gather, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    sums = np.zeros(shape)
-    sums.ravel()[found["place"].to_numpy()] = found["value"].to_numpy()
-    return sums
-
-
-def fit_spelling(blocks: DataFrame, sent: Broadcast | None) -> Spelling:
-    """Learn how to mix the predictors' guesses from all training words. Each step goes to the minimum of a parabola
-    above the cost, so it never makes the mix worse."""
-    weights = np.full((_GATES, PREDICTORS), 0.3)
-
-    def slopes(sums: np.ndarray, words: pa.Array, n: np.ndarray, counts: Counts) -> None:
-        for inputs, bit, gate in _lessons(words, n, counts):
-            mixed = weights[gate] @ inputs
-            mixed = np.where(np.abs(mixed) < 1e-3, 1e-3, np.clip(mixed, -50, 50))
-            sums[gate, 0] += inputs @ (bit - 1 / (1 + np.exp(-mixed)))
-            sums[gate, 1:] += (inputs * (np.tanh(mixed / 2) / (2 * mixed))) @ inputs.T
-
-    for _ in range(WEIGHT_PASSES):
-        sums = _sums(blocks, sent, (_GATES, PREDICTORS + 1, PREDICTORS), slopes)
-        weights = weights + np.linalg.solve(sums[:, 1:] + np.eye(PREDICTORS), sums[:, 0, :, None])[..., 0]
-
-    def outcomes(sums: np.ndarray, words: pa.Array, n: np.ndarray, counts: Counts) -> None:
-        for inputs, bit, gate in _lessons(words, n, counts):
-            sums[gate] += np.bincount(_bucket(np.clip(weights[gate] @ inputs, -12, 12)) * 2 + bit, minlength=66).reshape(33, 2)
-
-    hits = _sums(blocks, sent, (_GATES, 33, 2), outcomes)
-    middle = 1 / (1 + np.exp(-(np.arange(33) / 2 - 7.75)))
-    corrected = (hits[..., 1] + 8 * middle) / (hits.sum(-1) + 8)
-    return Spelling(weights, np.log(corrected / (1 - corrected)))
+    return docs.mapInArrow(count, "hash long, word binary, n long, texts long").groupBy("hash", "word").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
 
 
 def _most_frequent(counted: DataFrame, size: int) -> DataFrame:
@@ -326,48 +304,6 @@ def _find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(values[at] == wanted, at, -1)
 
 
-def _neighbours(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word before each word and end, and that word or end itself; a row's first word follows an end. A
-    row has one entry more than it has words."""
-    after = np.insert(hashes, rows[1:], _END_HASH)
-    return np.append(_END_HASH, after[:-1]), after
-
-
-def _pair_hashes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + mix(after)).view(np.int64)
-
-
-def _word_pairs(texts: DataFrame) -> DataFrame:
-    """All pairs of consecutive words that training texts have twice or more. A pair seen once would only tell
-    the text it is from about itself."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 1 << 23):
-            words = hash_words(part.column("text"), lower=True)
-            before, after = _neighbours(words.hashes, words.rows)
-            _, first, n = np.unique(_pair_hashes(before, after), return_index=True, return_counts=True)
-            yield pa.record_batch([pa.array(before[first].view(np.int64)), pa.array(after[first].view(np.int64)), pa.array(n)], ["before", "after", "n"])
-
-    counted = texts.where("not held_out").select("text").mapInArrow(count, "before long, after long, n long")
-    return counted.groupBy("before", "after").agg(F.sum("n").alias("n")).where("n > 1")
-
-
-def _pair_gains(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """What each pair adds to the score of its second word, by the pair's hash."""
-
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            before, after, share, alone = (batch.column(c).to_numpy() for c in ("before", "after", "share", "alone"))
-            pair = _pair_hashes(before.view(np.uint64), after.view(np.uint64))
-            yield pa.record_batch([pa.array(pair), batch.column("n"), pa.array(np.log10(1 + share / 10**alone))], ["hash", "n", "score"])
-
-    first = words.select(F.col("hash").alias("before"), F.col("n").alias("seen"), "left")
-    second = words.select(F.col("hash").alias("after"), F.col("score").alias("next"))
-    share, alone = (F.col("n") - PAIR_DISCOUNT) / F.col("seen"), F.col("left") + F.col("next")
-    joined = pairs.join(first, "before").join(second, "after")
-    return joined.select("before", "after", "n", share.alias("share"), alone.alias("alone")).mapInArrow(gains, "hash long, n long, score double")
-
-
 def score_texts(docs: DataFrame) -> DataFrame:
     """The log10 probability of every text of ``docs`` (``doc_id``, ``text``).
 
@@ -378,83 +314,75 @@ def score_texts(docs: DataFrame) -> DataFrame:
     itself; an empty table gives no rows; other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text", is_held_out(F.col("doc_id")).alias("held_out"))
     vocabulary = _vocabulary(texts).checkpoint()
     ends = texts.where("not held_out").count()
-    total, distinct, once = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
+    # the end of a text has a name, like a common word
+    ending = spark.range(1).select(F.lit(int(_END_HASH)).alias("hash"), F.lit(ends).cast("long").alias("texts"))
+    named = vocabulary.where("n > 0").select("hash", "texts").union(ending).orderBy(F.desc("texts"), "hash").limit((2 << NAME_BITS) - 1).toArrow()
+    common = named["hash"].to_numpy()
+    order = np.argsort(common)
+    common, ranks = common[order], order + 1
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "texts")]
+    total, uses, distinct, once, words = vocabulary.agg(*sums, F.count_if(F.col("n") > 0), F.count_if(F.col("texts") == 1), F.count("*")).first()
     total, distinct = total + ends, distinct + bool(ends)
-    slot_bits = max(LEAST_SLOT_BITS, int(distinct).bit_length())
-    if slot_bits <= SENT_SLOT_BITS:
-        blocks, sent = vocabulary, docs.sparkSession.sparkContext.broadcast([slot_bits, _sent_counts(vocabulary, slot_bits)])
-    else:
-        blocks, sent = _joined_counts(vocabulary, slot_bits), None
-    model = fit_spelling(blocks, sent)
-    new_share = (once + 1) / (total + 2)  # how often the next word is a new one
-
-    def probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, bit_counts in _blocks(batches, sent):
-            n = part.column("n").to_numpy()
-            # added as logarithms: a long word's probability is far below the smallest double
-            counted = np.log(np.maximum(n, 1) * (1 - new_share) / max(total, 1), where=n > 0, out=np.full(len(n), -np.inf))
-            spelt = np.log(new_share) - spell_bits(part.column("word"), model, bit_counts) * np.log(2)
-            base = np.log10((n + 1) / (total + distinct + 1))
-            yield pa.record_batch([part.column("hash"), part.column("n"), pa.array(base), pa.array(np.logaddexp(counted, spelt) / np.log(10))], ["hash", "n", "base", "score"])
-
-    priced = blocks.mapInArrow(probabilities, "hash long, n long, base double, score double").checkpoint()
-    if sent:
-        sent.destroy()  # each executor has copies of it on disk
-    end_base = float(np.log10((ends + 1) / (total + distinct + 1)))
-    end_score = float(np.log10(max((1 - new_share) * ends / max(total, 1), 1 / (total + 2))))
-    spark = docs.sparkSession
-    end_row = spark.range(1).select(F.lit(int(_END_HASH)).alias("hash"), F.lit(ends).cast("long"), F.lit(end_base), F.lit(end_score))
-    pairs = _word_pairs(texts).checkpoint()
-    # a word's followers share what its known pairs leave
-    taken = pairs.groupBy(F.col("before").alias("hash")).agg(F.sum(F.col("n") - PAIR_DISCOUNT).alias("taken"))
-    left = F.when(F.col("taken").isNull(), 0.0).otherwise(F.log10(1 - F.col("taken") / F.col("n")))
-    priced = priced.union(end_row).join(taken, "hash", "left").select("hash", "n", "base", "score", left.alias("left")).checkpoint()
-    gains = _pair_gains(pairs, priced).checkpoint()
+    uses += ends - int(named["texts"].to_numpy().sum())  # of words without names
+    once -= int((named["texts"].to_numpy() == 1).sum())
+    new_share = (max(once, 0) + 1) / (uses + 2)  # how often such a word is new to all training texts
+
+    def price(shelf: pa.Table) -> pa.Table:
+        shelf = shelf.sort_by([("hash", "ascending"), ("word", "ascending")]).combine_chunks()
+        n, used = shelf["n"].to_numpy(), shelf["texts"].to_numpy()
+        spelt = np.log(new_share) - spell_words(shelf["word"].combine_chunks() if shelf["word"].num_chunks != 1 else shelf["word"].chunk(0), n)
+        score = np.where(n > 0, np.log(np.maximum(used, 1) * (1 - new_share) / max(uses, 1)), spelt)
+        score[_find(common, shelf["hash"].to_numpy()) >= 0] = 0  # the name says it all
+        return pa.table({"hash": shelf["hash"], "n": n, "base": np.log10((n + 1) / (total + distinct + 1)), "score": score / np.log(10)})
+
+    shelves = vocabulary.groupBy(F.pmod("hash", F.lit(words // SHELF_WORDS + 1)).alias("shelf"))
+    priced = shelves.applyInArrow(price, "hash long, n long, base double, score double").checkpoint()
+    end = (int(ends > 0), float(np.log10((ends + 1) / (total + distinct + 1))), 0.0)
     top = _most_frequent(priced, FREQUENT_WORDS).toArrow().sort_by("hash")
-    hashes, counts, base, score, left = (top[c].to_numpy() for c in ("hash", "n", "base", "score", "left"))
-    top = _most_frequent(gains, FREQUENT_PAIRS).toArrow().sort_by("hash")
-    all_sent = len(top) == gains.count()
-    frequent = spark.sparkContext.broadcast([hashes, counts > 0, base, score + left, top["hash"].to_numpy(), top["score"].to_numpy()])
-    end_left = priced.where(F.col("hash") == int(_END_HASH)).first()["left"]
-    end = (int(ends > 0), end_base, end_score + end_left)
+    frequent = spark.sparkContext.broadcast([top["hash"].to_numpy(), top["n"].to_numpy() > 0, top["base"].to_numpy(), top["score"].to_numpy()])
+    repeats = spark.sparkContext.broadcast(learn_uses(texts, common, ranks))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, known, base, score, pairs, gain = frequent.value
+        hashes, *values = frequent.value
         row_id = TaskContext.get().partitionId() << 33
         for part in slices(batches, "text"):
-            words = hash_words(part.column("text"), lower=True)
-            row, own = np.repeat(np.arange(part.num_rows), np.diff(words.rows)), words.hashes.view(np.int64)
+            size = part.num_rows
+            uses = word_uses(hash_words(part.column("text"), lower=True), common, ranks)
+            cost = np.bincount(uses.rows, uses.choice, size)
+            for which, slots, bits, gate, rows in uses.decisions:
+                cost += np.bincount(rows, repeats.value[which].cost(slots, bits, gate), size)
+            word = uses.hashes != _END_HASH
+            rows, own, first = uses.rows[word], uses.hashes[word].view(np.int64), uses.first[word]
             at = _find(hashes, own)
             found = at >= 0
-            sums = [np.bincount(row[found], values[at[found]], part.num_rows) + e for values, e in zip((known, base, score), end, strict=True)]
-            pair = _pair_hashes(*_neighbours(words.hashes, words.rows))
-            pair_row, pair_at = np.repeat(np.arange(part.num_rows), np.diff(words.rows) + 1), _find(pairs, pair)
-            sums[2] += np.bincount(pair_row[pair_at >= 0], gain[pair_at[pair_at >= 0]], part.num_rows)
-            joined = (pair_at < 0) & (not all_sent)
-            row, rest = np.append(row[~found], pair_row[joined]), np.append(own[~found], pair[joined])
-            starts = np.append(0, np.cumsum(np.bincount(row, minlength=part.num_rows))).astype(np.int32)
+            known, base, score = (np.bincount(rows[on], x[at[on]], size) + e for x, e, on in zip(values, end, (found, found, found & first), strict=True))
+            # the others: each different word of a text once, with its number there
+            rows, own = rows[~found], own[~found]
+            order = np.lexsort((own, rows))
+            rows, own = rows[order], own[order]
+            starts = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (own[1:] != own[:-1]))[: len(rows)])
+            times = np.diff(np.append(starts, len(rows)))
+            offsets = np.append(0, np.cumsum(np.bincount(rows[starts], minlength=size))).astype(np.int32)
+            rest = pa.StructArray.from_arrays([pa.array(own[starts]), pa.array(times.astype(np.int32))], ["hash", "times"])
             yield pa.record_batch(
                 [
-                    pa.array(row_id + np.arange(part.num_rows)), part.column("doc_id"), part.column("held_out"), part.column("n_bytes"),
-                    pa.array(np.diff(words.rows) + 1), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
-                    pa.ListArray.from_arrays(starts, pa.array(rest[np.argsort(row, kind="stable")])),
+                    pa.array(row_id + np.arange(size)), part.column("doc_id"), part.column("held_out"), part.column("n_bytes"), pa.array(np.bincount(uses.rows, minlength=size)),
+                    pa.array(known.astype(np.int64)), pa.array(base), pa.array(score - cost / np.log(10)), pa.ListArray.from_arrays(offsets, rest),
                 ],
                 ["row", "doc_id", "held_out", "n_bytes", "n_tokens", "n_known", "base_score", "score", "rest"],
             )
-            row_id += part.num_rows
+            row_id += size
 
     sized = texts.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)))
-    schema = "row long, doc_id long, held_out boolean, n_bytes int, n_tokens long, n_known long, base_score double, score double, rest array<long>"
+    schema = "row long, doc_id long, held_out boolean, n_bytes int, n_tokens long, n_known long, base_score double, score double, rest array<struct<hash: long, times: int>>"
     summed = sized.mapInArrow(add_up, schema).checkpoint()
-    rest = priced.select("hash", (F.col("n") > 0).alias("known"), "base", (F.col("score") + F.col("left")).alias("score"))
-    if not all_sent:
-        rest = rest.union(gains.select("hash", F.lit(False), F.lit(0.0), "score"))
-    rare = summed.select("row", F.explode("rest").alias("hash")).join(rest, "hash")
-    rare = rare.groupBy("row").agg(F.count_if("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("more_score"))
-    joined = summed.drop("rest").join(rare, "row", "left").na.fill(0, ["more_known", "more_base", "more_score"])
+    rare = summed.select("row", F.inline("rest")).join(priced, "hash")
+    more = [F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"), F.sum(F.col("base") * F.col("times")).alias("more_base"), F.sum("score").alias("more_score")]
+    joined = summed.drop("rest").join(rare.groupBy("row").agg(*more), "row", "left").na.fill(0, ["more_known", "more_base", "more_score"])
     score = F.col("score") + F.col("more_score")
     return joined.select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),

@@ -185,12 +185,52 @@ def test_scores_do_not_depend_on_what_is_sent_to_tasks(spark, copies, monkeypatc
     docs = spark.createDataFrame(copies, SCHEMA)
     whole = sorted(map(tuple, score_texts(docs).drop("bits_per_byte").collect()))
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 20)
-    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 20)
     joined = sorted(map(tuple, score_texts(docs).drop("bits_per_byte").collect()))
     assert np.allclose(np.array(joined, float), np.array(whole, float), rtol=1e-9)
-    monkeypatch.setattr(language_model, "SENT_SLOT_BITS", 0)
+
+
+def test_words_without_names_are_sent_or_joined_alike(spark, copies, monkeypatch):
+    docs = spark.createDataFrame(copies, SCHEMA)
+    monkeypatch.setattr(language_model, "NAME_BITS", 4)
+    whole = sorted(map(tuple, score_texts(docs).drop("bits_per_byte").collect()))
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 0)
     joined = sorted(map(tuple, score_texts(docs).drop("bits_per_byte").collect()))
-    assert np.allclose(np.array(joined, float), np.array(whole, float), rtol=1e-4)
+    assert np.allclose(np.array(joined, float), np.array(whole, float), rtol=1e-9)
+
+
+def test_mixer_equals_a_plain_one():
+    """One bit at a time, against the same rules with dictionaries and loops."""
+    draw = random.Random(12)
+    mixer, seen, weights, hits = language_model.Mixer(1, 3, 2), {}, [0.75, 0.75], {}
+    sigmoid = lambda x: 1 / (1 + math.exp(-x))
+    for _ in range(300):
+        slots = [draw.randrange(8), 8 + draw.randrange(8)]
+        bit = int(draw.random() < (0.9 if slots[0] < 4 else 0.2))
+        inputs = [math.log((seen.get((s, 1), 0) + 0.4) / (seen.get((s, 0), 0) + 0.4)) for s in slots]
+        mixed = sum(w * x for w, x in zip(weights, inputs, strict=True))
+        bucket = int(min(max((mixed + 8) * 2, 0), 32))
+        middle = 8 * sigmoid(bucket / 2 - 7.75)
+        refined = (mixed + math.log((hits.get((bucket, 1), 0) + middle) / (hits.get((bucket, 0), 0) + 8 - middle))) / 2
+        cost = -math.log(sigmoid(refined if bit else -refined))
+        assert math.isclose(mixer.cost(np.array(slots)[:, None], np.array([bit]), 0)[0], cost, rel_tol=1e-9)
+        step = sum(x * x for x in inputs) / 4 + 100
+        weights = [w + x * (bit - sigmoid(mixed)) / step for w, x in zip(weights, inputs, strict=True)]
+        hits[bucket, bit] = hits.get((bucket, bit), 0) + 1
+        for s in slots:
+            seen[s, bit] = seen.get((s, bit), 0) + 1
+        mixer.learn(np.array(slots)[:, None], np.array([bit]), 0)
+
+
+def test_probabilities_of_all_next_words_add_up_to_one_at_most(spark):
+    """Held-out texts that differ in their last word only: what they add to the text before it is a probability."""
+    held_out = [i for i in range(1000, 3000) if zlib.crc32(str(i).encode()) % 7 == 2]
+    learnt = [i for i in range(1000) if zlib.crc32(str(i).encode()) % 7 != 2]
+    draw = random.Random(13)
+    rows = [(i, " ".join(draw.choice("abcdefgh") for _ in range(20))) for i in learnt]
+    rows += [(i, " ".join(["a b c a", *word])) for i, word in zip(held_out, ["", *"abcdefghijklmnopqrstuvwxyz"], strict=False)]
+    found = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert sum(10 ** found[i] for i in held_out[:27]) < 1
+    assert max(found[i] for i in held_out[9:27]) < min(found[i] for i in held_out[1:9])
 
 
 def test_every_letter_of_a_long_word_costs(spark):
