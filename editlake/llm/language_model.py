@@ -41,10 +41,14 @@ NAME_BITS = 11
 FREQUENT_WORDS = 200_000
 #: Longer words are spelt in pieces of so many letters; each piece goes on from the letters before it.
 PIECE = 64
-_SPELLING_GATES = 8 * 8
+_SPELLING_GATES = 8 * 9
 _USE_GATES = 2 * 3
 _NAME_GATES = 4 + NAME_BITS
 _END = 32
+#: Small letters, the end and some signs take six bits, other bytes nine.
+_SHORT = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz .,-'1", np.uint8)
+_CODES, _CODE_BITS = np.arange(256, 512), np.full(256, 9)
+_CODES[_SHORT], _CODE_BITS[_SHORT] = np.arange(32), 6
 #: Stands for the end of a text among the hashes of words.
 _END_HASH = np.uint64(0x5851F42D4C957F2D)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -55,22 +59,31 @@ class Mixer:
 
     def __init__(self, gates: int, slot_bits: int, predictors: int = PREDICTORS) -> None:
         self.seen = np.zeros((predictors << slot_bits, 2))
+        self.guesses = None
         self.weights = np.full((gates, predictors), 1.5 / predictors)
         self.outcomes = np.zeros((gates, 33, 2))
         self.learnt = np.zeros((gates, 1))
 
     def _mix(self, slots: np.ndarray, gate: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        seen = self.seen[slots] + 0.4
-        inputs = np.log(seen[..., 1] / seen[..., 0])
-        mixed = np.clip(self.weights[gate] @ inputs, -12, 12)
-        return inputs, mixed, np.clip((mixed + 8) * 2, 0, 32).astype(np.int64)
+        # a slot's two counts are fetched at once, as a complex number
+        inputs = self._guess(self.seen.view(np.complex128)[:, 0].take(slots)) if self.guesses is None else self.guesses.take(slots)
+        mixed = np.minimum(np.maximum(self.weights[gate].astype(np.float32) @ inputs, -12), 12)
+        return inputs, mixed, np.minimum(np.maximum((mixed + 8) * 2, 0), 32).astype(np.int64)
+
+    @staticmethod
+    def _guess(seen: np.ndarray) -> np.ndarray:
+        return np.log(((seen.imag + 0.4) / (seen.real + 0.4)).astype(np.float32))
+
+    def settle(self) -> None:
+        """End learning: keep the guess of each slot instead of its counts."""
+        self.guesses, self.seen = self._guess(self.seen.view(np.complex128)[:, 0]), None
 
     def learn(self, slots: np.ndarray, bits: np.ndarray, gate: int, amount: np.ndarray | float = 1.0) -> None:
         """Guess the bits, move the weights towards what would have been better, then count the bits. The step is
         bounded by the curvature of the cost, so it doesn't overshoot, and is smaller for few bits."""
         inputs, mixed, bucket = self._mix(slots, gate)
         slope = inputs @ (bits - 1 / (1 + np.exp(-mixed)))
-        self.weights[gate] += slope / ((inputs**2).sum() / 4 + 100)
+        self.weights[gate] += slope / (np.vdot(inputs, inputs) / 4 + 100)
         self.outcomes[gate] += np.bincount(bucket * 2 + bits, minlength=66).reshape(33, 2)
         self.learnt[gate] += len(bits)
         np.add.at(self.seen.reshape(-1), (slots * 2 + bits).ravel(), np.broadcast_to(amount, slots.shape).ravel())
@@ -82,7 +95,7 @@ class Mixer:
         hits = self.outcomes[gate]
         corrected = np.log((hits[:, 1] + middle) / (hits[:, 0] + 8 - middle))
         refined = (mixed + corrected[bucket]) / 2
-        return np.logaddexp(0, np.where(bits == 1, -refined, refined))
+        return np.log1p(np.exp(np.where(bits == 1, -refined, refined)))
 
 
 class Pieces(NamedTuple):
@@ -125,12 +138,18 @@ def _steps(pieces: Pieces, slot_bits: int) -> Iterator[tuple[np.ndarray, np.ndar
         contexts = [mix((recent[on] & np.uint64((1 << 8 * n) - 1)) * np.uint64(8) + np.uint64(n)) for n in range(1, PREDICTORS)]
         contexts = np.stack([*contexts, mix(whole[on] + np.uint64(99))])
         letter = letters[on, place]
-        node = np.ones(len(on), np.uint64)
-        for bit in range(7, -1, -1):
-            slots = ((contexts + node * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - slot_bits)).view(np.int64)
-            value = (letter >> np.uint64(bit)) & np.uint64(1)
-            yield on, slots + table, value.astype(np.int64), min(place, 7) * 8 + bit
-            node = node * np.uint64(2) + value
+        code, size = _CODES[letter.view(np.int64)], _CODE_BITS[letter.view(np.int64)]
+        told, node = on, np.ones(len(on), np.uint64)
+        for step in range(9):
+            if step == 6:
+                keep = np.flatnonzero(size == 9)
+                told, contexts, code, size, node = told[keep], contexts[:, keep], code[keep], size[keep], node[keep]
+                if not len(keep):
+                    break
+            slots = ((contexts + node * _ODD) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - slot_bits)).view(np.int64)
+            value = (code >> (size - 1 - step)) & 1
+            yield told, slots + table, value, min(place, 7) * 9 + step
+            node = node * np.uint64(2) + value.view(np.uint64)
         whole[on] = mix(whole[on] * np.uint64(0xC2B2AE3D27D4EB4F) + letter + np.uint64(1))
         recent[on] = (recent[on] << np.uint64(8)) | letter
 
@@ -144,6 +163,7 @@ def spell_words(words: pa.Array, n: np.ndarray) -> np.ndarray:
     for pieces in _pieces(words.take(pa.array(known)), 4096):
         for on, slots, bit, gate in _steps(pieces, SPELLING_SLOT_BITS):
             mixer.learn(slots, bit, gate, amount[known[pieces.owners[on]]])
+    mixer.settle()
     total = np.zeros(len(words))
     for pieces in _pieces(words.take(pa.array(new))):
         cost = np.zeros(len(pieces.sizes))
@@ -174,6 +194,14 @@ def _earlier(keys: np.ndarray) -> np.ndarray:
     return found
 
 
+def _scatter(contexts: list[np.ndarray]) -> np.ndarray:
+    """A row of 64-bit keys for each kind of context."""
+    keys = np.stack(contexts).view(np.uint64)
+    keys *= np.uint64(0xC2B2AE3D27D4EB4F)
+    keys ^= keys >> np.uint64(32)
+    return keys
+
+
 def _mixers() -> list[Mixer]:
     """For decisions about repeated words, and for names of common ones."""
     return [Mixer(_USE_GATES, USE_SLOT_BITS), Mixer(_NAME_GATES, NAME_SLOT_BITS, 3)]
@@ -192,35 +220,37 @@ def word_uses(words: Words, common: np.ndarray, ranks: np.ndarray) -> Uses:
     followed = np.where(place > 0, np.append(0, used[:-1]), 0)  # how often the word before was followed
     paired = _earlier(mix(mix(before + text) * _ODD + own)) * (place > 0)
     outcome = np.where(paired > 0, 2, np.minimum(used, 1))
-    choice = np.log(np.where(paired > 0, followed / np.maximum(paired, 1), np.where(used > 0, place / np.maximum(used, 1), 1)))
+    again, choice = np.flatnonzero(outcome), np.zeros(len(rows))
+    choice[again] = np.log(np.where(paired[again] > 0, followed[again] / np.maximum(paired[again], 1), place[again] / used[again]))
     last = [np.where(place >= back, np.append(np.zeros(back, np.int64), outcome)[: len(rows)], 0) for back in (1, 2, 3)]
-    level = [np.log2(1 + x).astype(np.int64) for x in (place, followed, np.where(place > 0, np.append(0, paired[:-1]), 0))]
+    level = [np.frexp(x.astype(np.float32))[1].astype(np.int64) for x in (place, followed, np.where(place > 0, np.append(0, paired[:-1]), 0))]
     repeats = np.cumsum(outcome > 0) - (outcome > 0)
     share = 16 * (repeats - repeats[np.arange(len(rows)) - place]) // np.maximum(place, 1)
     contexts = [last[0] + 3 * last[1] + 9 * last[2], level[0] * 64 + level[1], before.view(np.int64), share * 64 + level[0], (level[1] * 64 + level[2]) * 3 + last[0]]
-    contexts = np.stack([mix(c.view(np.uint64) * np.uint64(8) + np.uint64(i)) for i, c in enumerate(contexts)])
+    contexts = _scatter(contexts)
     table, decisions = np.arange(PREDICTORS)[:, None] << USE_SLOT_BITS, []
     for decision, asked in enumerate((followed > 0, (paired == 0) & (place > 0))):
         for state in range(3):
             on = np.flatnonzero(asked & (last[0] == state))
-            slots = (mix(contexts[:, on] + np.uint64(decision)) >> np.uint64(64 - USE_SLOT_BITS)).view(np.int64)
+            slots = ((contexts[:, on] + np.uint64(decision)) * _ODD >> np.uint64(64 - USE_SLOT_BITS)).view(np.int64)
             decisions.append((0, slots + table, (outcome[on] == 2 - decision).astype(np.int64), decision * 3 + state, rows[on]))
     at = _find(common, own.view(np.int64))
     rank = np.where(at >= 0, ranks[at], 0) if len(ranks) else np.zeros(len(own), np.int64)
-    size = np.where(rank > 0, np.frexp(rank)[1] - 1, 15)  # bits after the leading one; 15 for all other words
+    size = np.where(rank > 0, np.frexp(rank.astype(np.float32))[1] - 1, 15).astype(np.int64)  # bits after the leading one; 15 for all other words
     last = [np.where(place >= back, np.append(np.full(back, 14), size)[: len(rows)], 14) for back in (1, 2)]
     on = np.flatnonzero(used == 0)
-    contexts = np.stack([mix(c[on].view(np.uint64) * np.uint64(8) + np.uint64(i)) for i, c in enumerate((level[0], before.view(np.int64), last[0] * 16 + last[1]))])
+    on = on[np.argsort(-(size[on] % 15).astype(np.int8), kind="stable")]  # long names first, so that each step needs the first ones only
+    contexts = _scatter([c[on] for c in (level[0], before.view(np.int64), last[0] * 16 + last[1])])
+    size, rank, named = size[on], rank[on], rows[on]
     table, node = np.arange(3)[:, None] << NAME_SLOT_BITS, np.ones(len(on), np.uint64)
-    size, rank = size[on], rank[on]
     for step in range(_NAME_GATES):
         if step >= 4:
-            keep = (size > step - 4) & (size < 15)
-            on, contexts, node, size, rank = on[keep], contexts[:, keep], node[keep], size[keep], rank[keep]
+            ends = np.count_nonzero(size % 15 > step - 4)
+            contexts, node, size, rank, named = contexts[:, :ends], node[:ends], size[:ends], rank[:ends], named[:ends]
         bits = (size >> (3 - step) if step < 4 else rank >> (size - (step - 3))) & 1
         slots = ((contexts + node * _ODD) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - NAME_SLOT_BITS)).view(np.int64)
-        decisions.append((1, slots + table, bits, step, rows[on]))
-        node = node * np.uint64(2) + bits.astype(np.uint64)
+        decisions.append((1, slots + table, bits, step, named))
+        node = node * np.uint64(2) + bits.view(np.uint64)
     return Uses(rows, own, used == 0, choice, decisions)
 
 
@@ -253,6 +283,7 @@ def learn_uses(texts: DataFrame, common: np.ndarray, ranks: np.ndarray) -> list[
         x.ravel()[:], values = values[: x.size], values[x.size :]
     for mixer, start in zip(mixers, starts, strict=True):
         mixer.weights = np.where(mixer.learnt > 0, mixer.weights / np.maximum(mixer.learnt, 1), start)
+        mixer.settle()
     return mixers
 
 
