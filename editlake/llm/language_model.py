@@ -86,7 +86,7 @@ class Mixer:
         self.weights[gate] += slope / (np.vdot(inputs, inputs) / 4 + 100)
         self.outcomes[gate] += np.bincount(bucket * 2 + bits, minlength=66).reshape(33, 2)
         self.learnt[gate] += len(bits)
-        np.add.at(self.seen.reshape(-1), (slots * 2 + bits).ravel(), np.broadcast_to(amount, slots.shape).ravel())
+        np.add.at(self.seen.reshape(-1), (slots * 2 + bits).ravel(), amount if np.isscalar(amount) else np.tile(amount, len(slots)))
 
     def cost(self, slots: np.ndarray, bits: np.ndarray, gate: int) -> np.ndarray:
         """What each bit takes, as a natural logarithm."""
@@ -185,9 +185,12 @@ class Uses(NamedTuple):
 
 
 def _earlier(keys: np.ndarray) -> np.ndarray:
-    """How many earlier entries equal each entry."""
-    order = np.argsort(keys, kind="stable")
-    ranked, places = keys[order], np.arange(len(keys))
+    """How many earlier entries equal each entry. Places take the keys' last bits, since sorting values is much faster
+    than sorting places by them; of a million keys, the other 44 bits mix up a pair in 30 such texts."""
+    places, bits = np.arange(len(keys)), np.uint64(len(keys).bit_length())
+    ranked = np.sort(keys >> bits << bits | places.view(np.uint64))
+    order = (ranked & ((np.uint64(1) << bits) - np.uint64(1))).view(np.int64)
+    ranked >>= bits
     starts = np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1]), places, 0))
     found = np.empty(len(keys), np.int64)
     found[order] = places - starts
@@ -216,9 +219,10 @@ def word_uses(words: Words, common: np.ndarray, ranks: np.ndarray) -> Uses:
     own = np.insert(words.hashes, words.rows[1:], _END_HASH)
     before = np.append(_END_HASH, own[:-1])
     text = mix(rows.astype(np.uint64) + np.uint64(1))
-    used = _earlier(mix(own + text))
+    keys = mix(own + text)
+    used = np.minimum(_earlier(keys), place)
     followed = np.where(place > 0, np.append(0, used[:-1]), 0)  # how often the word before was followed
-    paired = _earlier(mix(mix(before + text) * _ODD + own)) * (place > 0)
+    paired = np.minimum(_earlier(mix(np.append(_END_HASH, keys[:-1]) * _ODD + own)), followed)
     outcome = np.where(paired > 0, 2, np.minimum(used, 1))
     again, choice = np.flatnonzero(outcome), np.zeros(len(rows))
     choice[again] = np.log(np.where(paired[again] > 0, followed[again] / np.maximum(paired[again], 1), place[again] / used[again]))
@@ -307,7 +311,11 @@ def _vocabulary(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 22):
             words = hash_words(part.column("text"), lower=True)
-            hashes, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+            order = np.argsort(words.hashes)
+            ranked = words.hashes[order]
+            starts = np.append(True, ranked[1:] != ranked[:-1])[: len(ranked)]
+            hashes, first, inverse = ranked[starts], order[starts], np.empty(len(order), np.int64)
+            inverse[order] = np.cumsum(starts) - 1
             rows = np.repeat(np.arange(part.num_rows), np.diff(words.rows))
             learnt = ~part.column("held_out").to_numpy(zero_copy_only=False)[rows]
             counts = np.bincount(inverse, learnt, len(hashes)).astype(np.int64)
