@@ -269,8 +269,9 @@ def learn_uses(texts: DataFrame, common: np.ndarray, ranks: np.ndarray) -> list[
         mixers = _mixers()
         for part in slices(batches, "text"):
             for which, slots, bits, gate, _ in word_uses(hash_words(part.column("text"), lower=True), common, ranks).decisions:
-                for at in range(0, len(bits), 4096):
-                    mixers[which].learn(slots[:, at : at + 4096], bits[at : at + 4096], gate)
+                blocks = len(bits) // 4096 + 1  # each a fair share, since the bits of names are sorted by length
+                for at in range(blocks):
+                    mixers[which].learn(slots[:, at::blocks], bits[at::blocks], gate)
         for mixer in mixers:
             mixer.weights *= mixer.learnt
         values = np.concatenate([x.ravel() for x in parts(mixers)])
