@@ -1,24 +1,32 @@
 """Score documents for quality with a Bradley-Terry model learnt from preference pairs.
 
 Every pair of a good and a bad labelled document says that the first beats the second. The model gives a
-document the strength ``w . x`` and is fitted by logistic loss on the differences of the features of such
+document the strength ``w . x`` and is fitted by logistic loss on the differences of the features of all such
 pairs. Features are shares and lengths that mean the same in any language. The cut between good and bad is
 the quantile of the training scores that leaves as many documents below it as are labelled bad.
+
+The loss of a pair depends on two strengths only. So documents of one label and nearly the same strength are
+summed up in Spark, and their mean stands for all of them in the pairs: work grows with the documents, not
+with the pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from editlake.llm.words import hash_words, slices
+from editlake.operators.ranking import global_ranked
+from editlake.session import new_work_dir
 
-#: Labelled documents that the model is fitted on at most; those with the smallest hash of their id.
-TRAINING_DOCS = 20_000
-PAIRS = 200_000
+#: Documents whose strengths lie in the same step are summed up.
+STEP = 1 / 32
 THRESHOLD = 0.3
 _CLASSES = ["upper", "lower", "digit", "end", "comma", "quote", "symbol", "newline", "high"]
 
@@ -96,41 +104,90 @@ def _features(docs: DataFrame, columns: list[str]) -> DataFrame:
     return kept.mapInArrow(extract, f"{fields}, features array<double>")
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS, ridge: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights of the features and an offset, such that the logistic function of ``x . w + offset`` is
-    ``THRESHOLD`` at the cut. Without both good and bad rows, the weights are zero and every text is good."""
-    bad_rows, good_rows = np.flatnonzero(good == 0), np.flatnonzero(good == 1)
-    if not len(bad_rows) or not len(good_rows):
-        return np.zeros(features.shape[1]), 0.0
-    draw = np.random.default_rng(1)
-    x = features[draw.choice(good_rows, pairs)] - features[draw.choice(bad_rows, pairs)]
-    w = np.zeros(x.shape[1])
-    for _ in range(25):  # Newton's method on the logistic loss of the differences
-        p = 1 / (1 + np.exp(np.clip(x @ w, -30, 30)))
-        gradient = x.T @ p / len(x) - ridge * w
-        curvature = (x * (p * (1 - p))[:, None]).T @ x / len(x) + ridge * np.eye(len(w))
-        w = w + np.linalg.solve(curvature, gradient)
-    scores = features @ w
-    cut = np.quantile(scores, (good == 0).mean())
-    # half-way to the next lower score, so that documents at the quantile stay above the cut
-    below = scores[scores < cut]
-    cut = (cut + below.max()) / 2 if len(below) else cut
+def _strength(weights: np.ndarray) -> Column:
+    return reduce(add, (F.col(f"x{k}") * float(w) for k, w in enumerate(weights)))
+
+
+def _steps(rows: DataFrame, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For bad and good rows: how many there are in each step of strength, and their mean features."""
+    names, keys = [f"x{k}" for k in range(len(weights))], ["quality", "step"]
+
+    def sum_up(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = []
+        for part in parts:
+            step = np.floor(part[names].to_numpy() @ weights / STEP).astype(np.int64)
+            total = [pd.concat([*total, part.assign(step=step, n=1)]).groupby(keys, as_index=False).sum()]
+        yield from total
+
+    sums = rows.select("quality", *names).mapInPandas(sum_up, f"quality int, {', '.join(f'{x} double' for x in names)}, step long, n long")
+    found = sums.toPandas().groupby(keys, as_index=False).sum()
+    sides = [found[found["quality"] == label] for label in (0, 1)]
+    return [(side["n"].to_numpy(float), side[names].to_numpy() / side[["n"]].to_numpy()) for side in sides]
+
+
+def _products(rows: DataFrame) -> np.ndarray:
+    """The sums of the products of every two features of bad and of good rows."""
+    names = [f"x{k}" for k in range(N_FEATURES)]
+
+    def multiply(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((2, N_FEATURES, N_FEATURES))
+        for part in parts:
+            for label in (0, 1):
+                x = part.loc[part["quality"] == label, names].to_numpy()
+                total[label] += x.T @ x
+        yield pd.DataFrame({"products": [total.ravel()]})
+
+    found = rows.select("quality", *names).mapInPandas(multiply, "products array<double>").toPandas()
+    return np.sum(found["products"].tolist(), axis=0).reshape(2, N_FEATURES, N_FEATURES)
+
+
+def fit_ranking(rows: DataFrame, ridge: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Weights of the features ``x0``, ``x1``, ... and an offset, such that the logistic function of
+    ``x . w + offset`` is ``THRESHOLD`` at the cut. All pairs of rows with ``quality`` 1 and 0 count alike.
+    Without both good and bad rows, the weights are zero and every text is good. ``rows`` are read many times."""
+    w = np.zeros(N_FEATURES)
+    (n_bad, bad), (n_good, good) = _steps(rows, w)
+    all_bad, all_good = int(n_bad.sum()), int(n_good.sum())
+    if not all_bad or not all_good:
+        return w, 0.0
+    products = _products(rows)
+    for _ in range(50):  # Newton's method on the logistic loss of the differences
+        share = np.outer(n_good / all_good, n_bad / all_bad)
+        p = 1 / (1 + np.exp(np.clip((good @ w)[:, None] - bad @ w, -30, 30)))
+        lost, bend = share * p, share * p * (1 - p)
+        gradient = lost.sum(1) @ good - lost.sum(0) @ bad - ridge * w
+        # rows differ from the mean of their step about as much in every step
+        within = (products[0] - (bad.T * n_bad) @ bad) / all_bad + (products[1] - (good.T * n_good) @ good) / all_good
+        across = good.T @ bend @ bad
+        curvature = (good.T * bend.sum(1)) @ good + (bad.T * bend.sum(0)) @ bad - across - across.T + bend.sum() * within
+        change = np.linalg.solve(curvature + ridge * np.eye(len(w)), gradient)
+        w = w + change
+        if np.abs(change).max() < 1e-3 * np.abs(w).max():
+            break
+        (n_bad, bad), (n_good, good) = _steps(rows, w)
+    strengths = rows.select(_strength(w).alias("strength"))
+    cut = global_ranked(strengths, [F.col("strength")]).where(F.col("rank") == all_bad + 1).first()["strength"]
+    # half-way to the next lower strength, so that documents at the quantile stay above the cut
+    below = strengths.where(F.col("strength") < cut).agg(F.max("strength")).first()[0]
+    cut = cut if below is None else (cut + below) / 2
     return w, float(np.log(THRESHOLD / (1 - THRESHOLD)) - cut)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = (), training_docs: int = TRAINING_DOCS) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, the columns in ``keep``, ``held_out``,
     ``score`` (0 to 1, higher is better) and ``predicted`` (1 if the score is at least 0.3).
 
-    ``labels`` (``doc_id``, ``quality`` 1 or 0) teach the model, except those of held-out documents and
-    nulls; at most ``training_docs`` labelled documents are read to the driver, as a few numbers each. A null
-    text counts as empty. A document labelled twice counts twice. Other columns are ignored.
+    ``labels`` (``doc_id``, ``quality`` 1 or 0) teach the model, all but those of held-out documents and
+    nulls. A null text counts as empty. A document labelled twice counts twice. Other columns are ignored.
     """
+    spark = docs.sparkSession
     usable = labels.where(~is_held_out() & F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
-    chosen = usable.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(training_docs)
-    sample = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
-    rows = _features(sample, ["doc_id", "quality"]).orderBy("doc_id").select("quality", "features").toPandas()
-    weights, offset = fit_ranking(np.array(rows["features"].tolist()).reshape(-1, N_FEATURES), rows["quality"].to_numpy())
+    usable = usable.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
+    # features are joined instead of texts, as they are much shorter
+    learnt = _features(docs.select(F.col("doc_id").cast("long"), "text").where(~is_held_out()), ["doc_id"]).join(usable, "doc_id")
+    path = f"{new_work_dir(spark, 'quality')}/features"
+    learnt.select("quality", *(F.col("features")[k].alias(f"x{k}") for k in range(N_FEATURES))).write.parquet(path)
+    weights, offset = fit_ranking(spark.read.parquet(path))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):

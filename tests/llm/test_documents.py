@@ -10,8 +10,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from editlake.llm import decontamination, language_model, packing, quality, token_counts
@@ -147,6 +149,25 @@ def test_quality_is_learnt_from_labels_not_held_out(spark):
     assert quality.score_quality(docs, labels.limit(0)).count() == 405
 
 
+def test_quality_is_learnt_from_every_label(spark):
+    ids = spark.range(27_000).where(~quality.is_held_out("id")).orderBy(F.xxhash64("id")).toPandas()["id"].tolist()
+    rows = [(i, "a house ###" if place >= 20_000 else "a small house.", int(place < 20_000)) for place, i in enumerate(ids)]
+    table = spark.createDataFrame(pd.DataFrame(rows, columns=["doc_id", "text", "quality"]))
+    found = quality.score_quality(table.select("doc_id", "text"), table.select("doc_id", "quality"), keep=("text",))
+    assert {(r["text"], r["predicted"]) for r in found.distinct().collect()} == {("a house ###", 0), ("a small house.", 1)}
+
+
+def test_quality_weights_fit_all_pairs(spark):
+    draw = np.random.default_rng(3)
+    good = draw.random(300) < 0.7
+    x = draw.normal(size=(300, quality.N_FEATURES)) + good[:, None] * 0.3
+    rows = pd.DataFrame(x, columns=[f"x{k}" for k in range(x.shape[1])]).assign(quality=good.astype(int))
+    w, _ = quality.fit_ranking(spark.createDataFrame(rows))
+    apart = (x[good][:, None] - x[~good]).reshape(-1, x.shape[1])
+    slope = (apart / (1 + np.exp(apart @ w))[:, None]).mean(0) - 1e-4 * w
+    assert np.abs(slope).max() < 5e-4
+
+
 def test_edited_passages_are_found_and_clean_texts_left(spark):
     draw = random.Random(4)
     passage = lambda: " ".join("".join(draw.choice("abcdefghij") for _ in range(5)) for _ in range(30))
