@@ -256,7 +256,8 @@ def archive_consistency(lines: DataFrame, human: DataFrame, bots: DataFrame) ->
     loaded = dedupe_tables({"human_edits": human, "bot_edits": bots}).filter(F.col("event_id").isNotNull())
     a = replayed.select("table_name", "event_id", *[F.col(c).alias(f"a_{c}") for c in EDIT_COLUMNS])
     b = loaded.select("table_name", "event_id", *[F.col(c).alias(f"b_{c}") for c in EDIT_COLUMNS])
-    joined = a.join(b, ["table_name", "event_id"])
+    # Spark takes parsed lines for much smaller than they are, and would send the whole archive to every executor
+    joined = a.hint("merge").join(b, ["table_name", "event_id"])
     diffs = F.filter(F.array(*[F.when(~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}")), F.lit(c))
                                for c in EDIT_COLUMNS]), lambda x: x.isNotNull())
     return (joined.select("table_name", "event_id", diffs.alias("differing_columns"))

@@ -154,6 +154,12 @@ def test_archive_consistency_reports_differences(spark):
     assert loads.archive_consistency(lines, edits_frame(spark, [base]), empty).count() == 0
 
 
+def test_archive_consistency_never_broadcasts_the_archive(spark, sf001):
+    tables = [read_table(spark, sf001, name) for name in ("archive_lines", "human_edits", "bot_edits")]
+    plan = loads.archive_consistency(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_merge_of_many_blocks_joins_on_the_block(spark, work_dir):
     wh = Warehouse(spark, work_dir, block_size=10)
     wh.merge_edits("human_edits", edits_frame(spark, [edit(event_id=str(i), title="a") for i in range(0, 50, 7)]))
