@@ -2,18 +2,21 @@
 
 Every vector is stored in the list of its nearest coarse centre, as one code for each part of what remains
 after that centre is subtracted. A query looks into every list that can hold a vector close enough to it: all
-but those whose border is farther away. There it sums distances from lookup tables, drops what the known
+but those whose border is farther away. There it takes the distances to the coded vectors, drops what the known
 quantisation error rules out, and computes the exact cosine of the rest. The centres are learnt from a
 bounded sample, but they only decide how much work is done; every link is found.
+
+The vectors of a label are dealt into large tiles, and a task searches one tile with the vectors of another. So a
+vector is sent once for each tile of its label, however many lists it looks into.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, functions as F
 
 from editlake.llm.components import connected_components
@@ -24,8 +27,10 @@ MIN_COSINE = 0.93
 TRAINING_VECTORS = 16_384
 LIST_VECTORS, MAX_LISTS = 1024, 512
 PARTS, CODES = 8, 64
-#: Vectors compared with each other at once are at most about two blocks.
-BLOCK_VECTORS = 1024
+#: Vectors of a tile, about.
+TILE_VECTORS = 32_768
+#: Queries and stored vectors that are compared at once, at most.
+QUERIES, STORED = 4096, 1024
 
 
 class Index(NamedTuple):
@@ -81,15 +86,16 @@ def sufficient_probes(x: np.ndarray, index: Index, reach: float) -> np.ndarray:
     return border <= reach + 1e-6
 
 
-def _search(queries: np.ndarray, stored: np.ndarray, near: int, index: Index, min_cosine: float) -> np.ndarray:
-    """Which stored vectors of list ``near`` have at least ``min_cosine`` with which queries."""
-    _, codes, error = encode(stored, Index(index.centres[near : near + 1], index.codebooks))
-    parts = np.array_split(queries - index.centres[near], PARTS, axis=1)
-    total = np.zeros((len(queries), len(stored)), np.float32)
-    for part, book, code in zip(parts, index.codebooks, codes.T, strict=True):
-        total += _distances(part, book).astype(np.float32)[:, code]
-    q, s = np.nonzero(np.sqrt(total) - error <= np.sqrt(2 - 2 * min_cosine) + 1e-3)
-    linked = np.zeros(total.shape, bool)
+def decode(near: np.ndarray, codes: np.ndarray, index: Index) -> np.ndarray:
+    """The coded vectors."""
+    return index.centres[near] + np.concatenate([book[code] for book, code in zip(index.codebooks, codes.T, strict=True)], axis=1)
+
+
+def _search(queries: np.ndarray, stored: np.ndarray, coded: np.ndarray, least: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Which stored vectors have at least ``min_cosine`` with which queries. ``least`` is the product with
+    the coded vector below which the quantisation error rules that out."""
+    linked = queries.astype(np.float32) @ coded.T >= least
+    q, s = np.nonzero(linked)
     for at in range(0, len(q), 1 << 16):
         a, b = q[at : at + (1 << 16)], s[at : at + (1 << 16)]
         linked[a, b] = np.einsum("ij,ij->i", queries[a], stored[b]) >= min_cosine
@@ -106,15 +112,21 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     rows are linked like other copies. An empty table gives no rows; other columns are ignored.
     """
     checkpoint_root(vectors.sparkSession)
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"), F.col("label").cast("string").alias("label"))
+    # single precision stays as it is until cosines are computed, which halves what is stored and sent
+    number = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>").alias("v"), F.col("label").cast("string").alias("label"))
     fine = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     rows = rows.withColumn("label", F.when(fine & F.col("label").isNotNull(), F.col("label")))
-    classes = rows.where("label is not null").groupBy("label", "v").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).checkpoint()
+    # two hashes of 64 bits stand for label and vector, so that vectors need not be sent again to find their copies
+    rows = rows.withColumn("h1", F.when(F.col("label").isNotNull(), F.xxhash64("label", "v"))).withColumn("h2", F.xxhash64(F.reverse("v"), "label"))
+    classes = rows.where("label is not null").groupBy("h1", "h2").agg(
+        F.first("label").alias("label"), F.first("v").alias("v"), F.min("vec_id").alias("node"), F.count("*").alias("copies")
+    ).checkpoint()
     linked = []
     for size, n in classes.groupBy(F.size("v").alias("size")).count().orderBy("size").collect():
         own = classes.where(F.size("v") == size)
         sample = own.orderBy(F.xxhash64("node"), "node").limit(TRAINING_VECTORS).select("v").toPandas()
-        linked.append(_compare_lists(own, fit_index(_unit(np.array(sample["v"].tolist())), n), min_cosine))
+        linked.append(_compare_lists(own, fit_index(_unit(np.array(sample["v"].tolist(), float)), n), min_cosine))
     schema = "node long, linked_to long, n_links long"
     found = linked[0] if linked else vectors.sparkSession.createDataFrame([], schema)
     for more in linked[1:]:
@@ -123,63 +135,64 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     components = connected_components(found.select("node", "linked_to")).withColumnRenamed("component", "component_id")
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     placed = classes.join(components, "node", "left").join(counts, "node", "left").select(
-        "label", "v", F.coalesce("component_id", "node").alias("component_id"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        "h1", "h2", F.coalesce("component_id", "node").alias("component_id"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
-    result = rows.join(placed, ["label", "v"], "left").select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    result = rows.join(placed, ["h1", "h2"], "left").select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def _compare_lists(classes: DataFrame, index: Index, min_cosine: float) -> DataFrame:
     """Search every list with all queries that probe it: links of each vector and one that it is connected to."""
     reach = float(np.sqrt(2 - 2 * min_cosine))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 4096):
-                part = batch.slice(at, 4096)
-                x = _unit(part.column("v").flatten().to_numpy().reshape(part.num_rows, -1))
-                near = _distances(x, index.centres).argmin(1)
-                probes = sufficient_probes(x, index, reach)
-                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(probes.sum(1))).astype(np.int32), pa.array(np.nonzero(probes)[1], pa.int32()))
-                data = pa.array([v.tobytes() for v in x], pa.binary())
-                yield pa.record_batch([part.column("label"), part.column("node"), part.column("copies"), data, pa.array(near, pa.int32()), lists], ["label", "node", "copies", "unit", "near", "probes"])
-
-    placed = classes.mapInArrow(place, "label string, node long, copies long, unit binary, near int, probes array<int>")
-    sizes = placed.groupBy("label", "near").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("n_blocks"))
-    row = F.struct("node", "copies", "unit")
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("node"), "n_blocks")
-        return rows.groupBy("label", "near", block.alias("block")).agg(F.collect_list(row).alias(name)).drop("block")
-
-    stored = blocks(placed.join(sizes, ["label", "near"]), "stored")
-    asking = placed.select("label", "node", "copies", "unit", F.explode("probes").alias("near"))
-    n_asking = asking.groupBy("label", "near").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("n_blocks"))
-    queries = blocks(asking.join(n_asking, ["label", "near"]), "queries")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                sides = []
-                for name in ("queries", "stored"):
-                    rows = batch.column(name)[i].values
-                    units = np.frombuffer(b"".join(u.as_buffer() for u in rows.field("unit")), np.float64).reshape(len(rows), -1)
-                    sides.append((rows.field("node").to_numpy(), rows.field("copies").to_numpy(), units))
-                (q_node, _, q), (s_node, copies, s) = sides
-                linked = _search(q, s, batch.column("near")[i].as_py(), index, min_cosine) & (q_node[:, None] != s_node)
-                counts = linked @ copies
-                # each query to its smallest stored neighbour, and each stored vector to its smallest query, name
-                # the same groups as all links do once smallest names have spread within the block
-                q_root, s_root, before = q_node.copy(), s_node.copy(), None
-                far = np.iinfo(np.int64).max
-                while before is None or (before != s_root).any():
-                    before = s_root
-                    q_root = np.minimum(q_root, np.where(linked, s_root, far).min(1, initial=far))
-                    s_root = np.minimum(s_root, np.where(linked.T, q_root, far).min(1, initial=far))
-                q_on, s_on = counts > 0, linked.any(0)
-                yield pa.record_batch(
-                    [np.concatenate([q_node[q_on], s_node[s_on]]), np.concatenate([q_root[q_on], s_root[s_on]]), np.concatenate([counts[q_on], np.zeros(s_on.sum(), np.int64)])],
-                    ["node", "linked_to", "n_links"],
-                )
-
-    return queries.join(stored, ["label", "near"]).select("near", "queries", "stored").mapInArrow(compare, "node long, linked_to long, n_links long")
+    # only labels of more than one tile are listed, which are few
+    large = classes.groupBy("label").count().where(F.col("count") > TILE_VECTORS).select("label", F.ceil(F.col("count") / TILE_VECTORS).alias("n_tiles"))
+    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    dealt = classes.join(F.broadcast(large), "label", "left").select(
+        "label", "node", "copies", "v", F.pmod(F.xxhash64("node"), n_tiles).alias("tile"), F.explode(F.sequence(F.lit(0).cast("long"), n_tiles - 1)).alias("other")
+    )
+    pairs = dealt.select("label", F.least("tile", "other").alias("asking"), F.greatest("tile", "other").alias("asked"), "tile", "node", "copies", "v")
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        node, copies, tile = (group[c].to_numpy() for c in ("node", "copies", "tile"))
+        x = _unit(pa.compute.list_flatten(group["v"]).to_numpy().astype(float).reshape(len(node), -1))
+        asking, asked = (np.flatnonzero(tile == group[c][0].as_py()) for c in ("asking", "asked"))
+        near, coded, least = np.empty(len(asked), int), np.empty((len(asked), x.shape[1]), np.float32), np.empty(len(asked), np.float32)
+        for at in range(0, len(asked), QUERIES):
+            part = slice(at, at + QUERIES)
+            near[part], codes, error = encode(x[asked[part]], index)
+            found = decode(near[part], codes, index)
+            coded[part], least[part] = found, (1 + (found * found).sum(1) - (reach + error + 1e-3) ** 2) / 2
+        order = np.argsort(near, kind="stable")
+        starts = np.searchsorted(near[order], np.arange(len(index.centres) + 1))
+        links = [np.empty((3, 0), np.int64)]
+        for at in range(0, len(asking), QUERIES):
+            queries = asking[at : at + QUERIES]
+            probes = sufficient_probes(x[queries], index, reach)
+            for k in np.flatnonzero(np.diff(starts)):
+                q = queries[probes[:, k]]
+                for first in range(starts[k], starts[k + 1], STORED):
+                    members = order[first : min(first + STORED, starts[k + 1])]
+                    s = asked[members]
+                    linked = _search(x[q], x[s], coded[members], least[members], min_cosine) & (node[q][:, None] != node[s])
+                    links.append(_connect(linked, node[q], node[s], copies[q], copies[s], both=len(asking) < len(node)))
+        return pa.table(dict(zip(("node", "linked_to", "n_links"), np.concatenate(links, axis=1), strict=True)))
+
+    return pairs.groupBy("label", "asking", "asked").applyInArrow(compare, "node long, linked_to long, n_links long")
+
+
+def _connect(linked: np.ndarray, q_node: np.ndarray, s_node: np.ndarray, q_copies: np.ndarray, s_copies: np.ndarray, both: bool) -> np.ndarray:
+    """For each linked query and stored vector: its name, one that it is connected to, and its number of links.
+    Stored vectors only have their links counted with ``both``; otherwise they are queries too."""
+    q_on, s_on = linked.any(1), linked.any(0)
+    linked, q_node, s_node = linked[q_on][:, s_on], q_node[q_on], s_node[s_on]
+    # each query to its smallest stored neighbour, and each stored vector to its smallest query, name
+    # the same groups as all links do once smallest names have spread within the block
+    q_root, s_root, before = q_node, s_node, None
+    far = np.iinfo(np.int64).max
+    while before is None or (before != s_root).any():
+        before = s_root
+        q_root = np.minimum(q_root, np.where(linked, s_root, far).min(1, initial=far))
+        s_root = np.minimum(s_root, np.where(linked.T, q_root, far).min(1, initial=far))
+    s_links = linked.T @ q_copies[q_on] if both else np.zeros(len(s_node), np.int64)
+    return np.stack([np.concatenate([q_node, s_node]), np.concatenate([q_root, s_root]), np.concatenate([linked @ s_copies[s_on], s_links])])

@@ -8,6 +8,7 @@ import pytest
 from editlake.llm.chats import escape, format_chats, read_back, unescape
 from editlake.llm.html_text import extract_text, main_text
 from editlake.llm.templates import Text, compile_template, parse
+from editlake.llm import vectors
 from editlake.llm.vectors import link_vectors
 
 
@@ -66,3 +67,14 @@ def test_vectors_match_brute_force(spark):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (linked[i].sum() - 1, smallest[i], smallest[i] == i)
     assert all(r["n_links"] == 0 and r["kept"] for i, r in found.items() if i >= 1000)
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
+def test_vectors_are_linked_across_tiles_and_sent_once_for_each(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    x = (draw.normal(size=(40, 16))[draw.integers(0, 40, 600)] + draw.normal(size=(600, 16)) * 0.2).astype(np.float32)
+    x[300:320] = x[0]
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    monkeypatch.setattr(vectors, "TILE_VECTORS", 200)
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    assert {r["vec_id"]: r["n_links"] for r in link_vectors(table).collect()} == dict(enumerate((linked.sum(1) - 1).tolist()))
